@@ -70,9 +70,14 @@ def write_csv(df: DataFrame, path: str, sort_by: list[str], single_file: bool =
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 
+# Reading back: an unquoted empty field is null and a quoted "" is an empty
+# string. No text value is read as null (the null marker is a NUL character).
+CSV_READ_OPTIONS = {**CSV_OPTIONS, "nullValue": "\u0000"}
+
+
 def read_csv(spark: SparkSession, path: str, schema) -> DataFrame:
-    """Read a CSV export back with the given schema."""
-    return spark.read.schema(schema).options(**CSV_OPTIONS).csv(path)
+    """Read a CSV export back with the given schema, nulls and empty strings kept apart."""
+    return spark.read.schema(schema).options(**CSV_READ_OPTIONS).csv(path)
 
 
 def write_json_document(df: DataFrame, path: str) -> None:
