@@ -36,6 +36,11 @@ VALID_LINE_COLUMNS = [
 ]
 
 
+def _optional(df: DataFrame, name: str, type_name: str):
+    """A column the lines carry but no rule needs: null when the input lacks it."""
+    return F.col(name) if name in df.columns else F.lit(None).cast(type_name).alias(name)
+
+
 def valid_lines(
     tables: ShopTables, params: JobParams = JobParams(), carry: tuple = ()
 ) -> DataFrame:
@@ -49,11 +54,15 @@ def valid_lines(
     best-selling product's lines from piling into one task.
     """
     items = tables.items.where(within_quantity_cap(params.quantity_max)).select(
-        "item_id", "order_id", "product_id", "quantity", "ingested_at"
+        _optional(tables.items, "item_id", "bigint"),
+        "order_id",
+        "product_id",
+        "quantity",
+        _optional(tables.items, "ingested_at", "timestamp_ntz"),
     )
     products = tables.products.select("product_id", "category", "unit_price")
     orders = tables.orders.where(is_counted_status(params.excluded_status)).select(
-        "order_id", "customer_id", "order_date", "status", *carry
+        "order_id", "customer_id", _optional(tables.orders, "order_date", "date"), "status", *carry
     )
     with_product = lookup_join(
         items,

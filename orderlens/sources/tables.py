@@ -50,6 +50,10 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     return conform(df, schemas.RAW_TABLES[name])
 
 
+# Row counts of raw table scans, keyed by (table, input files).
+_SCAN_COUNTS: dict = {}
+
+
 @dataclass
 class ShopTables:
     """The four raw shop tables as lazy DataFrames.
@@ -63,16 +67,43 @@ class ShopTables:
     orders: DataFrame
     items: DataFrame
     _row_counts: dict = field(default_factory=dict, repr=False)
+    _scans: frozenset = field(default=frozenset(), repr=False)
 
     def row_count(self, name: str) -> int:
+        """Rows of one table; the lookup tables are counted together in one job.
+
+        Counts of tables read straight from files are remembered per file list
+        for the life of the process. A count only steers the join strategy
+        (broadcast or shuffle), never a result, so a stale one costs at most
+        speed.
+        """
+        for n in self._scans:
+            key = (n, tuple(sorted(getattr(self, n).inputFiles())))
+            if n not in self._row_counts and key in _SCAN_COUNTS:
+                self._row_counts[n] = _SCAN_COUNTS[key]
         if name not in self._row_counts:
-            self._row_counts[name] = getattr(self, name).count()
+            wanted = [n for n in (name, "products", "orders", "customers") if n not in self._row_counts]
+            wanted = list(dict.fromkeys(wanted))
+            parts = [
+                getattr(self, n).agg(F.count(F.lit(1)).alias("n")).select(F.lit(n).alias("t"), "n")
+                for n in wanted
+            ]
+            union = parts[0]
+            for part in parts[1:]:
+                union = union.unionByName(part)
+            for row in union.collect():
+                self._row_counts[row["t"]] = row["n"]
+                if row["t"] in self._scans:
+                    key = (row["t"], tuple(sorted(getattr(self, row["t"]).inputFiles())))
+                    _SCAN_COUNTS[key] = row["n"]
         return self._row_counts[name]
 
     def with_orders(self, orders: DataFrame) -> "ShopTables":
         """The same bundle with another order table (an increment, a batch)."""
         kept = {k: v for k, v in self._row_counts.items() if k != "orders"}
-        return ShopTables(self.customers, self.products, orders, self.items, kept)
+        return ShopTables(
+            self.customers, self.products, orders, self.items, kept, self._scans - {"orders"}
+        )
 
     def as_views(self) -> dict[str, DataFrame]:
         """Tables under the names a job spec's SQL sources use."""
@@ -91,6 +122,7 @@ def load_tables(spark: SparkSession, base_dir: str) -> ShopTables:
         products=read_raw(spark, base_dir, "shop_products"),
         orders=read_raw(spark, base_dir, "shop_orders"),
         items=read_raw(spark, base_dir, "shop_order_items"),
+        _scans=frozenset({"customers", "products", "orders", "items"}),
     )
 
 
