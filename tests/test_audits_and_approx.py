@@ -148,4 +148,6 @@ def test_stratified_sample_laws(spark, small_dir):
         drawn[r["status"]] = drawn.get(r["status"], 0) + 1
     assert drawn == {s: min(50, n) for s, n in available.items()}
     assert one.distinct().count() == one.count()
-    assert one.join(orders, ["status", "order_id"], "left_anti").count() == 0
+    real = orders.select(F.col("status").alias("s"), F.col("order_id").alias("o"))
+    cond = F.col("status").eqNullSafe(F.col("s")) & (F.col("order_id") == F.col("o"))
+    assert one.join(real, cond, "left_anti").count() == 0
