@@ -1,4 +1,7 @@
 -- Latest landed row per order and its number of distinct rows.
-SELECT order_id, arg_max(customer_id, ingested_at) AS customer_id, arg_max(order_date, ingested_at) AS order_date,
-       arg_max(status, ingested_at) AS status, MAX(ingested_at) AS ingested_at, COUNT(DISTINCT ingested_at) AS versions
-FROM shop_orders GROUP BY order_id
+WITH ranked AS (
+    SELECT *, ROW_NUMBER() OVER (PARTITION BY order_id ORDER BY ingested_at DESC) AS rn,
+           COUNT(DISTINCT ingested_at) OVER (PARTITION BY order_id) AS versions
+    FROM shop_orders
+)
+SELECT order_id, customer_id, order_date, status, ingested_at, versions FROM ranked WHERE rn = 1
