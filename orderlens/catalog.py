@@ -269,13 +269,13 @@ def customer_category_pivot(spark: SparkSession, base_dir: str) -> DataFrame:
 def city_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Buying customers, orders and revenue per home city."""
     tables, lines = _lines(spark, base_dir)
-    return report_ops.city_revenue(lines, tables.customers)
+    return report_ops.city_revenue(lines, tables, DEFAULT_PARAMS)
 
 
 def registration_cohort_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
     """Active customers, orders and revenue by registration cohort and order month."""
     tables, lines = _lines(spark, base_dir)
-    return report_ops.registration_cohort_revenue(lines, tables.customers)
+    return report_ops.registration_cohort_revenue(lines, tables, DEFAULT_PARAMS)
 
 
 def product_top_buyers(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from orderlens.functions.columns import month_start
 from orderlens.operators.reports import first_rows_per_group
+from orderlens.session import materialize
 
 # Relative standard deviation of the HyperLogLog++ distinct counts: typical
 # error about 1%, well inside a 5% tolerance.
@@ -53,11 +54,11 @@ def heavy_products(lines: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counting lines per product is a plain aggregate that Spark reduces to one
     row per product on every task, so the counts are exact at the cost of a
-    sketch; the total is a scalar subquery over the same lines.
+    sketch. The counts are stored once; the total is their sum.
     """
-    counts = lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n"))
-    total = lines.agg(F.count(F.lit(1))).scalar()
-    return counts.where(F.col("n") >= F.lit(share) * total).select(
+    counts = materialize(lines.groupBy("product_id").agg(F.count(F.lit(1)).alias("n")))
+    total = counts.agg(F.sum("n")).first()[0] or 0
+    return counts.where(F.col("n") >= F.lit(share * total)).select(
         "product_id", F.col("n").cast("double").alias("lines_estimate")
     )
 

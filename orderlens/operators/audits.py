@@ -147,6 +147,8 @@ def audit_foreign_keys(tables: ShopTables) -> DataFrame:
     """Child rows (and distinct keys) whose non-null reference matches no parent."""
     frames = _by_name(tables)
     parts = []
+    # Child keys are reduced to one row per value first, so a hot key (a big
+    # customer's orders) is counted on each task before the anti join.
     for child, ccol, parent, pcol in FOREIGN_KEYS:
         child_keys = (
             frames[child]
@@ -154,7 +156,9 @@ def audit_foreign_keys(tables: ShopTables) -> DataFrame:
             .groupBy(F.col(ccol).alias("k"))
             .agg(F.count(F.lit(1)).alias("n"))
         )
-        parent_keys = frames[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull())
+        parent_keys = (
+            frames[parent].select(F.col(pcol).alias("k")).where(F.col("k").isNotNull()).distinct()
+        )
         orphans = child_keys.join(parent_keys, "k", "left_anti")
         parts.append(
             orphans.agg(
@@ -232,36 +236,42 @@ NOT_NULL_RULE_COLUMNS = tuple(REQUIRED_COLUMNS)
 
 
 def input_audit_report(tables: ShopTables) -> DataFrame:
-    """All source-constraint violations as (table_name, column_name, rule, violations, blocking)."""
+    """All source-constraint violations as (table_name, column_name, rule, violations, blocking).
+
+    Row-level rules (not_null, positive, allowed_values, max_length) are
+    counted in a single aggregate pass per table; the key rules (unique,
+    foreign_key) reuse their audits.
+    """
+    frames = _by_name(tables)
+    parts = []
+    for table, df in frames.items():
+        rules = [(c, "not_null", F.col(c).isNull()) for t, c in NOT_NULL_RULE_COLUMNS if t == table]
+        rules += [(c, "positive", F.col(c) <= 0) for t, c in POSITIVE_COLUMNS if t == table]
+        if table == "shop_orders":
+            rules.append(
+                ("status", "allowed_values",
+                 F.col("status").isNotNull() & ~F.col("status").isin(*ALLOWED_STATUSES))
+            )
+        rules += [(c, "max_length", F.length(F.col(c)) > n) for t, c, n in VARCHAR_BOUNDS if t == table]
+        counts = df.agg(*[count_true(cond).alias(f"r{i}") for i, (_, _, cond) in enumerate(rules)])
+        pairs = ", ".join(f"'{c}', '{rule}', `r{i}`" for i, (c, rule, _) in enumerate(rules))
+        parts.append(
+            counts.selectExpr(
+                f"'{table}' AS table_name",
+                f"stack({len(rules)}, {pairs}) AS (column_name, rule, violations)",
+            )
+        )
     unique = audit_unique_keys(tables).select(
         "table_name", "column_name", F.lit("unique").alias("rule"),
         F.col("surplus_rows").alias("violations"),
     )
-    not_null = audit_required(tables, NOT_NULL_RULE_COLUMNS).select(
-        "table_name", "column_name", F.lit("not_null").alias("rule"),
-        F.col("null_rows").alias("violations"),
-    )
     fks = audit_foreign_keys(tables).select(
         F.col("child_table").alias("table_name"), F.col("child_column").alias("column_name"),
         F.lit("foreign_key").alias("rule"), F.col("orphan_rows").alias("violations"),
     )
-    positive = audit_positive(tables).select(
-        "table_name", "column_name", F.lit("positive").alias("rule"), "violations"
-    )
-    allowed = tables.orders.agg(
-        count_true(F.col("status").isNotNull() & ~F.col("status").isin(*ALLOWED_STATUSES))
-        .cast("long")
-        .alias("violations")
-    ).select(
-        F.lit("shop_orders").alias("table_name"), F.lit("status").alias("column_name"),
-        F.lit("allowed_values").alias("rule"), "violations",
-    )
-    lengths = (
-        audit_type_bounds(tables)
-        .where(F.col("bound") != PRICE_BOUND)
-        .select("table_name", "column_name", F.lit("max_length").alias("rule"), "violations")
+    report = _union_all([unique, fks] + parts).withColumn(
+        "violations", F.col("violations").cast("long")
     )
-    report = _union_all([unique, not_null, fks, positive, allowed, lengths])
     return report.withColumn("blocking", F.col("violations") > 0)
 
 

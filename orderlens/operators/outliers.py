@@ -4,9 +4,10 @@ A value is an outlier when it is strictly greater than mean + k x sample
 standard deviation of all values (upper side only). With fewer than two
 values the deviation is undefined and nothing is flagged.
 
-The statistics are one global row. They reach the per-row comparison as a
-scalar subquery, so no row is ever moved to a single task; Spark evaluates
-the subquery once and reuses the totals' shuffle for both sides.
+The statistics are one global row: an ordinary aggregate whose single result
+row (never the data) reaches the driver. The values it summarises are first
+stored in the shared checkpoint folder, so the statistic and the flagged
+rows read the same stored copy instead of computing the lines twice.
 """
 
 from __future__ import annotations
@@ -15,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.config import JobParams
-from orderlens.session import ensure_checkpoint_dir
+from orderlens.session import materialize
 
 
 def revenue_stats(totals: DataFrame, k: float = 3.0, value: str = "total_revenue") -> DataFrame:
@@ -30,18 +31,21 @@ def revenue_stats(totals: DataFrame, k: float = 3.0, value: str = "total_revenue
     )
 
 
-def outlier_threshold(totals: DataFrame, k: float = 3.0, value: str = "total_revenue"):
-    """The threshold as a scalar-subquery Column (null under two values)."""
-    return revenue_stats(totals, k, value).select("threshold").scalar()
+def outlier_threshold(totals: DataFrame, k: float = 3.0, value: str = "total_revenue") -> float | None:
+    """mean + k x sample stddev of the values (None under two values)."""
+    return revenue_stats(totals, k, value).first()["threshold"]
 
 
 def flag_outliers(
     totals: DataFrame, params: JobParams = JobParams(), value: str = "total_revenue"
 ) -> DataFrame:
     """totals plus is_outlier: value > mean + k x sample stddev, never null."""
-    threshold = outlier_threshold(totals, params.outlier_k, value)
-    return totals.withColumn(
-        "is_outlier", F.coalesce(F.col(value) > threshold, F.lit(False))
+    base = materialize(totals)
+    threshold = outlier_threshold(base, params.outlier_k, value)
+    if threshold is None:
+        return base.withColumn("is_outlier", F.lit(False))
+    return base.withColumn(
+        "is_outlier", F.coalesce(F.col(value) > F.lit(float(threshold)), F.lit(False))
     )
 
 
@@ -62,8 +66,7 @@ def iterative_outlier_trim(
     re-read a stored table instead of recomputing the lines. The result
     assigns the round with one CASE expression over the thresholds.
     """
-    ensure_checkpoint_dir(revenue.sparkSession)
-    base = revenue.select("customer_id", "total_revenue").checkpoint(eager=True)
+    base = materialize(revenue.select("customer_id", "total_revenue"))
     thresholds: list[float] = []
     row = revenue_stats(base, params.outlier_k).first()
     for _ in range(max_rounds):

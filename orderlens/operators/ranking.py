@@ -4,9 +4,8 @@ Top-k per group relies on Spark's partial group limit (see
 reports.first_rows_per_group); the global top-k uses an ordered limit, which
 keeps k rows per task before merging. Bands need every row's global rank,
 computed without moving all rows to one task: rows are range-partitioned by
-the ranking key, each partition numbers its own rows, and a small table of
-per-partition row counts (one row per partition) gives each partition its
-offset.
+the ranking key, each partition numbers its own rows, and the per-partition
+row counts (one number per partition) give each partition its offset.
 """
 
 from __future__ import annotations
@@ -15,6 +14,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from orderlens.operators.reports import first_rows_per_group
+from orderlens.session import materialize
 
 
 def top_rows(df: DataFrame, order: list, k: int, rank_col: str = "rank_no") -> DataFrame:
@@ -23,41 +23,57 @@ def top_rows(df: DataFrame, order: list, k: int, rank_col: str = "rank_no") -> D
     return top.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
 
 
-def global_rank(df: DataFrame, order: list, partitions: int | None = None) -> DataFrame:
-    """df plus `row_rank`, its 1-based position in the given total order.
+def global_rank(df: DataFrame, order: list, partitions: int | None = None) -> tuple[DataFrame, int]:
+    """df plus `row_rank`, its 1-based position in the given total order, and the row count.
 
-    The order must be total (end with a unique key) for ranks to be
-    deterministic across task retries.
+    Rows are range-partitioned by the order and numbered within their
+    partition; that numbering is stored in the shared checkpoint folder, so
+    the per-partition counts (one small row per partition, read on the
+    driver) and the final offsets refer to exactly the same rows. The order
+    must be total (end with a unique key).
     """
     spark = df.sparkSession
     n = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    ranged = df.repartitionByRange(n, *order).withColumn("_pid", F.spark_partition_id())
-    local = ranged.withColumn(
-        "_local", F.row_number().over(Window.partitionBy("_pid").orderBy(*order))
+    # After a range shuffle and a sort within each partition, the generated id
+    # holds the partition number in its upper bits and the row's position in
+    # the lower 33 bits.
+    ids = F.monotonically_increasing_id()
+    local = materialize(
+        df.repartitionByRange(n, *order)
+        .sortWithinPartitions(*order)
+        .withColumn("_id", ids)
+        .withColumn("_pid", F.shiftright(F.col("_id"), 33).cast("int"))
+        .withColumn("_local", F.col("_id").bitwiseAND(F.lit((1 << 33) - 1)) + 1)
+        .drop("_id")
     )
-    sizes = ranged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
-    offsets = sizes.select(
-        "_pid",
-        (F.sum("_n").over(Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1))).alias(
-            "_offset"
-        ),
+    sizes = sorted(
+        (r["_pid"], r["_n"])
+        for r in local.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n")).collect()
     )
-    return (
-        local.join(F.broadcast(offsets), "_pid")
-        .withColumn("row_rank", F.coalesce(F.col("_offset"), F.lit(0)) + F.col("_local"))
-        .drop("_pid", "_local", "_offset")
-    )
-
-
-def ntile_of_rank(rank: str, total: F.Column, bands: int) -> F.Column:
+    offsets, running = {}, 0
+    for pid, size in sizes:
+        offsets[pid] = running
+        running += size
+    if not offsets:
+        return local.withColumn("row_rank", F.col("_local")).drop("_pid", "_local"), 0
+    offset_map = F.create_map(*[F.lit(x) for kv in offsets.items() for x in kv])
+    ranked = local.withColumn(
+        "row_rank", F.element_at(offset_map, F.col("_pid")) + F.col("_local")
+    ).drop("_pid", "_local")
+    return ranked, running
+
+
+def ntile_of_rank(rank: str, total: int, bands: int) -> F.Column:
     """Band 1..bands of a 1-based rank, sizes differing by at most one, larger first."""
-    q = F.floor(total / bands)
-    rem = total - q * bands
+    q, rem = divmod(total, bands)
     big = rem * (q + 1)
     r = F.col(rank)
+    first_bands = F.floor((r - 1) / F.lit(q + 1)) + 1
+    if q == 0:
+        return first_bands.cast("int")
     return (
-        F.when(r <= big, F.floor((r - 1) / (q + 1)) + 1)
-        .otherwise(rem + F.floor((r - big - 1) / q) + 1)
+        F.when(r <= F.lit(big), first_bands)
+        .otherwise(F.lit(rem) + F.floor((r - F.lit(big) - 1) / F.lit(q)) + 1)
         .cast("int")
     )
 
@@ -65,8 +81,7 @@ def ntile_of_rank(rank: str, total: F.Column, bands: int) -> F.Column:
 def revenue_bands(revenue: DataFrame, bands: int = 10) -> DataFrame:
     """customer_id, total_revenue and decile: band 1 holds the highest revenues."""
     order = [F.col("total_revenue").desc(), F.col("customer_id").asc()]
-    ranked = global_rank(revenue.select("customer_id", "total_revenue"), order)
-    total = revenue.agg(F.count(F.lit(1))).scalar()
+    ranked, total = global_rank(revenue.select("customer_id", "total_revenue"), order)
     return ranked.select(
         "customer_id", "total_revenue", ntile_of_rank("row_rank", total, bands).alias("decile")
     )

@@ -131,44 +131,52 @@ def customer_rfm(lines: DataFrame, as_of: dt.date = dt.date(2026, 1, 1)) -> Data
     )
 
 
-def _with_customer_attrs(lines: DataFrame, customers: DataFrame, attrs: list[str]) -> DataFrame:
-    """Lines joined to one row per customer (identical copies count once)."""
-    one_per_customer = customers.select("customer_id", *attrs).dropDuplicates(["customer_id"])
-    return lines.join(one_per_customer, "customer_id")
+def _customer_attribute(
+    lines: DataFrame, tables, params, attr_cols: list, group_cols: list
+) -> DataFrame:
+    """Per-(customer, order, ...) revenue joined to one row per customer's attributes.
 
+    Lines are reduced to one row per customer, order and extra group first,
+    so the customer lookup (broadcast under the row bound, otherwise salted
+    for hot customers) sees far fewer rows than there are lines. Identical
+    repeated customer rows count once; lines of unknown customers drop.
+    """
+    from orderlens.operators.joins import lookup_join
 
-def city_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
-    """Buying customers, orders and revenue per home city as stored."""
     reduced = (
-        _with_customer_attrs(lines, customers, ["city"])
-        .groupBy("city", "customer_id", "order_id")
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_id", *group_cols)
         .agg(revenue_sum().alias("rev"))
     )
-    return reduced.groupBy("city").agg(
+    one_per_customer = tables.customers.select("customer_id", *attr_cols).dropDuplicates(["customer_id"])
+    return lookup_join(
+        reduced, one_per_customer, "customer_id", tables.row_count("customers"), params,
+        salt_columns=["order_id", *group_cols],
+    )
+
+
+def city_revenue(lines: DataFrame, tables, params) -> DataFrame:
+    """Buying customers, orders and revenue per home city as stored."""
+    joined = _customer_attribute(lines, tables, params, ["city"], [])
+    return joined.groupBy("city").agg(
         F.count_distinct("customer_id").alias("customers"),
         F.count_distinct("order_id").alias("orders"),
-        money(F.sum("rev")).alias("revenue"),
+        money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue"),
     )
 
 
-def registration_cohort_revenue(lines: DataFrame, customers: DataFrame) -> DataFrame:
+def registration_cohort_revenue(lines: DataFrame, tables, params) -> DataFrame:
     """Active customers, orders and revenue per (registration month, order month)."""
-    reduced = (
-        _with_customer_attrs(lines, customers, ["registration_date"])
-        .select(
-            month_start("registration_date").alias("cohort_month"),
-            month_start("order_date").alias("order_month"),
-            "customer_id",
-            "order_id",
-            "line_total",
+    with_month = lines.withColumn("order_month", month_start("order_date"))
+    joined = _customer_attribute(with_month, tables, params, ["registration_date"], ["order_month"])
+    return (
+        joined.withColumn("cohort_month", month_start("registration_date"))
+        .groupBy("cohort_month", "order_month")
+        .agg(
+            F.count_distinct("customer_id").alias("active_customers"),
+            F.count_distinct("order_id").alias("orders"),
+            money(F.coalesce(F.sum("rev"), F.lit(0))).alias("revenue"),
         )
-        .groupBy("cohort_month", "order_month", "customer_id", "order_id")
-        .agg(revenue_sum().alias("rev"))
-    )
-    return reduced.groupBy("cohort_month", "order_month").agg(
-        F.count_distinct("customer_id").alias("active_customers"),
-        F.count_distinct("order_id").alias("orders"),
-        money(F.sum("rev")).alias("revenue"),
     )
 
 

@@ -129,7 +129,7 @@ def customer_summary(
 
 def customers_without_purchases(lines: DataFrame, tables: ShopTables) -> DataFrame:
     """Known customers who are the customer of no valid line (one row per id)."""
-    buyers = lines.select("customer_id").where(F.col("customer_id").isNotNull())
+    buyers = lines.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     return (
         customer_names(tables.customers)
         .join(buyers, "customer_id", "left_anti")
@@ -144,7 +144,7 @@ def orders_without_valid_lines(lines: DataFrame, tables: ShopTables) -> DataFram
         F.first("order_date", ignorenulls=True).alias("order_date"),
         F.count(F.lit(1)).alias("order_rows"),
     )
-    idle = orders.join(lines.select("order_id"), "order_id", "left_anti")
+    idle = orders.join(lines.select("order_id").distinct(), "order_id", "left_anti")
     line_rows = tables.items.groupBy("order_id").agg(F.count(F.lit(1)).alias("line_rows"))
     return idle.join(line_rows, "order_id", "left").select(
         "order_id",

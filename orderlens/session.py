@@ -46,3 +46,14 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def run_folder(spark: SparkSession, label: str) -> str:
     """A new, unused folder for one run's outputs under the shared location."""
     return f"{checkpoint_root(spark)}/orderlens-runs/{label}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(df):
+    """Write df to the shared checkpoint folder and continue from the stored copy.
+
+    Used where a result feeds both a global statistic and the per-row output:
+    the statistic and the output then read the stored rows instead of
+    recomputing the plan twice, and a lost executor cannot lose them.
+    """
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
