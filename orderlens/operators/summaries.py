@@ -18,19 +18,40 @@ from orderlens.operators.joins import lookup_join
 from orderlens.sources.tables import ShopTables
 
 
-def customer_totals(lines: DataFrame) -> DataFrame:
+def order_category_revenue(lines: DataFrame) -> DataFrame:
+    """Revenue per (customer_id, order_id, category) for non-null customers.
+
+    The one reduction both customer totals and the top category need: a
+    summary built from it scans and joins the lines once, and Spark reuses
+    this aggregate's shuffle for both branches.
+    """
+    return (
+        lines.where(F.col("customer_id").isNotNull())
+        .groupBy("customer_id", "order_id", "category")
+        .agg(revenue_sum().alias("revenue"))
+    )
+
+
+def customer_totals(lines: DataFrame, reduced: DataFrame | None = None) -> DataFrame:
     """Per non-null customer: distinct orders, revenue, average order value.
 
     Columns: customer_id, total_orders, total_revenue, avg_order_value.
+    `reduced` may be the order_category_revenue of the same lines.
     """
-    agg = (
-        lines.where(F.col("customer_id").isNotNull())
-        .groupBy("customer_id")
-        .agg(
+    if reduced is None:
+        agg = (
+            lines.where(F.col("customer_id").isNotNull())
+            .groupBy("customer_id")
+            .agg(
+                F.count_distinct("order_id").alias("total_orders"),
+                revenue_sum().alias("revenue"),
+            )
+        )
+    else:
+        agg = reduced.groupBy("customer_id").agg(
             F.count_distinct("order_id").alias("total_orders"),
-            revenue_sum().alias("revenue"),
+            revenue_sum("revenue").alias("revenue"),
         )
-    )
     return agg.select(
         "customer_id",
         "total_orders",
@@ -61,18 +82,35 @@ def category_revenue(lines: DataFrame, as_double: bool = True) -> DataFrame:
     return agg
 
 
-def top_category(lines: DataFrame) -> DataFrame:
+def top_category(lines: DataFrame, reduced: DataFrame | None = None) -> DataFrame:
     """Each customer's category with the largest revenue; ties to the lowest category.
 
     Category revenues are compared as exact decimals. The pick is
     min(struct(-revenue, category)) per customer: an ordinary aggregate, so
     Spark reduces it partially on every task before the shuffle.
+    `reduced` may be the order_category_revenue of the same lines.
     """
-    per_category = category_revenue(lines, as_double=False)
+    if reduced is None:
+        reduced = lines.where(F.col("customer_id").isNotNull())
+        amount = "line_total"
+    else:
+        amount = "revenue"
+    # Null categories are kept through the aggregation (and lose the pick) and
+    # dropped only at the end, so no filter changes the shared reduction and
+    # Spark can reuse its shuffle.
+    per_category = reduced.groupBy("customer_id", "category").agg(
+        revenue_sum(amount).alias("revenue")
+    )
     best = per_category.groupBy("customer_id").agg(
-        F.min(F.struct((-F.col("revenue")).alias("neg_revenue"), F.col("category"))).alias("best")
+        F.min(
+            F.struct(
+                F.col("category").isNull().alias("no_category"),
+                (-F.col("revenue")).alias("neg_revenue"),
+                F.col("category"),
+            )
+        ).alias("best")
     )
-    return best.select(
+    return best.where(F.col("best.category").isNotNull()).select(
         "customer_id",
         F.col("best.category").alias("top_category"),
         money(-F.col("best.neg_revenue")).alias("top_category_revenue"),
@@ -114,8 +152,9 @@ def customer_summary(
     Totals and the top category are computed before the customer lookup, so
     the join sees one row per customer instead of one per line.
     """
-    totals = customer_totals(lines)
-    top = top_category(lines).select("customer_id", "top_category")
+    reduced = order_category_revenue(lines)
+    totals = customer_totals(lines, reduced)
+    top = top_category(lines, reduced).select("customer_id", "top_category")
     joined = attach_customers(totals.join(top, "customer_id"), tables, params)
     return joined.select(
         "customer_id",

@@ -27,9 +27,11 @@ from orderlens.operators.summaries import (
     attach_customers,
     customer_summary,
     customer_totals,
+    order_category_revenue,
     top_category,
 )
 from orderlens.sources.sinks import replace_table, write_csv, write_json_document
+from orderlens.session import materialize
 from orderlens.sources.tables import ShopTables
 
 
@@ -68,8 +70,9 @@ def outlier_summary(tables: ShopTables, params: JobParams = JobParams()) -> Data
     category and customer joins drop any of them.
     """
     lines = valid_lines(tables, params)
-    flagged = flag_outliers(customer_totals(lines), params)
-    top = top_category(lines).select("customer_id", "top_category")
+    reduced = order_category_revenue(lines)
+    flagged = flag_outliers(customer_totals(lines, reduced), params)
+    top = top_category(lines, reduced).select("customer_id", "top_category")
     joined = attach_customers(flagged.join(top, "customer_id"), tables, params)
     return joined.select(*OUTLIER_SUMMARY_COLUMNS)
 
@@ -90,16 +93,10 @@ def run_customer_analytics(
     Raises CheckFailed('Check failed: <name>') before any write when a check
     fails. Returns the target table as read back after the load.
     """
-    lines = valid_lines(tables, params)
-    summary = customer_summary(lines, tables, params).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        gate_fail_fast(summary)
-        replace_table(summary, targets.table)
-        write_csv(summary, targets.csv, ["customer_id"])
-    finally:
-        summary.unpersist()
-    spark = tables.items.sparkSession
-    return spark.read.parquet(targets.table)
+    rows, failure = customer_analytics_result(tables, targets, params)
+    if failure:
+        raise CheckFailed(failure)
+    return rows
 
 
 def customer_analytics_result(
@@ -107,14 +104,20 @@ def customer_analytics_result(
 ) -> tuple[DataFrame, str | None]:
     """Run the full refresh and return its rows with the gate's failure, if any.
 
-    When the gate passes, the rows are the loaded table read back; when it
-    fails, nothing was written and the rows are the checked summary itself.
+    The summary is computed once and stored in the shared checkpoint folder;
+    the gate, the table and the CSV all read that copy. When the gate passes,
+    the rows are the loaded table read back; when it fails, nothing was
+    written to the targets and the rows are the checked summary.
     """
+    lines = valid_lines(tables, params)
+    summary = materialize(customer_summary(lines, tables, params))
     try:
-        return run_customer_analytics(tables, targets, params), None
+        gate_fail_fast(summary)
     except CheckFailed as failure:
-        lines = valid_lines(tables, params)
-        return customer_summary(lines, tables, params), str(failure)
+        return summary, str(failure)
+    replace_table(summary, targets.table)
+    write_csv(summary, targets.csv, ["customer_id"])
+    return tables.items.sparkSession.read.parquet(targets.table), None
 
 
 def iso_timestamp(at: dt.datetime) -> str:

@@ -44,9 +44,22 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*cols)
 
 
+# File schemas already read, by path: later reads skip the footer inference.
+_FILE_SCHEMAS: dict = {}
+
+
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One raw table, conformed to its declared schema."""
-    df = spark.read.parquet(table_path(base_dir, name))
+    """One raw table, conformed to its declared schema.
+
+    The file's own schema is inferred once per path and process; landed raw
+    extracts are immutable, so later reads pass it to the reader.
+    """
+    path = table_path(base_dir, name)
+    if path in _FILE_SCHEMAS:
+        df = spark.read.schema(_FILE_SCHEMAS[path]).parquet(path)
+    else:
+        df = spark.read.parquet(path)
+        _FILE_SCHEMAS[path] = df.schema
     return conform(df, schemas.RAW_TABLES[name])
 
 
