@@ -15,7 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import JobParams
-from orderlens.functions.columns import money, revenue_sum
+from orderlens.functions.columns import (
+    is_counted_status,
+    money,
+    ntz_literal,
+    revenue_sum,
+    within_quantity_cap,
+)
 from orderlens.operators import approx as approx_ops
 from orderlens.operators import audits as audit_ops
 from orderlens.operators import lines as line_ops
@@ -29,7 +35,7 @@ from orderlens.operators import upserts as upsert_ops
 from orderlens.plans import incremental, jobs
 from orderlens.plans import landing as landing_ops
 from orderlens.plans import spec as spec_io
-from orderlens.session import run_folder
+from orderlens.session import materialize, run_folder
 from orderlens.sources import ledger as ledger_io
 from orderlens.sources import schemas
 from orderlens.sources import tables as tables_io
@@ -576,3 +582,140 @@ def orders_current_state(spark: SparkSession, base_dir: str) -> DataFrame:
 def dedupe_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
     """One row per order line id."""
     return upsert_ops.dedupe_order_items(load_tables(spark, base_dir).items)
+
+
+# ------------------------------------------------- steps of the summary job
+
+
+def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The whole order table as stored, in its declared layout."""
+    return load_tables(spark, base_dir).orders
+
+
+def extract_tables(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The four raw inputs read as one bundle: rows per table."""
+    return jobs.extracted_counts(load_tables(spark, base_dir))
+
+
+def line_total(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every line-order-product pairing with quantity x unit_price, before filters."""
+    return line_ops.paired_lines(load_tables(spark, base_dir), DEFAULT_PARAMS)
+
+
+def exclude_status(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairings whose order row is not exactly 'cancelled' (null status kept)."""
+    pairs = line_ops.paired_lines(load_tables(spark, base_dir), DEFAULT_PARAMS)
+    return pairs.where(is_counted_status(DEFAULT_PARAMS.excluded_status))
+
+
+def cap_quantity(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairings whose quantity is at most 100 (null quantity dropped)."""
+    pairs = line_ops.paired_lines(load_tables(spark, base_dir), DEFAULT_PARAMS)
+    return pairs.where(within_quantity_cap(DEFAULT_PARAMS.quantity_max))
+
+
+def valid_lines(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairings kept by both the status and the quantity rule."""
+    return valid_order_lines(spark, base_dir)
+
+
+def join_items_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Order lines with customer, date and status of each matching order row."""
+    return line_ops.join_items_orders(load_tables(spark, base_dir), DEFAULT_PARAMS)
+
+
+def join_lines_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Lines with their orders, joined to category and price."""
+    tables = load_tables(spark, base_dir)
+    return line_ops.join_lines_products(
+        line_ops.join_items_orders(tables, DEFAULT_PARAMS), tables, DEFAULT_PARAMS
+    )
+
+
+def customer_order_count(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distinct orders with a valid line per customer."""
+    return customer_totals(spark, base_dir).select("customer_id", "total_orders")
+
+
+def customer_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue of valid lines per customer."""
+    return summary_ops.customer_revenue(_lines(spark, base_dir)[1])
+
+
+def avg_order_value(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per distinct order, per customer."""
+    return customer_totals(spark, base_dir).select("customer_id", "avg_order_value")
+
+
+def sort_category_revenue(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's categories ranked by revenue (ties by category), 1 the top."""
+    per_pair = summary_ops.category_revenue(_lines(spark, base_dir)[1], as_double=False)
+    return summary_ops.rank_categories(per_pair)
+
+
+def join_top_category(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer totals joined to each customer's top category."""
+    lines = _lines(spark, base_dir)[1]
+    reduced = summary_ops.order_category_revenue(lines)
+    top = summary_ops.top_category(lines, reduced).select("customer_id", "top_category")
+    return summary_ops.customer_totals(lines, reduced).join(top, "customer_id")
+
+
+def resolve_name_column(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer ids with their display name as customer_name."""
+    return summary_ops.customer_names(load_tables(spark, base_dir).customers)
+
+
+def join_customer_names(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customer totals joined to the customer table's names (unknown customers drop)."""
+    tables, lines = _lines(spark, base_dir)
+    return summary_ops.attach_customers(summary_ops.customer_totals(lines), tables, DEFAULT_PARAMS)
+
+
+def project_output(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary in its published column order."""
+    return customer_summary(spark, base_dir)
+
+
+def order_by_customer(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The summary ordered by customer id, as it is exported."""
+    return customer_summary(spark, base_dir).orderBy("customer_id")
+
+
+def row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Rows extracted, summarised, flagged and loaded by one outlier-flagged run."""
+    return run_row_counts(spark, base_dir)
+
+
+def skip_empty_batch(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Whether the incremental run after the ledger's bookmark has anything to do."""
+    tables = load_tables(spark, base_dir)
+    ledger = table_path(base_dir, "run_ledger")
+    watermark, batch = incremental.incremental_batch(spark, tables, ledger, DEFAULT_PARAMS)
+    orders = tables_io.orders_since(tables.orders, watermark)
+    return spark.range(1).select(
+        ntz_literal(watermark).alias("watermark"),
+        orders.agg(F.count(F.lit(1))).scalar().alias("batch_orders"),
+        batch.agg(F.count(F.lit(1))).scalar().alias("batch_rows"),
+    ).withColumn("skipped", F.col("batch_rows") == 0)
+
+
+def customer_analytics_outliers(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Outlier-flagged summary: report always written, load only if all checks pass."""
+    out = run_folder(spark, "customer_analytics_outliers")
+    tables = load_tables(spark, base_dir)
+    summary = materialize(jobs.outlier_summary(tables, DEFAULT_PARAMS))
+    jobs.run_outlier_job(
+        tables,
+        jobs.Targets(table=f"{out}/table", csv=f"{out}/csv", report=f"{out}/quality_report"),
+        REPORT_TIME, DEFAULT_PARAMS, summary=summary,
+    )
+    return summary
+
+
+def customer_analytics_configured(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Five-column full refresh with configured table, folder and CSV name."""
+    out = run_folder(spark, "customer_analytics_configured")
+    settings = jobs.JobSettings(output_dir=out, target_table="customer_analytics_tier",
+                                csv_filename="customer_analytics_tier.csv")
+    return jobs.run_configured(load_tables(spark, base_dir), settings, REPORT_TIME, DEFAULT_PARAMS)

@@ -142,3 +142,47 @@ def line_filter_reconciliation(
         "without_product",
         *[F.coalesce(F.col(c), F.lit(0)).cast("long").alias(c) for c in ("paired", "dropped_status", "dropped_quantity")],
     ).withColumn("valid", F.col("paired") - F.col("dropped_status") - F.col("dropped_quantity"))
+
+
+def _line_rows(tables: ShopTables) -> DataFrame:
+    return tables.items.select(
+        _optional(tables.items, "item_id", "bigint"),
+        "order_id",
+        "product_id",
+        "quantity",
+        _optional(tables.items, "ingested_at", "timestamp_ntz"),
+    )
+
+
+def join_items_orders(tables: ShopTables, params: JobParams = JobParams()) -> DataFrame:
+    """Every order line paired with each order row of its order_id (inner join)."""
+    orders = tables.orders.select(
+        "order_id", "customer_id", _optional(tables.orders, "order_date", "date"), "status"
+    )
+    joined = lookup_join(
+        _line_rows(tables), orders, "order_id", tables.row_count("orders"), params,
+        salt_columns=["item_id", "ingested_at", "product_id"],
+    )
+    return joined.select(
+        "item_id", "order_id", "product_id", "quantity", "ingested_at",
+        "customer_id", "order_date", "status",
+    )
+
+
+def join_lines_products(
+    lines: DataFrame, tables: ShopTables, params: JobParams = JobParams()
+) -> DataFrame:
+    """Lines paired with each product row of their product_id, with line_total."""
+    products = tables.products.select("product_id", "category", "unit_price")
+    joined = lookup_join(
+        lines, products, "product_id", tables.row_count("products"), params,
+        salt_columns=["item_id", "ingested_at", "order_id"],
+    )
+    return joined.select(*lines.columns, "category", "unit_price", line_total().alias("line_total"))
+
+
+def paired_lines(tables: ShopTables, params: JobParams = JobParams()) -> DataFrame:
+    """All (line, order row, product row) pairings with line totals, before any filter."""
+    return join_lines_products(join_items_orders(tables, params), tables, params).select(
+        *VALID_LINE_COLUMNS
+    )

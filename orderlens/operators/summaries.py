@@ -247,3 +247,20 @@ def customer_category_pivot(lines: DataFrame) -> DataFrame:
     ]
     other = money(F.coalesce(F.col("__other__"), F.lit(0))).alias("other_revenue")
     return pivoted.select("customer_id", *cols, other)
+
+
+def rank_categories(per_pair: DataFrame) -> DataFrame:
+    """Each customer's categories ranked by revenue descending, ties by category.
+
+    A customer has at most as many rows as there are categories, so the
+    window per customer stays small whatever the data size.
+    """
+    from pyspark.sql import Window
+
+    w = Window.partitionBy("customer_id").orderBy(F.col("revenue").desc(), F.col("category"))
+    return per_pair.select(
+        "customer_id",
+        "category",
+        money("revenue").alias("revenue"),
+        F.row_number().over(w).cast("int").alias("category_rank"),
+    )

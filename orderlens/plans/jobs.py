@@ -232,3 +232,42 @@ def ingest_raw_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     for r in rows[1:]:
         out = out.unionByName(r)
     return out
+
+
+@dataclass(frozen=True)
+class JobSettings:
+    """Settings of the configured full refresh: where the table, report and CSV go."""
+
+    output_dir: str
+    target_table: str = "customer_analytics"
+    csv_filename: str = "customer_analytics.csv"
+    report_name: str = "quality_report.json"
+
+    @classmethod
+    def from_dict(cls, settings: dict) -> "JobSettings":
+        return cls(
+            output_dir=settings["output_dir"],
+            target_table=settings.get("target_table", cls.target_table),
+            csv_filename=settings.get("csv_filename", cls.csv_filename),
+        )
+
+    def targets(self) -> Targets:
+        base = self.output_dir.rstrip("/")
+        return Targets(
+            table=f"{base}/{self.target_table}",
+            csv=f"{base}/{self.csv_filename}",
+            report=f"{base}/{self.report_name}",
+        )
+
+
+def run_configured(
+    tables: ShopTables, settings: JobSettings, run_at: dt.datetime, params: JobParams = JobParams()
+) -> DataFrame:
+    """Five-column full refresh driven by settings; returns the checked summary.
+
+    An empty summary writes nothing. Otherwise the report is written, and the
+    table and CSV are replaced only when all three checks pass.
+    """
+    summary = materialize(batch_summary(tables, params))
+    run_outlier_job(tables, settings.targets(), run_at, params, summary=summary)
+    return summary

@@ -79,3 +79,8 @@ def stream_status_transitions(spark: SparkSession, base_dir: str) -> DataFrame:
     return jobs.run_status_transitions(
         spark, _feed(base_dir, "shop_orders"), f"{out}/sink", f"{out}/checkpoint"
     )
+
+
+def incremental_stream(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The incremental customer summary for file sources, progress kept by checkpoint."""
+    return order_stream_customer_summary(spark, base_dir)
