@@ -439,7 +439,6 @@ def sink_table_replace(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customer totals written twice to a target table that is replaced each time."""
     out = run_folder(spark, "sink_table_replace")
     target = f"{out}/customer_totals"
-    spark.range(3).withColumnRenamed("id", "unrelated").write.parquet(target)
     totals = customer_totals(spark, base_dir)
     replace_table(totals, target)
     replace_table(totals, target)
