@@ -395,8 +395,9 @@ def audit_type_bounds(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def input_audit_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """All source-constraint violations in one table."""
-    return audit_ops.input_audit_report(load_tables(spark, base_dir))
+    """All source-constraint violations in one table, written as a report (not blocking)."""
+    out = run_folder(spark, "input_audit_report")
+    return jobs.run_input_audit(load_tables(spark, base_dir), f"{out}/input_audit", block=False)
 
 
 def quarantine_invalid_lines(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -271,3 +271,25 @@ def run_configured(
     summary = materialize(batch_summary(tables, params))
     run_outlier_job(tables, settings.targets(), run_at, params, summary=summary)
     return summary
+
+
+class AuditBlocked(RuntimeError):
+    """The input audit found violations and blocking was requested."""
+
+
+def run_input_audit(tables: ShopTables, target: str, block: bool = False) -> DataFrame:
+    """Write the input audit table; with block=True, raise when any rule is violated.
+
+    Runs before any load: a raised AuditBlocked means nothing downstream may
+    be written. Returns the written table read back.
+    """
+    from orderlens.operators.audits import input_audit_report
+
+    replace_table(input_audit_report(tables), target)
+    written = tables.items.sparkSession.read.parquet(target)
+    if block:
+        failing = written.where(F.col("blocking")).select("table_name", "column_name", "rule").limit(5).collect()
+        if failing:
+            names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}" for r in failing)
+            raise AuditBlocked(f"input audit found violations: {names}")
+    return written
