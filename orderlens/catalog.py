@@ -511,14 +511,12 @@ def run_ledger_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 def customer_analytics_incremental(spark: SparkSession, base_dir: str) -> DataFrame:
     """One incremental run at REPORT_TIME; returns the batch summary it checked."""
     out, ledger_path = _seeded_ledger(spark, base_dir, "customer_analytics_incremental")
-    tables = load_tables(spark, base_dir)
-    _, batch = incremental.incremental_batch(spark, tables, ledger_path, DEFAULT_PARAMS)
-    incremental.run_checked_batch(
-        spark, batch, jobs.Targets(f"{out}/table", f"{out}/csv", f"{out}/report"),
-        ledger_path, REPORT_TIME, _fixed_clock(REPORT_TIME + RUN_LENGTH),
-        ledger_io.last_success_watermark(spark, ledger_path), append=True,
+    outcome = incremental.run_customer_analytics_incremental(
+        spark, load_tables(spark, base_dir),
+        jobs.Targets(f"{out}/table", f"{out}/csv", f"{out}/report"),
+        ledger_path, REPORT_TIME, _fixed_clock(REPORT_TIME + RUN_LENGTH), DEFAULT_PARAMS,
     )
-    return batch
+    return outcome.batch
 
 
 def append_run_ledger(spark: SparkSession, base_dir: str) -> DataFrame:

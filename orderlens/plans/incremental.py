@@ -41,6 +41,7 @@ class RunOutcome:
     rows_loaded: int
     status: str
     checks: dict = field(default_factory=dict)
+    batch: DataFrame | None = None
 
 
 def _append_partition(df: DataFrame, path: str, key_value: dt.datetime) -> None:
@@ -94,7 +95,7 @@ def run_checked_batch(
         rows = batch.count()
         if rows == 0:
             log(0, ledger_io.SUCCESS)
-            return RunOutcome(watermark, 0, True, 0, ledger_io.SUCCESS)
+            return RunOutcome(watermark, 0, True, 0, ledger_io.SUCCESS, batch=batch)
         results = _three_checks(batch, key, name)
         allowed = all(results[c] for c in checks)
         if report and targets.report:
@@ -108,7 +109,7 @@ def run_checked_batch(
         status = ledger_io.SUCCESS if allowed else ledger_io.FAILED
         loaded = rows if allowed else 0
         log(loaded, status)
-        return RunOutcome(watermark, rows, allowed, loaded, status, results)
+        return RunOutcome(watermark, rows, allowed, loaded, status, results, batch=batch)
     except Exception:
         log(0, ledger_io.FAILED)
         raise
@@ -121,7 +122,7 @@ def incremental_batch(
 ) -> tuple[dt.datetime, DataFrame]:
     """The bookmark and the five-column summary of the orders dated after it."""
     watermark = ledger_io.last_success_watermark(spark, ledger_path, params.default_watermark)
-    batch_tables = tables.with_orders(orders_since(tables.orders, watermark))
+    batch_tables = tables.with_orders(orders_since(tables.orders, watermark), subset=True)
     return watermark, batch_summary(batch_tables, params)
 
 
@@ -154,7 +155,7 @@ def run_product_analytics(
     """Incremental per-product summary, checked on product id, name and revenue."""
     clock = clock or dt.datetime.now
     watermark = ledger_io.last_success_watermark(spark, ledger_path, params.default_watermark)
-    batch_tables = tables.with_orders(orders_since(tables.orders, watermark))
+    batch_tables = tables.with_orders(orders_since(tables.orders, watermark), subset=True)
     summary = product_summary(valid_lines(batch_tables, params), batch_tables, params)
     outcome = run_checked_batch(
         spark, summary, targets, ledger_path, run_start, clock, watermark,

@@ -81,7 +81,7 @@ def spec_batch(
     watermark = None
     if spec.incremental:
         watermark = ledger_io.last_success_watermark(spark, ledger_path, params.default_watermark)
-        tables = tables.with_orders(orders_since(tables.orders, watermark))
+        tables = tables.with_orders(orders_since(tables.orders, watermark), subset=True)
     return watermark, batch_summary(tables, params)
 
 

@@ -111,9 +111,14 @@ class ShopTables:
                     _SCAN_COUNTS[key] = row["n"]
         return self._row_counts[name]
 
-    def with_orders(self, orders: DataFrame) -> "ShopTables":
-        """The same bundle with another order table (an increment, a batch)."""
-        kept = {k: v for k, v in self._row_counts.items() if k != "orders"}
+    def with_orders(self, orders: DataFrame, subset: bool = False) -> "ShopTables":
+        """The same bundle with another order table (an increment, a batch).
+
+        subset=True says the new table holds only rows of the current one (a
+        filter), so the current row count stays valid as an upper bound for
+        the broadcast decision.
+        """
+        kept = {k: v for k, v in self._row_counts.items() if subset or k != "orders"}
         return ShopTables(
             self.customers, self.products, orders, self.items, kept, self._scans - {"orders"}
         )
