@@ -88,14 +88,20 @@ def lookup_join(
     params: JobParams,
     salt_columns: list[str],
     how: str = "inner",
+    hot_keys=None,
 ) -> DataFrame:
     """Inner (or left) join on `key`; broadcast when the lookup side's row count is bounded.
 
     lookup_rows must be the lookup side's measured row count. salt_columns
     identify a fact row (they seed its salt deterministically, so a retried
-    task sends every row to the same place again).
+    task sends every row to the same place again). hot_keys, when given, is
+    a function returning {key value: estimated rows}, called only on the
+    shuffled path (for example a cached estimate from the unfiltered table).
     """
     if lookup_rows <= params.broadcast_max_rows:
         return facts.join(F.broadcast(lookup), key, how)
-    hot = find_hot_keys(facts, key, params.hot_key_share)
+    if hot_keys is not None:
+        hot = hot_keys()
+    else:
+        hot = find_hot_keys(facts, key, params.hot_key_share)
     return salted_join(facts, lookup, key, hot, params.rows_per_salt, salt_columns, how)

@@ -71,6 +71,7 @@ def valid_lines(
         tables.row_count("products"),
         params,
         salt_columns=["item_id", "ingested_at"],
+        hot_keys=lambda: tables.hot_keys("items", "product_id", params.hot_key_share),
     )
     paired = lookup_join(
         with_product,
@@ -79,6 +80,7 @@ def valid_lines(
         tables.row_count("orders"),
         params,
         salt_columns=["item_id", "ingested_at", "product_id"],
+        hot_keys=lambda: tables.hot_keys("items", "order_id", params.hot_key_share),
     )
     return paired.select(
         *VALID_LINE_COLUMNS[:-1], line_total().alias("line_total"), *carry

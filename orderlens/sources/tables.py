@@ -66,6 +66,9 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 # Row counts of raw table scans, keyed by (table, input files).
 _SCAN_COUNTS: dict = {}
 
+# Hot-key estimates of raw table scans, keyed by (table, column, share, input files).
+_HOT_KEYS: dict = {}
+
 
 @dataclass
 class ShopTables:
@@ -111,6 +114,26 @@ class ShopTables:
                     _SCAN_COUNTS[key] = row["n"]
         return self._row_counts[name]
 
+    def hot_keys(self, name: str, column: str, share: float) -> dict:
+        """Values of `column` holding at least `share` of the rows of table `name`.
+
+        Estimated once from a seeded sample (see joins.find_hot_keys) and
+        remembered per file list for tables read straight from files. Like a
+        row count, the estimate only steers salting, never a result.
+        """
+        from orderlens.operators.joins import find_hot_keys
+
+        df = getattr(self, name)
+        key = None
+        if name in self._scans:
+            key = (name, column, share, tuple(sorted(df.inputFiles())))
+            if key in _HOT_KEYS:
+                return _HOT_KEYS[key]
+        hot = find_hot_keys(df, column, share)
+        if key is not None:
+            _HOT_KEYS[key] = hot
+        return hot
+
     def with_orders(self, orders: DataFrame, subset: bool = False) -> "ShopTables":
         """The same bundle with another order table (an increment, a batch).
 
