@@ -195,11 +195,36 @@ def write_split(marked: DataFrame, clean_path: str, quarantine_path: str) -> Non
         marked.unpersist()
 
 
-def ingest_raw_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataFrame:
+def write_orders_by_month(orders: DataFrame, target: str, files_per_month: int = 8) -> None:
+    """Replace a stored order copy, partitioned by the month of order_date.
+
+    Each month is spread over files_per_month files by a hash of the order
+    id, so a busy month never lands in one task, and the number of files
+    stays months x files_per_month whatever the input split. Readers that
+    filter on order_month (see tables.orders_since) skip whole months.
+    """
+    from orderlens.sources.tables import ORDER_MONTH
+
+    spread = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
+    (
+        orders.withColumn(ORDER_MONTH, F.trunc("order_date", "month"))
+        .repartition(F.col(ORDER_MONTH), spread)
+        .write.mode("overwrite")
+        .partitionBy(ORDER_MONTH)
+        .parquet(target)
+    )
+
+
+def ingest_raw_tables(
+    spark: SparkSession, base_dir: str, out_dir: str, files_per_month: int = 8
+) -> DataFrame:
     """Read each raw table with its declared layout, write a conformed copy, audit.
 
-    No row is dropped, changed or de-duplicated. The input audits are written
-    to `<out_dir>/input_audit`. Returns table_name, rows_read, rows_written.
+    No row is dropped, changed or de-duplicated. The order copy is partitioned
+    by order month (see write_orders_by_month), so later incremental runs
+    over the copies read only the months after their bookmark. The input
+    audits are written to `<out_dir>/input_audit`. Returns table_name,
+    rows_read, rows_written.
     """
     from orderlens.operators.audits import input_audit_report
     from orderlens.sources.schemas import RAW_TABLES
@@ -209,9 +234,12 @@ def ingest_raw_tables(spark: SparkSession, base_dir: str, out_dir: str) -> DataF
     conformed = {}
     for name in RAW_TABLES:
         df = read_raw(spark, base_dir, name)
-        target = f"{out_dir}/{name}"
-        replace_table(df, target)
-        conformed[name] = spark.read.parquet(target)
+        target = f"{out_dir}/{name}.parquet"
+        if name == "shop_orders":
+            write_orders_by_month(df, target, files_per_month)
+        else:
+            replace_table(df, target)
+        conformed[name] = read_raw(spark, out_dir, name)
         read_rows = df.agg(F.count(F.lit(1))).scalar()
         written = conformed[name].agg(F.count(F.lit(1))).scalar()
         counts.append((name, read_rows, written))

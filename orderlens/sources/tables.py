@@ -23,13 +23,18 @@ def table_path(base_dir: str, name: str) -> str:
     return f"{base_dir.rstrip('/')}/{name}.parquet"
 
 
-def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
+# Month partition column of stored order copies (first day of order_date's month).
+ORDER_MONTH = "order_month"
+
+
+def conform(df: DataFrame, schema: T.StructType, keep: tuple = ()) -> DataFrame:
     """Select the declared columns in declared order with declared types.
 
-    Extra columns are dropped and order does not matter; a missing declared
-    column raises. A value that does not fit its declared type becomes null
-    (try_cast) instead of failing the job. Columns already of the declared
-    type are passed through untouched, so filters still reach the scan.
+    Extra columns are dropped (except those named in keep that exist) and
+    order does not matter; a missing declared column raises. A value that
+    does not fit its declared type becomes null (try_cast) instead of failing
+    the job. Columns already of the declared type are passed through
+    untouched, so filters still reach the scan.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
     missing = [f.name for f in schema.fields if f.name not in present]
@@ -41,6 +46,7 @@ def conform(df: DataFrame, schema: T.StructType) -> DataFrame:
             cols.append(F.col(f.name))
         else:
             cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+    cols += [F.col(c) for c in keep if c in present]
     return df.select(*cols)
 
 
@@ -60,7 +66,8 @@ def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     else:
         df = spark.read.parquet(path)
         _FILE_SCHEMAS[path] = df.schema
-    return conform(df, schemas.RAW_TABLES[name])
+    keep = (ORDER_MONTH,) if name == "shop_orders" else ()
+    return conform(df, schemas.RAW_TABLES[name], keep)
 
 
 # Row counts of raw table scans, keyed by (table, input files).
@@ -187,7 +194,11 @@ def orders_since(orders: DataFrame, watermark: dt.datetime) -> DataFrame:
     never qualify.
     """
     first_day = watermark.date() + dt.timedelta(days=1)
-    return orders.where(F.col("order_date") >= F.lit(first_day))
+    since = orders.where(F.col("order_date") >= F.lit(first_day))
+    if ORDER_MONTH in orders.columns:
+        # Stored copies are partitioned by month: prune whole months too.
+        since = since.where(F.col(ORDER_MONTH) >= F.lit(first_day.replace(day=1)))
+    return since
 
 
 def read_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
