@@ -225,6 +225,17 @@ def category_month_rollup(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_ops.category_month_rollup(_lines(spark, base_dir)[1])
 
 
+def category_revenue_share(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each category's share of revenue per month of order date."""
+    return report_ops.category_revenue_share(_lines(spark, base_dir)[1])
+
+
+def product_summary_full_refresh(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Per-product orders, units and revenue over all orders, with name and category."""
+    tables, lines = _lines(spark, base_dir)
+    return summary_ops.product_summary(lines, tables, DEFAULT_PARAMS)
+
+
 def order_status_mix(spark: SparkSession, base_dir: str) -> DataFrame:
     """Order rows and distinct orders per month and recorded status."""
     return report_ops.order_status_mix(load_tables(spark, base_dir).orders)

@@ -55,6 +55,27 @@ def category_month_rollup(lines: DataFrame) -> DataFrame:
     return rolled.select(level.alias("level"), "month", "category", "orders", "revenue")
 
 
+def category_revenue_share(lines: DataFrame) -> DataFrame:
+    """Per (month, category): revenue and its share of the month's revenue.
+
+    Month totals are a small aggregate (one row per month) joined back, so no
+    window ever spans a whole month's rows.
+    """
+    per_pair = (
+        lines.where(F.col("order_date").isNotNull())
+        .withColumn("month", month_start("order_date"))
+        .groupBy("month", "category")
+        .agg(revenue_sum().alias("rev"))
+    )
+    per_month = per_pair.groupBy("month").agg(F.sum("rev").alias("month_rev"))
+    return per_pair.join(F.broadcast(per_month), "month").select(
+        "month",
+        "category",
+        money("rev").alias("revenue"),
+        F.try_divide(F.col("rev").cast("double"), F.col("month_rev").cast("double")).alias("share"),
+    )
+
+
 def order_status_mix(orders: DataFrame) -> DataFrame:
     """Order rows and distinct orders per (month, status) as recorded."""
     return (

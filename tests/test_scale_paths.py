@@ -80,4 +80,6 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, tiny_dir):
     from orderlens import catalog
 
     plan = catalog.product_top_buyers(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
-    assert "WindowGroupLimit" in plan
+    partial = plan.index("row_number(), 3, Partial")
+    # The partial limit sits below (after, in the printed tree) a shuffle.
+    assert "Exchange hashpartitioning(product_id" in plan[:partial]
