@@ -282,16 +282,35 @@ def _first_reason(checks: list[tuple[F.Column, str]]) -> F.Column:
     return reason
 
 
-def _mark_copies(df: DataFrame) -> DataFrame:
+# A group of identical rows is re-emitted by several tasks, this many rows each.
+COPIES_PER_TASK = 100_000
+
+
+def _mark_copies(df: DataFrame, per_task: int = COPIES_PER_TASK) -> DataFrame:
     """df with `_copy` = True on k - 1 of every k identical rows.
 
-    Identical rows are counted with an aggregate (hot rows reduce on each task)
-    and expanded back, so the output holds exactly the input's rows.
+    Identical rows are counted with an aggregate (a hot row is reduced on
+    every task) and expanded back, so the output holds exactly the input's
+    rows. A group larger than per_task is first cut into chunks that are
+    spread over tasks before expanding, so no task re-emits a huge group.
     """
     cols = df.columns
     counted = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_n"))
-    expanded = counted.select(*cols, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_k"))
-    return expanded.select(*cols, (F.col("_k") > 1).alias("_copy"))
+    small = counted.where(F.col("_n") <= per_task).select(
+        *cols, F.explode(F.sequence(F.lit(1), F.col("_n").cast("int"))).alias("_k")
+    )
+    chunks = counted.where(F.col("_n") > per_task).select(
+        *cols,
+        "_n",
+        F.explode(F.sequence(F.lit(0), ((F.col("_n") - 1) / per_task).cast("int"))).alias("_c"),
+    )
+    spread = chunks.repartition(F.xxhash64(*[F.col(c) for c in cols], F.col("_c")))
+    in_chunk = F.least(F.lit(per_task), F.col("_n") - F.col("_c") * per_task).cast("int")
+    large = spread.select(
+        *cols, "_c", F.explode(F.sequence(F.lit(1), in_chunk)).alias("_pos")
+    ).select(*cols, (F.col("_c") * per_task + F.col("_pos")).alias("_k"))
+    both = small.unionByName(large)
+    return both.select(*cols, (F.col("_k") > 1).alias("_copy"))
 
 
 def quarantine_lines(

@@ -151,3 +151,14 @@ def test_stratified_sample_laws(spark, small_dir):
     real = orders.select(F.col("status").alias("s"), F.col("order_id").alias("o"))
     cond = F.col("status").eqNullSafe(F.col("s")) & (F.col("order_id") == F.col("o"))
     assert one.join(real, cond, "left_anti").count() == 0
+
+
+def test_large_group_of_copies_is_spread_and_exact(spark):
+    from orderlens.operators.audits import _mark_copies
+
+    # Made-up rows: one row copied 2,500 times, and two single rows.
+    rows = [(1, "x")] * 2500 + [(2, "y"), (3, None)]
+    df = spark.createDataFrame(rows, "id int, v string")
+    marked = _mark_copies(df, per_task=300)
+    got = {(r["id"], r["_copy"]): r["n"] for r in marked.groupBy("id", "_copy").agg(F.count("*").alias("n")).collect()}
+    assert got == {(1, False): 1, (1, True): 2499, (2, False): 1, (3, False): 1}
