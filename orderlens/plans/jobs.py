@@ -195,28 +195,28 @@ def write_split(marked: DataFrame, clean_path: str, quarantine_path: str) -> Non
         marked.unpersist()
 
 
-def write_orders_by_month(orders: DataFrame, target: str, files_per_month: int = 8) -> None:
+def write_orders_by_month(orders: DataFrame, target: str, records_per_file: int = 5_000_000) -> None:
     """Replace a stored order copy, partitioned by the month of order_date.
 
-    Each month is spread over files_per_month files by a hash of the order
-    id, so a busy month never lands in one task, and the number of files
-    stays months x files_per_month whatever the input split. Readers that
-    filter on order_month (see tables.orders_since) skip whole months.
+    No shuffle: every task writes the months it holds (landed orders arrive
+    roughly in date order, so a task touches few months), and files are cut
+    at records_per_file rows, so a busy month is written by many tasks and
+    files never grow without bound. Readers that filter on order_month (see
+    tables.orders_since) skip whole months.
     """
     from orderlens.sources.tables import ORDER_MONTH
 
-    spread = F.pmod(F.xxhash64("order_id"), F.lit(files_per_month))
     (
         orders.withColumn(ORDER_MONTH, F.trunc("order_date", "month"))
-        .repartition(F.col(ORDER_MONTH), spread)
         .write.mode("overwrite")
+        .option("maxRecordsPerFile", records_per_file)
         .partitionBy(ORDER_MONTH)
         .parquet(target)
     )
 
 
 def ingest_raw_tables(
-    spark: SparkSession, base_dir: str, out_dir: str, files_per_month: int = 8
+    spark: SparkSession, base_dir: str, out_dir: str, records_per_file: int = 5_000_000
 ) -> DataFrame:
     """Read each raw table with its declared layout, write a conformed copy, audit.
 
@@ -236,7 +236,7 @@ def ingest_raw_tables(
         df = read_raw(spark, base_dir, name)
         target = f"{out_dir}/{name}.parquet"
         if name == "shop_orders":
-            write_orders_by_month(df, target, files_per_month)
+            write_orders_by_month(df, target, records_per_file)
         else:
             replace_table(df, target)
         conformed[name] = read_raw(spark, out_dir, name)
