@@ -19,16 +19,27 @@ from orderlens.config import JobParams
 from orderlens.functions.columns import money, ntz_literal, revenue_sum
 from orderlens.operators import upserts
 from orderlens.operators.lines import valid_lines
+from orderlens.session import materialize
 from orderlens.sources import schemas
 from orderlens.sources.sinks import append_by_name, replace_table
 from orderlens.sources.tables import ShopTables
 
 
-def _write_batches(df: DataFrame, path: str, key: str) -> None:
+def _write_batches(
+    df: DataFrame, path: str, key: str, within: str, records_per_file: int = 5_000_000
+) -> None:
+    """Write df partitioned by key, replacing only the partitions it holds.
+
+    Rows are range-partitioned on (key, within): each task writes a
+    contiguous run of keys (few files per task), and a key with very many
+    rows is split between tasks on the second column. Files are cut at
+    records_per_file rows.
+    """
     (
-        df.repartition(key)
+        df.repartitionByRange(key, within)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
+        .option("maxRecordsPerFile", records_per_file)
         .partitionBy(key)
         .parquet(path)
     )
@@ -67,8 +78,10 @@ def run_landing_batches(
     appends one ledger row (start, end = start, customer rows loaded,
     'success'). Re-running replaces the runs' partitions.
     """
-    totals = landing_batch_totals(tables, first_run, last_run, params)
-    _write_batches(totals.withColumn("run_day", F.to_date("run_start")), target, "run_day")
+    # Stored once: the range partitioning below samples its input before
+    # shuffling it, and must not compute the batches twice.
+    totals = materialize(landing_batch_totals(tables, first_run, last_run, params))
+    _write_batches(totals.withColumn("run_day", F.to_date("run_start")), target, "run_day", "customer_id")
     written = spark.read.parquet(target)
     runs = spark.range(1).select(
         F.explode(
