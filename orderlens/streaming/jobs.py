@@ -323,45 +323,50 @@ STATE_SCHEMA = T.StructType(
 STATE_IDLE_MS = 200 * 24 * 3600 * 1000
 
 
-def _transitions(key, pdfs, state: GroupState):
-    """Emit (order_id, from_status, to_status, changed_at) for each status change."""
-    if state.hasTimedOut:
-        state.remove()
-        return
-    (order_id,) = key
-    if state.exists:
-        last_at, last_status, last_null = state.get
-        have = True
-    else:
-        last_at, last_status, last_null, have = None, None, False, False
-    out = []
-    for pdf in pdfs:
-        rows = pdf.sort_values("ingested_at", kind="stable")
-        for at, status in zip(rows["ingested_at"], rows["status"]):
-            status = None if pd.isna(status) else status
-            if have and at <= last_at:
-                continue
-            if have and (status != last_status or (status is None) != last_null):
-                out.append((order_id, last_status, status, at))
-            last_at, last_status, last_null, have = at, status, status is None, True
-    if have:
-        state.update((last_at, last_status, last_null))
-        state.setTimeoutTimestamp(int(pd.Timestamp(last_at).timestamp() * 1000) + STATE_IDLE_MS)
-    if out:
-        yield pd.DataFrame(out, columns=["order_id", "from_status", "to_status", "changed_at"])
-
-
 def run_status_transitions(
     spark: SparkSession, feed: Feed, sink: str, checkpoint: str, delay: str = "2 hours"
 ) -> DataFrame:
-    """Each change of an order's status as its rows land (keyed state per order)."""
+    """Each change of an order's status as its rows land (keyed state per order).
+
+    The state function is defined here, inside the job, so it travels with the
+    job to the Python workers without the package being installed there.
+    """
+    idle_ms = STATE_IDLE_MS
+
+    def transitions(key, pdfs, state: GroupState):
+        """Emit (order_id, from_status, to_status, changed_at) for each status change."""
+        if state.hasTimedOut:
+            state.remove()
+            return
+        (order_id,) = key
+        if state.exists:
+            last_at, last_status, _ = state.get
+            have = True
+        else:
+            last_at, last_status, have = None, None, False
+        out = []
+        for pdf in pdfs:
+            rows = pdf.sort_values("ingested_at", kind="stable")
+            for at, status in zip(rows["ingested_at"], rows["status"]):
+                status = None if pd.isna(status) else status
+                if have and at <= last_at:
+                    continue  # an exact copy of a row already seen
+                if have and status != last_status:
+                    out.append((order_id, last_status, status, at))
+                last_at, last_status, have = at, status, True
+        if have:
+            state.update((last_at, last_status, last_status is None))
+            state.setTimeoutTimestamp(int(pd.Timestamp(last_at).timestamp() * 1000) + idle_ms)
+        if out:
+            yield pd.DataFrame(out, columns=["order_id", "from_status", "to_status", "changed_at"])
+
     stream = feed.read(spark, schemas.ORDERS).withColumn("event_time", event_time())
     changes = (
         stream.withWatermark("event_time", delay)
         .select("order_id", "status", "ingested_at", "event_time")
         .groupBy("order_id")
         .applyInPandasWithState(
-            _transitions, TRANSITION_SCHEMA, STATE_SCHEMA, "append",
+            transitions, TRANSITION_SCHEMA, STATE_SCHEMA, "append",
             GroupStateTimeout.EventTimeTimeout,
         )
     )
