@@ -1,8 +1,8 @@
 """End-to-end jobs: build a summary, check it, then load it.
 
-Each job computes its summary once, persists it for the gate and the sinks,
-and releases it at the end. Gates run before any write; a failed gate leaves
-every target untouched.
+Each job computes its summary once and keeps it (persisted, or stored in the
+shared checkpoint folder) for the gate and the writers. Gates run before any
+write; a failed gate leaves every target untouched.
 """
 
 from __future__ import annotations
@@ -30,8 +30,8 @@ from orderlens.operators.summaries import (
     order_category_revenue,
     top_category,
 )
-from orderlens.sources.sinks import replace_table, write_csv, write_json_document
 from orderlens.session import materialize
+from orderlens.sources.sinks import replace_table, write_csv, write_json_document
 from orderlens.sources.tables import ShopTables
 
 
@@ -164,11 +164,6 @@ def run_outlier_job(
         summary.unpersist()
 
 
-def gate_verdict(summary: DataFrame) -> DataFrame:
-    """The three-check verdict of an outlier-flagged summary, as one row."""
-    return all_checks_verdict(summary)
-
-
 def extracted_counts(tables: ShopTables) -> DataFrame:
     """Rows per raw table, repeats included, as one row of scalar subqueries."""
     spark: SparkSession = tables.items.sparkSession
