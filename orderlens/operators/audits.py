@@ -333,10 +333,12 @@ def quarantine_lines(
     looked = lookup_join(
         lines, known_orders, "order_id", tables.row_count("orders"), params,
         salt_columns=["item_id", "product_id", "quantity"], how="left",
+        hot_keys=lambda: tables.hot_keys("items", "order_id", params.hot_key_share),
     )
     looked = lookup_join(
         looked, known_products, "product_id", tables.row_count("products"), params,
         salt_columns=["item_id", "order_id", "quantity"], how="left",
+        hot_keys=lambda: tables.hot_keys("items", "product_id", params.hot_key_share),
     )
     reason = _first_reason(
         [
@@ -367,6 +369,7 @@ def quarantine_orders(tables: ShopTables, params: JobParams = JobParams()) -> Da
     looked = lookup_join(
         rows, known, "customer_id", tables.row_count("customers"), params,
         salt_columns=["order_id", "ingested_at"], how="left",
+        hot_keys=lambda: tables.hot_keys("orders", "customer_id", params.hot_key_share),
     )
     reason = _first_reason(
         [

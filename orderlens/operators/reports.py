@@ -173,6 +173,7 @@ def _customer_attribute(
     return lookup_join(
         reduced, one_per_customer, "customer_id", tables.row_count("customers"), params,
         salt_columns=["order_id", *group_cols],
+        hot_keys=lambda: tables.hot_keys("orders", "customer_id", params.hot_key_share),
     )
 
 

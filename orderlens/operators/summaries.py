@@ -141,6 +141,7 @@ def attach_customers(
         tables.row_count("customers"),
         params,
         salt_columns=["customer_id"],
+        hot_keys=dict,  # one summary row per customer: no key is hot
     )
 
 
@@ -215,6 +216,7 @@ def product_summary(
         tables.row_count("products"),
         params,
         salt_columns=["product_id"],
+        hot_keys=dict,  # one row per product: no key is hot
     )
     return joined.select(
         "product_id",

@@ -83,3 +83,31 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, tiny_dir):
     partial = plan.index("row_number(), 3, Partial")
     # The partial limit sits below (after, in the printed tree) a shuffle.
     assert "Exchange hashpartitioning(product_id" in plan[:partial]
+
+
+def _both_paths(spark, tiny_dir, build):
+    from orderlens.sources.tables import load_tables as load
+
+    default = collected_all(build(load(spark, tiny_dir), JobParams()))
+    shuffled = collected_all(build(load(spark, tiny_dir), FORCE_SHUFFLE))
+    return default, shuffled
+
+
+def collected_all(df):
+    return sorted((tuple(r) for r in df.collect()), key=repr)
+
+
+def test_shuffled_path_equals_broadcast_path_across_operators(spark, tiny_dir):
+    from orderlens.operators import audits, reports
+
+    builds = [
+        lambda t, p: summaries.customer_summary(line_ops.valid_lines(t, p), t, p),
+        lambda t, p: line_ops.line_filter_reconciliation(t, p),
+        lambda t, p: audits.quarantine_lines(t, p),
+        lambda t, p: audits.quarantine_orders(t, p),
+        lambda t, p: reports.city_revenue(line_ops.valid_lines(t, p), t, p),
+        lambda t, p: summaries.product_summary(line_ops.valid_lines(t, p), t, p),
+    ]
+    for build in builds:
+        default, shuffled = _both_paths(spark, tiny_dir, build)
+        assert default == shuffled
