@@ -130,3 +130,19 @@ def test_stream_stream_join_matches_sql(spark, feeds, scratch, tiny_dir):
         FROM shop_order_items i JOIN shop_orders o ON i.order_id = o.order_id
         WHERE i.ingested_at BETWEEN o.ingested_at - INTERVAL 1 DAY AND o.ingested_at + INTERVAL 61 DAY""")
     assert rows_of(got) == expected
+
+
+def test_sinks_survive_a_restart_without_repeats(spark, tiny_dir, scratch):
+    tables = load_tables(spark, tiny_dir)
+    orders = jobs.Feed(f"{scratch}/orders", "orders-*.parquet")
+    items = jobs.Feed(f"{scratch}/items", "items-*.parquet")
+    land(tables.orders, orders.folder, "orders", CUTS, 0, 2)
+    land(tables.items, items.folder, "items", CUTS, 0, 2)
+    jobs.run_stream_valid_lines(spark, items, tables, f"{scratch}/lines", f"{scratch}/ck-lines")
+    jobs.run_dedup_orders(spark, orders, f"{scratch}/dedup", f"{scratch}/ck-dedup")
+    land(tables.orders, orders.folder, "orders", CUTS, 2, None)
+    land(tables.items, items.folder, "items", CUTS, 2, None)
+    lines = jobs.run_stream_valid_lines(spark, items, tables, f"{scratch}/lines", f"{scratch}/ck-lines")
+    dedup = jobs.run_dedup_orders(spark, orders, f"{scratch}/dedup", f"{scratch}/ck-dedup")
+    assert rows_of(lines) == rows_of(line_ops.valid_lines(tables).select(lines.columns))
+    assert rows_of(dedup) == rows_of(tables.orders.distinct())
