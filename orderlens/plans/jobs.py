@@ -15,6 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from orderlens.config import JobParams
+from orderlens.operators.audits import input_audit_report
 from orderlens.operators.lines import valid_lines
 from orderlens.operators.outliers import flag_outliers
 from orderlens.operators.quality import (
@@ -32,7 +33,8 @@ from orderlens.operators.summaries import (
 )
 from orderlens.session import materialize
 from orderlens.sources.sinks import replace_table, write_csv, write_json_document
-from orderlens.sources.tables import ShopTables
+from orderlens.sources.schemas import RAW_TABLES
+from orderlens.sources.tables import ORDER_MONTH, ShopTables, read_raw
 
 
 @dataclass(frozen=True)
@@ -199,8 +201,6 @@ def write_orders_by_month(orders: DataFrame, target: str, records_per_file: int
     files never grow without bound. Readers that filter on order_month (see
     tables.orders_since) skip whole months.
     """
-    from orderlens.sources.tables import ORDER_MONTH
-
     (
         orders.withColumn(ORDER_MONTH, F.trunc("order_date", "month"))
         .write.mode("overwrite")
@@ -221,10 +221,6 @@ def ingest_raw_tables(
     audits are written to `<out_dir>/input_audit`. Returns table_name,
     rows_read, rows_written.
     """
-    from orderlens.operators.audits import input_audit_report
-    from orderlens.sources.schemas import RAW_TABLES
-    from orderlens.sources.tables import ShopTables, read_raw
-
     counts = []
     conformed = {}
     for name in RAW_TABLES:
@@ -306,8 +302,6 @@ def run_input_audit(tables: ShopTables, target: str, block: bool = False) -> Dat
     Runs before any load: a raised AuditBlocked means nothing downstream may
     be written. Returns the written table read back.
     """
-    from orderlens.operators.audits import input_audit_report
-
     replace_table(input_audit_report(tables), target)
     written = tables.items.sparkSession.read.parquet(target)
     if block:

@@ -31,6 +31,8 @@ from orderlens.functions.columns import (
     revenue_sum,
     within_quantity_cap,
 )
+from orderlens.operators.lines import valid_lines
+from orderlens.operators.summaries import attach_customers
 from orderlens.sources import schemas
 from orderlens.sources.tables import ShopTables
 
@@ -152,10 +154,7 @@ def run_order_stream_summary(
 
     def process(batch: DataFrame, batch_id: int) -> None:
         check(batch)
-        bundle = tables.with_orders(batch)
-        from orderlens.operators.lines import valid_lines
-
-        lines = valid_lines(bundle, params)
+        lines = valid_lines(tables.with_orders(batch), params)
         part = (
             lines.where(F.col("customer_id").isNotNull())
             .groupBy("customer_id", "order_id")
@@ -170,8 +169,6 @@ def run_order_stream_summary(
 
 def stream_summary_from_partials(partials: DataFrame, tables: ShopTables, params: JobParams) -> DataFrame:
     """customer_id, total_orders, total_revenue, customer_name from batch partials."""
-    from orderlens.operators.summaries import attach_customers
-
     totals = partials.groupBy("customer_id").agg(
         F.count_distinct("order_id").alias("total_orders"),
         money(F.coalesce(F.sum("revenue"), F.lit(0))).alias("total_revenue"),
