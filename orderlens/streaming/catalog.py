@@ -53,7 +53,7 @@ def stream_landing_hourly(spark: SparkSession, base_dir: str) -> DataFrame:
     """Landed order rows per hour of landing time."""
     out = run_folder(spark, "stream_landing_hourly")
     return jobs.run_landing_hourly(
-        spark, _feed(base_dir, "shop_orders"), f"{out}/updates", f"{out}/checkpoint"
+        spark, _feed(base_dir, "shop_orders"), f"{out}/closed_hours", f"{out}/checkpoint"
     )
 
 

@@ -26,6 +26,7 @@ from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 from orderlens.config import ALLOWED_STATUSES, JobParams
 from orderlens.functions.columns import (
     is_counted_status,
+    ntz_literal,
     line_total,
     money,
     revenue_sum,
@@ -45,6 +46,10 @@ class Feed:
     glob: str = "*.parquet"
     files_per_batch: int = 1
 
+    def read_batch(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """Everything landed so far, read as a batch table."""
+        return spark.read.schema(schema).parquet(f"{self.folder.rstrip('/')}/{self.glob}")
+
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         return (
             spark.readStream.schema(schema)
@@ -226,14 +231,35 @@ def run_lines_with_orders(
 # ------------------------------------------------------------- monitoring
 
 
+def _hourly_counts(rows: DataFrame) -> DataFrame:
+    """window_start, window_end and the three counts per landing hour (batch form)."""
+    bad = F.col("status").isNull() | ~F.col("status").isin(*ALLOWED_STATUSES)
+    start = F.date_trunc("HOUR", F.col("ingested_at")).cast("timestamp_ntz")
+    return (
+        rows.groupBy(start.alias("window_start"))
+        .agg(
+            F.count(F.lit(1)).alias("order_rows"),
+            F.count_if(F.col("status") == "cancelled").alias("cancelled_rows"),
+            F.count_if(bad).alias("bad_status_rows"),
+        )
+        .select(
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("window_end"),
+            "order_rows", "cancelled_rows", "bad_status_rows",
+        )
+    )
+
+
 def run_landing_hourly(
-    spark: SparkSession, feed: Feed, updates: str, checkpoint: str, delay: str = "2 hours"
+    spark: SparkSession, feed: Feed, sink: str, checkpoint: str, delay: str = "2 hours"
 ) -> DataFrame:
     """Order rows landed per hour, with cancelled and bad-status counts.
 
-    Hourly counts are kept as watermarked window state and every micro-batch
-    writes the hours it changed; an hour's state is dropped once the
-    watermark passes it. The report takes each hour's latest written row.
+    The stream keeps hourly counts as watermarked window state and appends
+    each hour to `sink` exactly once, when the watermark has passed its end
+    and it can no longer change; its state is then dropped. The returned
+    report is the closed hours plus the hours still open at the end of the
+    feed, counted from the landed files after the last closed hour.
     """
     stream = feed.read(spark, schemas.ORDERS).withColumn("event_time", event_time())
     bad = F.col("status").isNull() | ~F.col("status").isin(*ALLOWED_STATUSES)
@@ -241,29 +267,24 @@ def run_landing_hourly(
         stream.withWatermark("event_time", delay)
         .groupBy(F.window("event_time", "1 hour"))
         .agg(
-            F.min(F.date_trunc("HOUR", F.col("ingested_at"))).alias("window_start"),
+            F.min(F.date_trunc("HOUR", F.col("ingested_at"))).cast("timestamp_ntz").alias("window_start"),
             F.count(F.lit(1)).alias("order_rows"),
             F.count_if(F.col("status") == "cancelled").alias("cancelled_rows"),
             F.count_if(bad).alias("bad_status_rows"),
         )
-        .drop("window")
-    )
-    writer = hourly.writeStream.outputMode("update").foreachBatch(
-        lambda batch, batch_id: write_batch_partition(batch, batch_id, updates)
-    )
-    _run(writer, checkpoint)
-    return latest_per_key(spark.read.parquet(updates), "window_start").select(
-        F.col("window_start").cast("timestamp_ntz"),
-        (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("window_end"),
-        "order_rows", "cancelled_rows", "bad_status_rows",
+        .select(
+            "window_start",
+            (F.col("window_start") + F.expr("INTERVAL 1 HOUR")).cast("timestamp_ntz").alias("window_end"),
+            "order_rows", "cancelled_rows", "bad_status_rows",
+        )
     )
-
-
-def latest_per_key(updates: DataFrame, key: str) -> DataFrame:
-    """The row written by the latest micro-batch for each key (an aggregate, not a window)."""
-    cols = [c for c in updates.columns if c not in (key, "batch_id")]
-    latest = updates.groupBy(key).agg(F.max_by(F.struct(*cols), F.col("batch_id")).alias("v"))
-    return latest.select(key, *[F.col(f"v.{c}").alias(c) for c in cols])
+    append_to_parquet(hourly, sink, checkpoint)
+    closed = read_sink(spark, sink)
+    last_end = closed.agg(F.max("window_end")).first()[0]
+    landed = feed.read_batch(spark, schemas.ORDERS)
+    if last_end is not None:
+        landed = landed.where(F.col("ingested_at") >= ntz_literal(last_end))
+    return closed.unionByName(_hourly_counts(landed))
 
 
 def run_late_orders(
