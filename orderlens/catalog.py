@@ -188,10 +188,22 @@ def configured_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
-    """The quality report row of the configured run."""
-    return quality_ops.quality_report(
-        configured_summary(spark, base_dir), jobs.iso_timestamp(REPORT_TIME)
+    """The configured run's quality report, as written (one JSON document) and read back.
+
+    The run writes the report whenever its summary has rows, also when a
+    check fails; an empty summary writes none, and the report row is then
+    returned as computed.
+    """
+    out = run_folder(spark, "quality_report")
+    tables = load_tables(spark, base_dir)
+    summary = materialize(jobs.batch_summary(tables, DEFAULT_PARAMS))
+    targets = jobs.Targets(
+        table=f"{out}/table", csv=f"{out}/csv", report=f"{out}/quality_report.json"
     )
+    outcome = jobs.run_outlier_job(tables, targets, REPORT_TIME, DEFAULT_PARAMS, summary=summary)
+    if outcome["summary_rows"] > 0:
+        return read_json_document(spark, targets.report, schemas.QUALITY_REPORT)
+    return quality_ops.quality_report(summary, jobs.iso_timestamp(REPORT_TIME))
 
 
 def run_row_counts(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -481,7 +493,10 @@ def sink_csv(spark: SparkSession, base_dir: str) -> DataFrame:
 def sink_report_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """The quality report written as one JSON document and read back."""
     out = run_folder(spark, "sink_report_json")
-    write_json_document(quality_report(spark, base_dir), f"{out}/quality_report.json")
+    report = quality_ops.quality_report(
+        configured_summary(spark, base_dir), jobs.iso_timestamp(REPORT_TIME)
+    )
+    write_json_document(report, f"{out}/quality_report.json")
     return read_json_document(spark, f"{out}/quality_report.json", schemas.QUALITY_REPORT)
 
 
