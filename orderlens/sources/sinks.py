@@ -10,6 +10,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from orderlens.session import materialize
+
 # CSV options that keep text exactly: quotes are doubled inside quoted fields
 # (not backslash-escaped), surrounding spaces are kept, and fields may hold
 # line breaks.
@@ -59,14 +61,16 @@ def append_by_name(df: DataFrame, path: str) -> None:
 def write_csv(df: DataFrame, path: str, sort_by: list[str], single_file: bool = True) -> None:
     """Overwrite a CSV export with a header, rows sorted by `sort_by`.
 
-    single_file=True writes exactly one part file: the rows are range-sorted
-    in parallel and only the final, already ordered stream is written by one
-    task. single_file=False keeps the sorted parts in parallel (part order is
-    row order), for exports too large for one writer.
+    single_file=True writes exactly one part file. The rows are range-sorted
+    in parallel and stored in the shared checkpoint folder, so the one writing
+    task only streams the already ordered partitions, one after another,
+    without sorting anything itself. single_file=False keeps the sorted parts
+    in parallel (part order is row order), for exports too large for one
+    writer.
     """
     ordered = df.orderBy(*sort_by)
     if single_file:
-        ordered = ordered.coalesce(1)
+        ordered = materialize(ordered).coalesce(1)
     ordered.write.mode("overwrite").options(**CSV_OPTIONS).csv(path)
 
 

@@ -88,3 +88,13 @@ def test_json_report_round_trip(spark, scratch):
     with open(glob.glob(os.path.join(path, "*.json"))[0]) as f:
         text = f.read()
     assert text.index('"timestamp"') < text.index('"total_records"') < text.index('"checks"')
+
+
+def test_single_csv_keeps_order_of_many_parts(spark, scratch):
+    df = spark.range(0, 5000, 1, 7).selectExpr("(id * 7919) % 5000 AS k", "CAST(id AS STRING) AS v")
+    write_csv(df, f"{scratch}/big.csv", ["k"])
+    parts = glob.glob(os.path.join(f"{scratch}/big.csv", "*.csv"))
+    assert len(parts) == 1
+    with open(parts[0]) as f:
+        keys = [int(line.split(",")[0]) for line in f.read().splitlines()[1:]]
+    assert keys == sorted(keys) and len(keys) == 5000
