@@ -111,3 +111,31 @@ def test_spec_sources_are_sql_over_the_tables(spark, scratch):
     })
     _, batch = run_spec(spark, tables, spec, scratch, f"{scratch}/ledger", T(2024, 1, 4, 9))
     assert sorted(r["customer_id"] for r in batch.collect()) == [1, 3, 4]
+
+
+def test_full_refresh_gate_failure_writes_nothing(spark, scratch):
+    import os
+
+    from orderlens.operators.quality import CheckFailed
+    from orderlens.plans.jobs import run_customer_analytics
+
+    tables = edge_case_tables(spark)
+    tables.customers = tables.customers.withColumn(
+        "customer_name", F.when(F.col("customer_id") == 1, F.lit(None)).otherwise(F.col("customer_name"))
+    )
+    targets = Targets(f"{scratch}/table", f"{scratch}/summary.csv")
+    with pytest.raises(CheckFailed, match="Check failed: No Nulls"):
+        run_customer_analytics(tables, targets)
+    assert not os.path.exists(targets.table) and not os.path.exists(targets.csv)
+
+
+def test_full_refresh_loads_table_and_csv(spark, scratch):
+    from orderlens.plans.jobs import run_customer_analytics
+    from orderlens.sources.sinks import read_csv
+
+    tables = edge_case_tables(spark)
+    targets = Targets(f"{scratch}/table", f"{scratch}/summary.csv")
+    loaded = run_customer_analytics(tables, targets)
+    assert sorted(r["customer_id"] for r in loaded.collect()) == [1, 2, 3]
+    back = read_csv(spark, targets.csv, loaded.schema).collect()
+    assert [r["customer_id"] for r in back] == [1, 2, 3]
