@@ -1,8 +1,18 @@
-"""Database round trip on an in-process, in-memory embedded database (no server)."""
+"""Database sources: range-split reads and conforming of database column names.
+
+Spark's JDBC reader is replaced by a recorder that serves the Parquet tables,
+so the test checks what the source asks Spark for (which tables, which splits,
+which options) and what it does with the rows that come back, without opening
+any connection.
+"""
 
 from __future__ import annotations
 
-import uuid
+import re
+
+import pytest
+from pyspark.sql import functions as F
+from pyspark.sql.readwriter import DataFrameReader
 
 from orderlens.operators import lines as line_ops
 from orderlens.operators import summaries
@@ -11,10 +21,12 @@ from orderlens.sources.tables import load_tables
 
 from .compare import rows_of
 
+URL = "jdbc:example://db.invalid/shop"
+BOUNDS_QUERY = re.compile(r'MIN\("(\w+)"\).*FROM (\w+)\)')
+
 
-def test_database_tables_give_the_same_summary(spark, tiny_dir):
-    url = f"jdbc:derby:memory:shop{uuid.uuid4().hex[:8]};create=true"
-    props = {"driver": "org.apache.derby.jdbc.EmbeddedDriver"}
+@pytest.fixture()
+def recorded_reads(spark, tiny_dir, monkeypatch):
     files = load_tables(spark, tiny_dir)
     frames = {
         "shop_customers": files.customers,
@@ -22,16 +34,60 @@ def test_database_tables_give_the_same_summary(spark, tiny_dir):
         "shop_orders": files.orders,
         "shop_order_items": files.items,
     }
-    for name, df in frames.items():
-        jdbc.write_table(df, url, name, "overwrite", props)
-    # Spark stores text in this database as large objects, which it cannot
-    # compare, so filters stay in Spark.
-    db = jdbc.load_database_tables(spark, url, props, num_partitions=4, push_down=False)
-    assert db.items.rdd.getNumPartitions() == 4
-    assert db.items.count() == files.items.count()
+    calls = []
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None,
+                  numPartitions=None, predicates=None, properties=None):
+        calls.append({
+            "url": url, "table": table, "column": column, "lower": lowerBound,
+            "upper": upperBound, "partitions": numPartitions, "properties": dict(properties or {}),
+        })
+        bounds = BOUNDS_QUERY.search(table)
+        if bounds:
+            key, name = bounds.groups()
+            return frames[name].agg(F.min(key).alias("lo"), F.max(key).alias("hi"))
+        # Column names come back upper-cased, as many databases fold them.
+        df = frames[table]
+        return df.select(*[F.col(c).alias(c.upper()) for c in df.columns])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    return files, calls
+
+
+def test_large_tables_are_read_in_key_ranges(spark, recorded_reads):
+    files, calls = recorded_reads
+    jdbc.load_database_tables(spark, URL, {"user": "reader"}, num_partitions=4, push_down=False)
+    reads = {c["table"]: c for c in calls if not BOUNDS_QUERY.search(c["table"])}
+    assert set(reads) == {"shop_customers", "shop_products", "shop_orders", "shop_order_items"}
+    for small in ("shop_customers", "shop_products"):
+        assert reads[small]["column"] is None
+    for table, key, df in (("shop_orders", "order_id", files.orders), ("shop_order_items", "item_id", files.items)):
+        lo, hi = df.agg(F.min(key), F.max(key)).first()
+        read = reads[table]
+        assert (read["column"], read["partitions"]) == (key, 4)
+        # The upper bound is exclusive, so the largest key is in the last range.
+        assert (read["lower"], read["upper"]) == (lo, hi + 1)
+    for read in calls:
+        assert read["url"] == URL
+        assert read["properties"]["user"] == "reader"
+        assert read["properties"]["pushDownPredicate"] == "false"
+
+
+def test_given_bounds_skip_the_bounds_query(spark, recorded_reads):
+    _, calls = recorded_reads
+    jdbc.read_table(spark, URL, "shop_orders", partition_column="order_id", num_partitions=8, bounds=(1, 99))
+    assert len(calls) == 1
+    assert (calls[0]["lower"], calls[0]["upper"], calls[0]["partitions"]) == (1, 100, 8)
+    assert "pushDownPredicate" not in calls[0]["properties"]
+
+
+def test_database_tables_give_the_same_summary(spark, recorded_reads):
+    files, _ = recorded_reads
+    db = jdbc.load_database_tables(spark, URL, num_partitions=4)
+    assert db.items.schema == files.items.schema
+    assert db.orders.schema == files.orders.schema
 
     def summary(tables):
-        lines = line_ops.valid_lines(tables)
-        return summaries.customer_summary(lines, tables)
+        return summaries.customer_summary(line_ops.valid_lines(tables), tables)
 
     assert rows_of(summary(db)) == rows_of(summary(files))
