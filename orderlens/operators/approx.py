@@ -1,8 +1,8 @@
 """Approximate and sampled reports: sketches instead of exact distinct counts.
 
-All of these are mergeable aggregates (HyperLogLog++ for distinct counts, a
+All of these are mergeable aggregates (an HLL sketch for distinct counts, a
 quantile summary for percentiles), so Spark combines them per task before
-the shuffle and the memory per group stays constant whatever its size.
+the shuffle and the memory per group stays bounded whatever its size.
 """
 
 from __future__ import annotations
@@ -14,20 +14,29 @@ from orderlens.functions.columns import month_start
 from orderlens.operators.reports import first_rows_per_group
 from orderlens.session import materialize
 
-# Relative standard deviation of the HyperLogLog++ distinct counts: typical
-# error about 1%, well inside a 5% tolerance.
-DISTINCT_RSD = 0.01
+# Size of the HLL sketches behind the distinct counts: 2^14 registers, a
+# relative standard error of about 0.8% once a group is large, at most 16 KB
+# per group. A small group is kept as a list of 26-bit hash coupons, so its
+# count is exact in practice; Spark's approx_count_distinct hashes straight
+# into registers and loses one of a customer's few orders to a collision
+# often enough to miss a 5% bound.
+HLL_LG_K = 14
 
 # Accuracy of percentile_approx: rank error at most 1/accuracy of the rows.
 QUANTILE_ACCURACY = 10_000
 
 
 def approx_distinct_by(lines: DataFrame, group: str, counted: str, alias: str) -> DataFrame:
-    """Estimated distinct non-null `counted` values per `group` (rows with a null group dropped)."""
+    """Estimated distinct non-null `counted` values per `group` (rows with a null group dropped).
+
+    `counted` must be an integer, text or binary column (the types the sketch
+    hashes).
+    """
+    sketch = F.hll_sketch_agg(counted, HLL_LG_K)
     return (
         lines.where(F.col(group).isNotNull())
         .groupBy(group)
-        .agg(F.approx_count_distinct(counted, DISTINCT_RSD).cast("double").alias(alias))
+        .agg(F.hll_sketch_estimate(sketch).cast("double").alias(alias))
     )
 
 

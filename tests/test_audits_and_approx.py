@@ -162,3 +162,39 @@ def test_large_group_of_copies_is_spread_and_exact(spark):
     marked = _mark_copies(df, per_task=300)
     got = {(r["id"], r["_copy"]): r["n"] for r in marked.groupBy("id", "_copy").agg(F.count("*").alias("n")).collect()}
     assert got == {(1, False): 1, (1, True): 2499, (2, False): 1, (3, False): 1}
+
+
+EXACT_DISTINCT = {
+    "approx_distinct_buyers_per_product": (
+        "buyers_estimate",
+        "SELECT product_id AS k, count(DISTINCT customer_id) AS n FROM valid "
+        "WHERE product_id IS NOT NULL GROUP BY 1",
+    ),
+    "approx_monthly_active_customers": (
+        "active_estimate",
+        "SELECT date_trunc('month', order_date)::DATE AS k, count(DISTINCT customer_id) AS n "
+        "FROM valid WHERE order_date IS NOT NULL GROUP BY 1",
+    ),
+    "approx_customer_order_count": (
+        "orders_estimate",
+        "SELECT customer_id AS k, count(DISTINCT order_id) AS n FROM valid "
+        "WHERE customer_id IS NOT NULL GROUP BY 1",
+    ),
+}
+
+
+@pytest.mark.parametrize("name", sorted(EXACT_DISTINCT))
+def test_distinct_estimate_reports_against_exact_counts(spark, small_dir, name):
+    from orderlens.operators.sql import reference_sql
+
+    from .compare import duck
+
+    estimate_col, exact_sql = EXACT_DISTINCT[name]
+    con = duck(small_dir)
+    con.execute(f"CREATE VIEW valid AS {reference_sql('valid_order_lines')}")
+    exact_counts = dict(con.execute(exact_sql).fetchall())
+    got = getattr(catalog, name)(spark, small_dir)
+    key = got.columns[0]
+    estimates = {r[key]: r[estimate_col] for r in got.collect()}
+    assert set(estimates) == set(exact_counts)
+    assert all(abs(estimates[k] - n) <= 0.05 * n for k, n in exact_counts.items())
