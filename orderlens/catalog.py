@@ -321,6 +321,11 @@ def product_top_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking_ops.product_top_buyers(per_pair, 3)
 
 
+def purchase_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Customers of each first-purchase month buying again n months later, and their share."""
+    return report_ops.purchase_cohort_retention(_lines(spark, base_dir)[1])
+
+
 def basket_size_histogram(spark: SparkSession, base_dir: str) -> DataFrame:
     """Distribution of valid lines per order."""
     return report_ops.basket_size_histogram(_lines(spark, base_dir)[1])

@@ -201,6 +201,44 @@ def registration_cohort_revenue(lines: DataFrame, tables, params) -> DataFrame:
     )
 
 
+def purchase_cohort_retention(lines: DataFrame) -> DataFrame:
+    """Customers of each first-purchase month still buying 0, 1, 2, ... months later.
+
+    Lines are first reduced to one row per (customer, order month). The
+    first month comes from a window over each customer's months, so only
+    those reduced rows are shuffled by customer, and a customer with a third
+    of all lines still brings at most one row per calendar month. Counting
+    the rows per (cohort, months since) then counts distinct customers.
+    """
+    months = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", month_start("order_date").alias("order_month"))
+        .distinct()
+    )
+    first = F.min("order_month").over(Window.partitionBy("customer_id"))
+    offset = (
+        (F.year("order_month") - F.year("cohort_month")) * 12
+        + F.month("order_month") - F.month("cohort_month")
+    )
+    active = (
+        months.withColumn("cohort_month", first)
+        .groupBy("cohort_month", offset.cast("int").alias("months_since_first"))
+        .agg(F.count(F.lit(1)).alias("customers"))
+    )
+    # The cohort's size is its customers in month 0; this table has one row
+    # per cohort and month offset, so the window stays small.
+    size = F.max(F.when(F.col("months_since_first") == 0, F.col("customers"))).over(
+        Window.partitionBy("cohort_month")
+    )
+    return active.select(
+        "cohort_month",
+        "months_since_first",
+        "customers",
+        size.alias("cohort_customers"),
+        (F.col("customers") / size).alias("retention"),
+    )
+
+
 def basket_size_histogram(lines: DataFrame) -> DataFrame:
     """Number of orders and units per basket size (valid lines per order)."""
     per_order = lines.groupBy("order_id").agg(
