@@ -8,7 +8,8 @@ Strategy, chosen per join:
 2. Otherwise both sides shuffle on the key. Keys that hold a large share of
    the fact rows (found from a deterministic sample of the fact keys) are
    salted: their fact rows are spread over several salt values by a hash of
-   the row, and only their lookup rows are replicated once per salt value.
+   the row and its input split, and only their lookup rows are replicated
+   once per salt value.
    Cold keys keep salt 0 and join as usual. Adaptive skew-join handling in
    Spark stays on as a second line of defence.
 
@@ -72,7 +73,11 @@ def salted_join(
         return facts.join(lookup, key, how)
     salt_map = F.create_map(*[F.lit(x) for kv in salts.items() for x in kv])
     n_salts = F.coalesce(F.try_element_at(salt_map, F.col(key)), F.lit(1))
-    row_hash = F.xxhash64(*[F.col(c) for c in salt_columns])
+    # The input partition's id joins the row's columns in the hash, so exact
+    # copies of a row held in different splits take different salts too. A
+    # retried task reads the same split under the same id, so every row still
+    # goes to the same place again.
+    row_hash = F.xxhash64(F.spark_partition_id(), *[F.col(c) for c in salt_columns])
     salted_facts = facts.withColumn(_SALT, F.pmod(row_hash, n_salts.cast("long")))
     salted_lookup = lookup.withColumn(
         _SALT, F.explode(F.sequence(F.lit(0).cast("long"), (n_salts - 1).cast("long")))

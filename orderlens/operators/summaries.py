@@ -117,10 +117,10 @@ def top_category(lines: DataFrame, reduced: DataFrame | None = None) -> DataFram
     )
 
 
-def customer_names(customers: DataFrame) -> DataFrame:
-    """customer_id and customer_name; a `name` column is accepted in its place."""
+def customer_names(customers: DataFrame, extra: tuple = ()) -> DataFrame:
+    """customer_id, customer_name and any extra columns; a `name` column is accepted in its place."""
     name_col = "customer_name" if "customer_name" in customers.columns else "name"
-    return customers.select("customer_id", F.col(name_col).alias("customer_name"))
+    return customers.select("customer_id", F.col(name_col).alias("customer_name"), *extra)
 
 
 def attach_customers(
@@ -131,9 +131,9 @@ def attach_customers(
     Customers with no row drop; a customer row delivered twice repeats the
     summary row (the semantics of the source job, kept deliberately).
     """
-    names = customer_names(tables.customers)
-    if extra:
-        names = names.join(tables.customers.select("customer_id", *extra), "customer_id")
+    # Extra columns come from the same projection, never a self-join, so a
+    # customer delivered c times still gives c rows, not c * c.
+    names = customer_names(tables.customers, extra)
     return lookup_join(
         summary,
         names,

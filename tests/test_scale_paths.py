@@ -111,3 +111,40 @@ def test_shuffled_path_equals_broadcast_path_across_operators(spark, tiny_dir):
     for build in builds:
         default, shuffled = _both_paths(spark, tiny_dir, build)
         assert default == shuffled
+
+
+def test_hot_key_of_identical_copies_spreads_over_tasks(spark):
+    # Made-up rows: one key whose 8,000 fact rows are all exact copies, read
+    # in eight splits.
+    from pyspark.sql import functions as F
+
+    same = F.col("id") >= 0  # true on every row, but not a constant the optimizer folds
+    facts = spark.range(0, 8000, 1, 8).select(
+        F.when(same, 7).alias("k"), F.when(same, 1).alias("v")
+    )
+    lookup = spark.createDataFrame([(7, "seven")], "k int, name string")
+    saved = {key: spark.conf.get(key) for key in ("spark.sql.adaptive.enabled", "spark.sql.autoBroadcastJoinThreshold")}
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        joined = joins.salted_join(facts, lookup, "k", {7: 8000}, 1000, ["k", "v"])
+        per_task = joined.groupBy(F.spark_partition_id().alias("task")).count().collect()
+    finally:
+        for key, value in saved.items():
+            spark.conf.set(key, value)
+    assert sum(r["count"] for r in per_task) == 8000
+    assert len(per_task) > 1
+    assert max(r["count"] for r in per_task) < 8000 / 2
+
+
+def test_customer_columns_keep_copy_multiplicity(spark):
+    # Made-up customers: customer 1 delivered three times.
+    from pyspark.sql import functions as F
+
+    customers = [(1, "A", "a@shop.test", "Town", None)] * 3 + [(2, "B", "b@shop.test", None, None)]
+    tables = bundle(spark, customers, [], [], [])
+    summary = spark.createDataFrame([(1, 5), (2, 6)], "customer_id bigint, total_orders bigint")
+    out = summaries.attach_customers(summary, tables, JobParams(), extra=("city",))
+    rows = collected(out.select("customer_id", "customer_name", "city", F.col("total_orders")),
+                     "customer_id", "customer_name", "city", "total_orders")
+    assert rows == [(1, "A", "Town", 5)] * 3 + [(2, "B", None, 6)]
