@@ -183,17 +183,23 @@ EXACT_DISTINCT = {
 }
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 @pytest.mark.parametrize("name", sorted(EXACT_DISTINCT))
-def test_distinct_estimate_reports_against_exact_counts(spark, small_dir, name):
+def test_distinct_estimate_reports_against_exact_counts(spark, data_root, folder, name):
+    import os
+
     from orderlens.operators.sql import reference_sql
 
     from .compare import duck
 
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
     estimate_col, exact_sql = EXACT_DISTINCT[name]
-    con = duck(small_dir)
+    con = duck(path)
     con.execute(f"CREATE VIEW valid AS {reference_sql('valid_order_lines')}")
     exact_counts = dict(con.execute(exact_sql).fetchall())
-    got = getattr(catalog, name)(spark, small_dir)
+    got = getattr(catalog, name)(spark, path)
     key = got.columns[0]
     estimates = {r[key]: r[estimate_col] for r in got.collect()}
     assert set(estimates) == set(exact_counts)
