@@ -321,6 +321,11 @@ def product_top_buyers(spark: SparkSession, base_dir: str) -> DataFrame:
     return ranking_ops.product_top_buyers(per_pair, 3)
 
 
+def late_landing_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders per month of order date that landed more than a day after their date."""
+    return report_ops.late_landing_orders(load_tables(spark, base_dir).orders, 1)
+
+
 def purchase_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers of each first-purchase month buying again n months later, and their share."""
     return report_ops.purchase_cohort_retention(_lines(spark, base_dir)[1])

@@ -201,6 +201,34 @@ def registration_cohort_revenue(lines: DataFrame, tables, params) -> DataFrame:
     )
 
 
+def late_landing_orders(orders: DataFrame, late_after_days: int = 1) -> DataFrame:
+    """Per month of order date: orders, orders that landed late, the largest lag.
+
+    An order's lag is the number of days from its order date to the day one
+    of its rows landed. An order is late when a row landed more than
+    `late_after_days` days after its date. A run bookmarked by order date
+    never reads such an order once a later run has moved the bookmark past
+    its date, so the late share sizes that blind spot. An order dated after
+    the day it landed is counted as future-dated. Rows are first reduced to
+    one per (month, order), so copies and repeated landings of an order
+    combine on each task before the shuffle.
+    """
+    lag = F.datediff(F.to_date("ingested_at"), F.col("order_date"))
+    per_order = (
+        orders.where(F.col("order_date").isNotNull() & F.col("ingested_at").isNotNull())
+        .groupBy(month_start("order_date").alias("order_month"), "order_id")
+        .agg(F.max(lag).alias("max_lag"), F.min(lag).alias("min_lag"))
+    )
+    late = F.count_if(F.col("max_lag") > late_after_days)
+    return per_order.groupBy("order_month").agg(
+        F.count(F.lit(1)).alias("orders"),
+        late.alias("late_orders"),
+        (late / F.count(F.lit(1))).alias("late_share"),
+        F.max("max_lag").alias("max_lag_days"),
+        F.count_if(F.col("min_lag") < 0).alias("future_dated_orders"),
+    )
+
+
 def purchase_cohort_retention(lines: DataFrame) -> DataFrame:
     """Customers of each first-purchase month still buying 0, 1, 2, ... months later.
 
