@@ -326,6 +326,11 @@ def late_landing_orders(spark: SparkSession, base_dir: str) -> DataFrame:
     return report_ops.late_landing_orders(load_tables(spark, base_dir).orders, 1)
 
 
+def repeat_purchase_intervals(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Distribution of days between a customer's consecutive purchase dates."""
+    return report_ops.repeat_purchase_intervals(_lines(spark, base_dir)[1])
+
+
 def purchase_cohort_retention(spark: SparkSession, base_dir: str) -> DataFrame:
     """Customers of each first-purchase month buying again n months later, and their share."""
     return report_ops.purchase_cohort_retention(_lines(spark, base_dir)[1])

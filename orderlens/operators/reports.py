@@ -229,6 +229,28 @@ def late_landing_orders(orders: DataFrame, late_after_days: int = 1) -> DataFram
     )
 
 
+def repeat_purchase_intervals(lines: DataFrame) -> DataFrame:
+    """Days between a customer's consecutive purchase dates: gaps and customers per length.
+
+    Lines are first reduced to distinct (customer, order date) pairs, so the
+    window over each customer's dates holds at most one row per calendar day,
+    however many lines a customer has. A customer's first date has no gap.
+    """
+    days = (
+        lines.where(F.col("customer_id").isNotNull() & F.col("order_date").isNotNull())
+        .select("customer_id", "order_date")
+        .distinct()
+    )
+    previous = F.lag("order_date").over(Window.partitionBy("customer_id").orderBy("order_date"))
+    gaps = days.select(
+        "customer_id", F.datediff(F.col("order_date"), previous).alias("gap_days")
+    ).where(F.col("gap_days").isNotNull())
+    per_customer = gaps.groupBy("gap_days", "customer_id").agg(F.count(F.lit(1)).alias("n"))
+    return per_customer.groupBy("gap_days").agg(
+        F.sum("n").alias("gaps"), F.count(F.lit(1)).alias("customers")
+    )
+
+
 def purchase_cohort_retention(lines: DataFrame) -> DataFrame:
     """Customers of each first-purchase month still buying 0, 1, 2, ... months later.
 

@@ -46,3 +46,25 @@ def test_cohorts_count_customers_by_months_since_first_purchase(spark):
         (D(2023, 12, 1), 3, 1, 2, 0.5),
         (D(2024, 1, 1), 0, 1, 1, 1.0),
     ]
+
+
+def test_repeat_purchase_intervals_count_gaps_between_distinct_dates(spark):
+    # Made-up shop rows.
+    customers = [(i, f"C{i}", f"c{i}@shop.test", None, D(2020, 1, 1)) for i in (1, 2, 3)]
+    products = [(1, "Book", "Books", Decimal("10.00"))]
+    orders = [
+        (10, 1, D(2024, 1, 1), "completed", AT),
+        (11, 1, D(2024, 1, 1), "completed", AT),   # same day: one date
+        (12, 1, D(2024, 1, 4), "completed", AT),
+        (13, 1, D(2024, 1, 5), None, AT),
+        (20, 2, D(2023, 12, 31), "completed", AT),  # across the year end
+        (21, 2, D(2024, 1, 1), "completed", AT),
+        (22, 2, D(2024, 1, 9), "cancelled", AT),   # cancelled: not a purchase
+        (23, 2, None, "completed", AT),            # no date
+        (30, 3, D(2024, 1, 2), "completed", AT),   # one date: no gap
+    ]
+    items = [(100 + n, o[0], 1, 1, AT) for n, o in enumerate(orders)]
+    tables = bundle(spark, customers, products, orders, items)
+    out = reports.repeat_purchase_intervals(line_ops.valid_lines(tables))
+    assert out.columns == ["gap_days", "gaps", "customers"]
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 2, 2), (3, 1, 1)]
