@@ -15,7 +15,7 @@ from orderlens.operators.reports import first_rows_per_group
 from orderlens.session import materialize
 
 # Size of the HLL sketches behind the distinct counts: 2^14 registers, a
-# relative standard error of about 0.8% once a group is large, at most 16 KB
+# relative standard error of about 0.8% once a group is large, about 16 KB
 # per group. A small group is kept as a list of 26-bit hash coupons, so its
 # count is exact in practice; Spark's approx_count_distinct hashes straight
 # into registers and loses one of a customer's few orders to a collision
