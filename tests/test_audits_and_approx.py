@@ -204,3 +204,15 @@ def test_distinct_estimate_reports_against_exact_counts(spark, data_root, folder
     estimates = {r[key]: r[estimate_col] for r in got.collect()}
     assert set(estimates) == set(exact_counts)
     assert all(abs(estimates[k] - n) <= 0.05 * n for k, n in exact_counts.items())
+
+
+def test_small_groups_are_counted_exactly(spark):
+    # Made-up lines: 3,000 customers with ten distinct orders each, where a
+    # single lost order would already be a 10% error.
+    lines = spark.range(0, 30_000, 1, 8).select(
+        (F.col("id") % 3000).alias("customer_id"), F.col("id").alias("order_id")
+    )
+    est = approx.approx_distinct_by(lines, "customer_id", "order_id", "e")
+    counts = [r["e"] for r in est.collect()]
+    assert len(counts) == 3000
+    assert all(c == 10.0 for c in counts)
