@@ -148,3 +148,19 @@ def test_customer_columns_keep_copy_multiplicity(spark):
     rows = collected(out.select("customer_id", "customer_name", "city", F.col("total_orders")),
                      "customer_id", "customer_name", "city", "total_orders")
     assert rows == [(1, "A", "Town", 5)] * 3 + [(2, "B", None, 6)]
+
+
+def test_timing_reports_read_only_the_columns_they_use(spark, tiny_dir):
+    from orderlens import catalog
+
+    def plan(name):
+        return getattr(catalog, name)(spark, tiny_dir)._jdf.queryExecution().executedPlan().toString()
+
+    late = plan("late_landing_orders")
+    assert "ReadSchema: struct<order_id:bigint,order_date:date,ingested_at:timestamp_ntz>" in late
+    assert "IsNotNull(order_date)" in late
+    for name in ("purchase_cohort_retention", "repeat_purchase_intervals"):
+        text = plan(name)
+        assert "ReadSchema: struct<order_id:bigint,product_id:bigint,quantity:int>" in text
+        assert "ReadSchema: struct<order_id:bigint,customer_id:bigint,order_date:date,status:string>" in text
+        assert "PythonUDF" not in text and "BatchEvalPython" not in text
