@@ -216,3 +216,24 @@ def test_small_groups_are_counted_exactly(spark):
     counts = [r["e"] for r in est.collect()]
     assert len(counts) == 3000
     assert all(c == 10.0 for c in counts)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_revenue_quantile_report_within_rank_band(spark, data_root, folder):
+    import os
+
+    from orderlens.operators.sql import reference_sql
+
+    from .compare import duck
+
+    path = os.path.join(data_root, folder)
+    if not os.path.isdir(path):
+        pytest.skip(f"no {folder} folder")
+    revenue = sorted(v for _, v in duck(path).execute(reference_sql("customer_revenue")).fetchall())
+    n = len(revenue)
+    got = {r["p"]: r["revenue"] for r in catalog.approx_revenue_quantiles(spark, path).collect()}
+    assert sorted(got) == [0.5, 0.9, 0.99]
+    for p, value in got.items():
+        # Ranks (1 = smallest) holding this value must meet the band (p +/- 0.01) * n.
+        ranks = [i + 1 for i, v in enumerate(revenue) if abs(v - value) <= 1e-9 * max(1.0, abs(v))]
+        assert any((p - 0.01) * n <= k <= (p + 0.01) * n for k in ranks), (p, value)
