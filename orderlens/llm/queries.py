@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, mixing, sharding, token_files, toxicity
+from orderlens.llm import byte_bpe, mixing, near_copies, sharding, token_files, toxicity
 from orderlens.session import run_folder
 
 
@@ -33,6 +33,11 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.id_checksums(token_files.read_tokens(spark, path))
 
 
+def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents that share 85% of their shingles, and the one to keep of each."""
+    return near_copies.near_copies(documents(spark, folder), percent=85)
+
+
 def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learnt from the labels of three quarters of the ids."""
     docs, labels = documents(spark, folder), spark.read.parquet(f"{folder}/labels.parquet")
