@@ -195,12 +195,13 @@ def _coder(rank_file: bytes) -> ByteBpe:
     return ByteBpe(rank_file)
 
 
-def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
+def token_digests(docs: DataFrame, rank_file: bytes, keep_ids: bool = False) -> DataFrame:
     """docs with n_tokens, ids_sha256 and decoded_sha256 of every whole text.
 
     ids_sha256 is over the ids as little-endian unsigned 32-bit integers,
     decoded_sha256 over the bytes decoded from these ids. A null text counts
-    as empty. Returns doc_id and these three; other columns are ignored.
+    as empty. Returns doc_id and these three, with keep_ids also the ids as an
+    array; other columns are ignored.
     """
     shared = docs.sparkSession.sparkContext.broadcast(rank_file)
 
@@ -208,20 +209,23 @@ def token_digests(docs: DataFrame, rank_file: bytes) -> DataFrame:
         coder = _coder(shared.value)
         for batch in batches:
             texts = batch.column("text").fill_null("").to_pylist()
-            counts, ids_sha, text_sha = [], [], []
+            counts, ids_sha, text_sha, kept = [], [], [], []
             for start, end in slices(texts):
                 ids, bounds = coder.encode(texts[start:end])
                 data, ends = coder.decode(ids, bounds)
                 ids = ids.astype("<u4", copy=False)
                 counts.append(np.diff(bounds))
                 ids_sha += [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]
+                if keep_ids:
+                    kept.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))))
                 text_sha += [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), pa.array(np.concatenate(counts) if counts else [], pa.int64()), pa.array(ids_sha, pa.string()), pa.array(text_sha, pa.string())],
-                ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"],
-            )
-
-    doc_id = docs.schema["doc_id"].dataType.simpleString()
-    return docs.select("doc_id", "text").mapInArrow(
-        digests, f"doc_id {doc_id}, n_tokens long, ids_sha256 string, decoded_sha256 string"
-    )
+            if not texts:
+                continue
+            columns = [batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(ids_sha), pa.array(text_sha)]
+            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
+            if keep_ids:
+                columns, names = [*columns, pa.concat_arrays(kept)], [*names, "ids"]
+            yield pa.RecordBatch.from_arrays(columns, names)
+
+    layout = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
+    return docs.select("doc_id", "text").mapInArrow(digests, layout + ", ids array<int>" * keep_ids)

@@ -28,7 +28,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from orderlens.llm.components import components
-from orderlens.llm.store import stored
+from orderlens.llm.store import matching, stored
 from orderlens.llm.words import hashed_words, mix, shingles
 
 SHINGLE_WORDS = 5
@@ -141,10 +141,10 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int
 
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
     sources = stored(classes.join(wanted, "class").select("class", "doc_id"), "compared")
-    texts = docs.select("doc_id", "text").join(sources.select("doc_id").distinct(), "doc_id", "left_semi")
+    texts = matching(docs.select("doc_id", "text"), sources.select("doc_id").distinct(), "doc_id")
     # An id may come with several texts, so the class decides which set is meant.
-    found = texts.select("text").mapInArrow(sets, "class long, set binary").join(sources.select("class"), "class", "left_semi")
-    found = stored(found.dropDuplicates(["class"]), "shingle-sets")
+    found = texts.select("text").mapInArrow(sets, "class long, set binary")
+    found = stored(matching(found, sources.select("class"), "class").dropDuplicates(["class"]), "shingle-sets")
     left = found.select(F.col("class").alias("a"), F.col("set").alias("set_a"))
     right = found.select(F.col("class").alias("b"), F.col("set").alias("set_b"))
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
@@ -239,4 +239,18 @@ def near_copies(docs: DataFrame, percent: int) -> DataFrame:
     named = named.join(names, "component").select("class", "component_id")
     result = rows.select("doc_id", "n_shingles", "class").join(named, "class", "left")
     component = F.coalesce("component_id", "doc_id")
-    return result.select("doc_id", "n_shingles", component.alias("component_id"), (component == F.col("doc_id")).alias("kept"))
+    return result.select("doc_id", "n_shingles", component.alias("component_id"), component.eqNullSafe(F.col("doc_id")).alias("kept"))
+
+
+def without_copies(docs: DataFrame, percent: int) -> DataFrame:
+    """docs with one document of every group of near copies, the one with the smallest id.
+
+    Of rows with equal ids one stays. Rows without an id cannot be told apart
+    by it and all stay.
+    """
+    groups = stored(near_copies(docs, percent), "near-copies")
+    repeated = groups.where(F.col("doc_id").isNotNull()).groupBy("doc_id").count().where(F.col("count") > 1).select("doc_id")
+    gone = groups.where(~F.col("kept") & F.col("doc_id").isNotNull()).select("doc_id").distinct()
+    left = matching(docs, gone, "doc_id", "left_anti")
+    single = matching(left, repeated, "doc_id", "left_anti")
+    return single.unionByName(matching(left, repeated, "doc_id").dropDuplicates(["doc_id"])).select(docs.columns)

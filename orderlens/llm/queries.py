@@ -7,9 +7,11 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, mixing, near_copies, sharding, token_files, toxicity
+from orderlens.llm import byte_bpe, mixing, near_copies, passages, sharding, token_files, toxicity
 from orderlens.session import run_folder
 
+TOXIC_SCORE = 0.3
+
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.parquet(f"{folder}/documents.parquet")
@@ -21,6 +23,11 @@ def tokenizer_file(name: str) -> bytes:
         return file.read()
 
 
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Passages of 50 words or more that an earlier document holds, too."""
+    return passages.repeated_passages(documents(spark, folder))
+
+
 def byte_bpe_digests(spark: SparkSession, folder: str) -> DataFrame:
     """Token count and digests of ids and decoded bytes of every document."""
     return byte_bpe.token_digests(documents(spark, folder), tokenizer_file("byte_bpe_multi_50k.tiktoken"))
@@ -46,7 +53,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = toxicity.with_surprise(docs, model, keep=["doc_id"])
     return scored.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), "score",
-        (F.col("score") >= 0.3).cast("int").alias("predicted"), "first_word", "last_word",
+        (F.col("score") >= TOXIC_SCORE).cast("int").alias("predicted"), "first_word", "last_word",
     )
 
 
