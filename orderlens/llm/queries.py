@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, mixing, near_copies, passages, sharding, token_files, toxicity
+from orderlens.llm import byte_bpe, mixing, near_copies, passages, sharding, suffix_tree, token_files, toxicity, vector_copies, vector_search
 from orderlens.session import run_folder
 
 TOXIC_SCORE = 0.3
@@ -40,6 +40,13 @@ def stored_tokens(spark: SparkSession, folder: str) -> DataFrame:
     return token_files.id_checksums(token_files.read_tokens(spark, path))
 
 
+def text_likelihood(spark: SparkSession, folder: str) -> DataFrame:
+    """Log10 probability of every document under a word model learnt from six sevenths of the ids."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 2
+    scores = suffix_tree.suffix_tree_scores(documents(spark, folder), taught=~held_out)
+    return scores.withColumn("taught", ~F.col("taught")).withColumnRenamed("taught", "held_out")
+
+
 def near_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents that share 85% of their shingles, and the one to keep of each."""
     return near_copies.near_copies(documents(spark, folder), percent=85)
@@ -65,3 +72,14 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
 def shard_assignment(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's shard of 24, its place there, and its shard if a 25th were added."""
     return sharding.shard_documents(documents(spark, folder), shards=24)
+
+
+def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
+    """The ten nearest other vectors of every hundredth one."""
+    vectors = spark.read.parquet(f"{folder}/embeddings.parquet")
+    return vector_search.nearest(vectors, F.col("vec_id") % 100 == 0, neighbours=10)
+
+
+def vector_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of vectors of one label with a cosine of 0.98 or more, and the one to keep of each."""
+    return vector_copies.vector_copies(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.98)
