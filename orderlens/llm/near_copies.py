@@ -11,7 +11,8 @@
    That joins a group of n copies by n comparisons, not n * n.
 4. Lists that still hold several components compare their members across
    components by whole signatures, in blocks of bounded size. So no link that
-   could join two components is left out.
+   could join two components is left out. Signatures are long, so that few
+   pairs below the threshold pass for similar.
 
 Every link is confirmed on the full shingle sets. Signatures can miss a pair
 right at the threshold with a probability of MISS.
@@ -32,11 +33,11 @@ from orderlens.llm.store import matching, stored
 from orderlens.llm.words import hashed_words, mix, shingles
 
 SHINGLE_WORDS = 5
-COORDINATES = 96
+COORDINATES = 512
 POSTED = 32
 MISS = 1e-5
 BLOCK = 2_000
-LISTS_PER_TASK_GROUP = 400
+ROWS_PER_GROUP = 20_000
 
 _factors = np.random.Generator(np.random.PCG64(7)).integers(0, 1 << 64, (COORDINATES, 2), dtype=np.uint64) | np.uint64(1)
 
@@ -70,7 +71,7 @@ def _classes(values: np.ndarray, bounds: np.ndarray) -> np.ndarray:
     return np.where(np.diff(bounds) > 0, mix(sums[bounds[1:]] - sums[bounds[:-1]]).view(np.int64) | 1, 0)
 
 
-def signatures(docs: DataFrame) -> DataFrame:
+def signatures(docs: DataFrame, coordinates: int) -> DataFrame:
     """doc_id, n_shingles, class and MinHash signature (32-bit values, null for an empty set) per row."""
 
     def sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -78,9 +79,9 @@ def signatures(docs: DataFrame) -> DataFrame:
             for row, values, bounds in _distinct_shingles(batch.column("text")):
                 sizes = np.diff(bounds)
                 full = sizes > 0
-                signed = np.empty((int(full.sum()), COORDINATES), dtype=np.uint32)
+                signed = np.empty((int(full.sum()), coordinates), dtype=np.uint32)
                 if len(signed):
-                    for k, (factor, shift) in enumerate(_factors):
+                    for k, (factor, shift) in enumerate(_factors[:coordinates]):
                         lows = np.minimum.reduceat(values * factor + shift, bounds[:-1][full])
                         signed[:, k] = (lows >> np.uint64(32)).astype(np.uint32)
                 signed = iter(signed)
@@ -103,8 +104,8 @@ def _posts(classes: DataFrame, similarity: float) -> DataFrame:
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         place = np.arange(POSTED, dtype=np.int64) << 32
         for batch in batches:
-            signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
-            posts = signed[:, :POSTED].astype(np.int64) | place
+            signed = np.frombuffer(b"".join(batch.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, POSTED)
+            posts = signed.astype(np.int64) | place
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.repeat(batch.column("class").to_numpy(), POSTED)), pa.array(posts.ravel())], ["class", "post"]
             )
@@ -119,8 +120,21 @@ def _posts(classes: DataFrame, similarity: float) -> DataFrame:
     )
 
 
-def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
-    """The pairs (a, b) of classes whose full sets have 100 * intersection >= percent * union."""
+def _again(docs: DataFrame, classes: DataFrame, wanted: DataFrame, measure) -> DataFrame:
+    """One row of measure(texts) for each wanted class, from the text of its first document.
+
+    An id may come with several texts, so the class decides which one is meant.
+    """
+    sources = stored(classes.join(wanted, "class").select("class", "doc_id"), "wanted-classes")
+    texts = matching(docs.select("doc_id", "text"), sources.select("doc_id").distinct(), "doc_id")
+    return stored(matching(measure(texts), sources.select("class"), "class").dropDuplicates(["class"]), "measured-classes")
+
+
+def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int) -> DataFrame:
+    """The pairs (a, b) of classes with `common`, the size of their full sets' intersection.
+
+    linked tells whether 100 * intersection >= percent * union.
+    """
 
     def sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -130,37 +144,40 @@ def _similar(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: int
 
     def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            keep = []
+            common, linked = [], []
             for x, y in zip(batch.column("set_a"), batch.column("set_b")):
                 x, y = (np.frombuffer(s.as_buffer(), dtype=np.uint64) for s in (x, y))
                 both = np.concatenate([x, y])
                 both.sort()
-                common = int((both[1:] == both[:-1]).sum())
-                keep.append(100 * common >= percent * (len(both) - common))
-            yield batch.select(["a", "b"]).filter(pa.array(keep, pa.bool_()))
+                common.append(int((both[1:] == both[:-1]).sum()))
+                linked.append(100 * common[-1] >= percent * (len(both) - common[-1]))
+            columns = [batch.column("a"), batch.column("b"), pa.array(common, pa.int64()), pa.array(linked, pa.bool_())]
+            yield pa.RecordBatch.from_arrays(columns, ["a", "b", "common", "linked"])
 
     wanted = pairs.select(F.col("a").alias("class")).union(pairs.select("b")).distinct()
-    sources = stored(classes.join(wanted, "class").select("class", "doc_id"), "compared")
-    texts = matching(docs.select("doc_id", "text"), sources.select("doc_id").distinct(), "doc_id")
-    # An id may come with several texts, so the class decides which set is meant.
-    found = texts.select("text").mapInArrow(sets, "class long, set binary")
-    found = stored(matching(found, sources.select("class"), "class").dropDuplicates(["class"]), "shingle-sets")
+    found = _again(docs, classes, wanted, lambda texts: texts.mapInArrow(sets, "class long, set binary"))
     left = found.select(F.col("class").alias("a"), F.col("set").alias("set_a"))
     right = found.select(F.col("class").alias("b"), F.col("set").alias("set_b"))
-    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(compare, "a long, b long")
+    return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(
+        compare, "a long, b long, common long, linked boolean"
+    )
 
 
-def _across(lists: DataFrame, similarity: float) -> DataFrame:
-    """Pairs (a, b) of different components within a list whose whole signatures agree enough.
+def _across(lists: DataFrame, similarity: float, sign) -> DataFrame:
+    """Pairs (a, b) of different components within a list that may be similar.
 
-    lists has post, class, component, n_shingles, posts and signature. A pair
-    that meets in several lists is taken from the first of them only.
+    lists has post, class, component, n_shingles, posts, hub (the class that it
+    has been compared with) and common (shingles that it shares with it).
+    sign(classes) gives their signatures. Two sets compared with the same hub have at most the smaller
+    share inside it and the smaller rest outside it in common, which rules out
+    most pairs for certain. The others must agree in enough of their whole
+    signatures. A pair that meets in several lists is taken from the first.
     """
     needed = least_agreement(COORDINATES, similarity)
 
     def pairs(table: pa.Table) -> pa.Table:
         table = table.sort_by([("post", "ascending"), ("left", "ascending"), ("right", "ascending")])
-        columns = {c: table.column(c).to_numpy() for c in ("post", "left", "right", "block", "class", "component", "n_shingles")}
+        columns = {c: table.column(c).to_numpy() for c in ("post", "left", "right", "block", "class", "component", "n_shingles", "hub", "common")}
         signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
         posts = table.column("posts").to_pylist()
         key = np.stack([columns["post"], columns["left"], columns["right"]])
@@ -168,7 +185,7 @@ def _across(lists: DataFrame, similarity: float) -> DataFrame:
         found_a, found_b = [], []
         for start, end in zip(edges, edges[1:]):
             own = slice(start, end)
-            component, size, block = columns["component"][own], columns["n_shingles"][own], columns["block"][own]
+            component, size, block, hub, inside = (columns[c][own] for c in ("component", "n_shingles", "block", "hub", "common"))
             names, counts = np.unique(component, return_counts=True)
             apart = columns["left"][start] != columns["right"][start]
             # Members of the largest component are only compared with others, never among themselves.
@@ -176,6 +193,8 @@ def _across(lists: DataFrame, similarity: float) -> DataFrame:
                 other = (component != component[i]) & (np.minimum(size, size[i]) >= similarity * np.maximum(size, size[i]))
                 if apart:
                     other &= block != block[i]
+                most = np.minimum(inside, inside[i]) + np.minimum(size - inside, size[i] - inside[i])
+                other &= (hub != hub[i]) | (most >= similarity * (size + size[i] - most) - 1e-6)
                 j = np.flatnonzero(other)
                 j = j[(signed[own][j] == signed[start + i]).sum(axis=1) >= needed]
                 mine = set(posts[start + i])
@@ -186,10 +205,11 @@ def _across(lists: DataFrame, similarity: float) -> DataFrame:
         return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
 
     spans = lists.groupBy("post").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
-    spans = stored(spans.where(F.col("low") < F.col("high")).select("post", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-lists")
-    groups = max(1, math.ceil(spans.count() / LISTS_PER_TASK_GROUP))
+    spans = stored(spans.where(F.col("low") < F.col("high")).select("post", "n", F.ceil(F.col("n") / BLOCK).alias("blocks")), "open-lists")
+    groups = math.ceil((spans.agg(F.sum(F.col("n") * F.col("blocks"))).first()[0] or 0) / ROWS_PER_GROUP) + 1
     block = F.pmod(F.xxhash64("class"), "blocks")
-    rows = lists.join(spans, "post").withColumn("block", block)
+    rows = stored(lists.join(spans.drop("n"), "post").withColumn("block", block), "open-members")
+    rows = rows.join(sign(rows.select("class").distinct()), "class")
     rows = rows.withColumn("other", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)))
     rows = rows.withColumn("left", F.least("block", "other")).withColumn("right", F.greatest("block", "other"))
     group = F.pmod(F.xxhash64("post", "left", "right"), F.lit(groups)).alias("group")
@@ -209,7 +229,7 @@ def near_copies(docs: DataFrame, percent: int) -> DataFrame:
     ignored.
     """
     similarity = percent / 100
-    rows = stored(signatures(docs), "signatures")
+    rows = stored(signatures(docs, POSTED), "signatures")
     first = F.min("doc_id").alias("doc_id")
     classes = rows.where(F.col("class") != 0).groupBy("class", "n_shingles").agg(first, F.first("signature").alias("signature"))
     classes = stored(classes, "classes")
@@ -219,16 +239,26 @@ def near_copies(docs: DataFrame, percent: int) -> DataFrame:
     close = F.least("n_shingles", "hub.n_shingles") * 100 >= F.greatest("n_shingles", "hub.n_shingles") * percent
     stars = lists.join(hubs, "post").where(close & (F.col("class") != F.col("hub.class")))
     stars = stored(stars.select(F.col("class").alias("a"), F.col("hub.class").alias("b")).distinct(), "stars")
-    links = stored(_similar(stars, classes, docs, percent), "near-links")
+    compared = stored(_compared(stars, classes, docs, percent), "compared-pairs")
+    links = compared.where("linked").select("a", "b")
 
     joined = components(links).withColumnRenamed("node", "class")
+    hub = compared.groupBy(F.col("a").alias("class")).agg(F.max(F.struct("common", "b")).alias("hub"))
     open_lists = (
         members.join(joined, "class", "left")
-        .join(classes.select("class", "signature"), "class")
-        .select("class", "n_shingles", "posts", "signature", F.coalesce("component", "class").alias("component"), F.explode("posts").alias("post"))
+        .join(hub, "class", "left")
+        .select(
+            "class", "n_shingles", "posts", F.coalesce("component", "class").alias("component"),
+            F.coalesce("hub.b", "class").alias("hub"), F.coalesce("hub.common", "n_shingles").alias("common"),
+            F.explode("posts").alias("post"),
+        )
     )
-    rest = stored(_across(open_lists, similarity).join(stars, ["a", "b"], "left_anti"), "across")
-    links = links.union(_similar(rest, classes, docs, percent))
+
+    def sign(wanted: DataFrame) -> DataFrame:
+        return _again(docs, classes, wanted, lambda texts: signatures(texts, COORDINATES).select("class", "signature"))
+
+    rest = stored(_across(open_lists, similarity, sign).join(stars, ["a", "b"], "left_anti"), "across")
+    links = links.union(_compared(rest, classes, docs, percent).where("linked").select("a", "b"))
 
     # A document with several texts joins their classes.
     several = rows.where(F.col("class") != 0).groupBy("doc_id").agg(F.min("class").alias("a"), F.max("class").alias("b"))
