@@ -26,6 +26,7 @@ from orderlens.llm.words import hashed_words
 LABELLED_ROWS = 20_000
 LEXICON = 50_000
 PRIOR = 50.0
+NO_PASSAGE = -10.0
 SURE = 2.0
 LEAN = 3.0
 OPENING = 4
@@ -91,13 +92,15 @@ def segments(places: np.ndarray, weights: np.ndarray, cost: float) -> list[tuple
 
 
 def surprises(model: ToxicModel, column: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Surprise of every text, and the first and last word of its strongest passage (-1: none)."""
-    out = np.zeros(len(column))
+    """Surprise of every text, and the first and last word of its strongest passage (-1: none).
+
+    A text without any passage, long or short, is less surprising than any other.
+    """
+    out = np.full(len(column), NO_PASSAGE)
     spans = np.full((2, len(column)), -1, dtype=np.int64)
     for row, words, openings, bounds in hashed_words(column, opening=OPENING):
         places, weights = _weigh(model, words, openings)
         cuts = np.searchsorted(places, bounds)
-        out[row : row + len(bounds) - 1] = -np.log(np.maximum(np.diff(bounds), 1))
         for i in np.flatnonzero(np.diff(cuts)):
             own = slice(cuts[i], cuts[i + 1])
             found = segments(places[own] - bounds[i], weights[own], model.cost)
