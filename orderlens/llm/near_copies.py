@@ -166,7 +166,7 @@ def _compared(pairs: DataFrame, classes: DataFrame, docs: DataFrame, percent: in
 def _across(lists: DataFrame, similarity: float, sign) -> DataFrame:
     """Pairs (a, b) of different components within a list that may be similar.
 
-    lists has post, class, component, n_shingles, posts, hub (the class that it
+    lists has post, class, component, n_shingles, listed, hub (the class that it
     has been compared with) and common (shingles that it shares with it).
     sign(classes) gives their signatures. Two sets compared with the same hub have at most the smaller
     share inside it and the smaller rest outside it in common, which rules out
@@ -177,9 +177,9 @@ def _across(lists: DataFrame, similarity: float, sign) -> DataFrame:
 
     def pairs(table: pa.Table) -> pa.Table:
         table = table.sort_by([("post", "ascending"), ("left", "ascending"), ("right", "ascending")])
-        columns = {c: table.column(c).to_numpy() for c in ("post", "left", "right", "block", "class", "component", "n_shingles", "hub", "common")}
+        columns = {c: table.column(c).to_numpy() for c in ("post", "left", "right", "block", "class", "component", "n_shingles", "hub", "common", "listed")}
         signed = np.frombuffer(b"".join(table.column("signature").to_pylist()), dtype=np.uint32).reshape(-1, COORDINATES)
-        posts = table.column("posts").to_pylist()
+        listed = (columns["listed"][:, None] >> np.arange(POSTED)) & 1 == 1
         key = np.stack([columns["post"], columns["left"], columns["right"]])
         edges = np.concatenate([[0], np.flatnonzero((key[:, 1:] != key[:, :-1]).any(axis=0)) + 1, [len(signed)]])
         found_a, found_b = [], []
@@ -188,6 +188,7 @@ def _across(lists: DataFrame, similarity: float, sign) -> DataFrame:
             component, size, block, hub, inside = (columns[c][own] for c in ("component", "n_shingles", "block", "hub", "common"))
             names, counts = np.unique(component, return_counts=True)
             apart = columns["left"][start] != columns["right"][start]
+            place = int(columns["post"][start] >> 32)
             # Members of the largest component are only compared with others, never among themselves.
             for i in np.flatnonzero(component != names[counts.argmax()]):
                 other = (component != component[i]) & (np.minimum(size, size[i]) >= similarity * np.maximum(size, size[i]))
@@ -196,12 +197,13 @@ def _across(lists: DataFrame, similarity: float, sign) -> DataFrame:
                 most = np.minimum(inside, inside[i]) + np.minimum(size - inside, size[i] - inside[i])
                 other &= (hub != hub[i]) | (most >= similarity * (size + size[i] - most) - 1e-6)
                 j = np.flatnonzero(other)
+                # Both are also in the list of an earlier coordinate on which they agree: the pair belongs there.
+                met = (signed[own][j, :place] == signed[start + i, :place]) & listed[own][j, :place] & listed[start + i, :place]
+                j = j[~met.any(axis=1)]
                 j = j[(signed[own][j] == signed[start + i]).sum(axis=1) >= needed]
-                mine = set(posts[start + i])
-                for x in j:
-                    if min(mine.intersection(posts[start + x])) == columns["post"][start]:
-                        found_a.append(columns["class"][start + i])
-                        found_b.append(columns["class"][start + x])
+                found_a.append(np.full(len(j), columns["class"][start + i]))
+                found_b.append(columns["class"][own][j])
+        found_a, found_b = (np.concatenate([np.empty(0, dtype=np.int64), *x]) for x in (found_a, found_b))
         return pa.table({"a": pa.array(found_a, pa.int64()), "b": pa.array(found_b, pa.int64())})
 
     spans = lists.groupBy("post").agg(F.count(F.lit(1)).alias("n"), F.min("component").alias("low"), F.max("component").alias("high"))
@@ -244,11 +246,13 @@ def near_copies(docs: DataFrame, percent: int) -> DataFrame:
 
     joined = components(links).withColumnRenamed("node", "class")
     hub = compared.groupBy(F.col("a").alias("class")).agg(F.max(F.struct("common", "b")).alias("hub"))
+    # One bit for each coordinate under which a class is listed.
+    listed = F.aggregate("posts", F.lit(0).cast("long"), lambda bits, p: bits.bitwiseOR(F.pow(F.lit(2.0), F.shiftright(p, 32)).cast("long")))
     open_lists = (
         members.join(joined, "class", "left")
         .join(hub, "class", "left")
         .select(
-            "class", "n_shingles", "posts", F.coalesce("component", "class").alias("component"),
+            "class", "n_shingles", listed.alias("listed"), F.coalesce("component", "class").alias("component"),
             F.coalesce("hub.b", "class").alias("hub"), F.coalesce("hub.common", "n_shingles").alias("common"),
             F.explode("posts").alias("post"),
         )
