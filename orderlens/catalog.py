@@ -541,7 +541,7 @@ def scan_orders_since(spark: SparkSession, base_dir: str) -> DataFrame:
     watermark = ledger_io.last_success_watermark(
         spark, table_path(base_dir, "run_ledger"), DEFAULT_PARAMS.default_watermark
     )
-    return tables_io.orders_since(load_tables(spark, base_dir).orders, watermark)
+    return tables_io.orders_since(load_tables(spark, base_dir).orders, watermark).drop(tables_io.ORDER_MONTH)
 
 
 def run_ledger_summary(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -628,7 +628,7 @@ def dedupe_order_items(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def scan_table(spark: SparkSession, base_dir: str) -> DataFrame:
     """The whole order table as stored, in its declared layout."""
-    return load_tables(spark, base_dir).orders
+    return load_tables(spark, base_dir).orders.drop(tables_io.ORDER_MONTH)
 
 
 def extract_tables(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -755,6 +755,6 @@ def customer_analytics_outliers(spark: SparkSession, base_dir: str) -> DataFrame
 def customer_analytics_configured(spark: SparkSession, base_dir: str) -> DataFrame:
     """Five-column full refresh with configured table, folder and CSV name."""
     out = run_folder(spark, "customer_analytics_configured")
-    settings = jobs.JobSettings(output_dir=out, target_table="customer_analytics_tier",
-                                csv_filename="customer_analytics_tier.csv")
+    settings = jobs.JobSettings(output_dir=out, target_table="configured_customer_summary",
+                                csv_filename="configured_customer_summary.csv")
     return jobs.run_configured(load_tables(spark, base_dir), settings, REPORT_TIME, DEFAULT_PARAMS)

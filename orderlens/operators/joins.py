@@ -27,7 +27,6 @@ from pyspark.sql import functions as F
 from orderlens.config import JobParams
 
 _SALT = "_join_salt"
-_MAX_SALT = 512
 
 
 def find_hot_keys(
@@ -66,7 +65,7 @@ def salted_join(
     """Shuffle join on (key, salt) with only the hot keys' lookup rows replicated."""
     salts = {}
     for k, n in hot.items():
-        s = min(_MAX_SALT, max(1, math.ceil(n / rows_per_salt)))
+        s = max(1, math.ceil(n / rows_per_salt))
         if s > 1:
             salts[k] = s
     if not salts:

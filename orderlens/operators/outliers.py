@@ -20,10 +20,14 @@ from orderlens.session import materialize
 
 
 def revenue_stats(totals: DataFrame, k: float = 3.0, value: str = "total_revenue") -> DataFrame:
-    """One row: customers, mean_revenue, stddev_revenue (n - 1), threshold."""
+    """One row: customers, mean_revenue, stddev_revenue (n - 1), threshold.
+
+    The mean is taken from exact decimals: the float mean of equal values can
+    fall just below them, which would flag them all.
+    """
     stats = totals.agg(
         F.count(F.lit(1)).alias("customers"),
-        F.avg(value).alias("mean_revenue"),
+        F.avg(F.col(value).cast("decimal(30,6)")).cast("double").alias("mean_revenue"),
         F.stddev_samp(value).alias("stddev_revenue"),
     )
     return stats.withColumn(
@@ -55,7 +59,7 @@ def outlier_rows(flagged: DataFrame) -> DataFrame:
 
 
 def iterative_outlier_trim(
-    revenue: DataFrame, params: JobParams = JobParams(), max_rounds: int = 1000
+    revenue: DataFrame, params: JobParams = JobParams()
 ) -> DataFrame:
     """Repeat the outlier test on the customers not yet flagged until none is new.
 
@@ -69,9 +73,7 @@ def iterative_outlier_trim(
     base = materialize(revenue.select("customer_id", "total_revenue"))
     thresholds: list[float] = []
     row = revenue_stats(base, params.outlier_k).first()
-    for _ in range(max_rounds):
-        if row["customers"] < 2 or row["threshold"] is None:
-            break
+    while row["customers"] >= 2 and row["threshold"] is not None:
         t = float(row["threshold"])
         cap = t if not thresholds else min(thresholds[-1], t)
         remaining = revenue_stats(

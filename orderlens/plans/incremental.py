@@ -13,6 +13,7 @@ ledger row never landed replaces its own rows instead of adding a copy.
 from __future__ import annotations
 
 import datetime as dt
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 from pyspark import StorageLevel
@@ -64,6 +65,17 @@ def _three_checks(summary: DataFrame, key: str, name: str) -> dict:
     }
 
 
+@contextmanager
+def crash_recorded(spark: SparkSession, ledger_path: str, run_start: dt.datetime, clock, record: bool = True):
+    """Record 'failed' if building a batch raises: its plan may already run joins and store tables."""
+    try:
+        yield
+    except Exception:
+        if record:
+            ledger_io.append_run(spark, ledger_path, run_start, clock(), 0, ledger_io.FAILED)
+        raise
+
+
 def run_checked_batch(
     spark: SparkSession,
     batch: DataFrame,
@@ -137,7 +149,8 @@ def run_customer_analytics_incremental(
 ) -> RunOutcome:
     """One incremental run of the customer summary; run_start is injected."""
     clock = clock or dt.datetime.now
-    watermark, batch = incremental_batch(spark, tables, ledger_path, params)
+    with crash_recorded(spark, ledger_path, run_start, clock):
+        watermark, batch = incremental_batch(spark, tables, ledger_path, params)
     return run_checked_batch(
         spark, batch, targets, ledger_path, run_start, clock, watermark, append=True
     )
@@ -154,9 +167,10 @@ def run_product_analytics(
 ) -> tuple[RunOutcome, DataFrame]:
     """Incremental per-product summary, checked on product id, name and revenue."""
     clock = clock or dt.datetime.now
-    watermark = ledger_io.last_success_watermark(spark, ledger_path, params.default_watermark)
-    batch_tables = tables.with_orders(orders_since(tables.orders, watermark), subset=True)
-    summary = product_summary(valid_lines(batch_tables, params), batch_tables, params)
+    with crash_recorded(spark, ledger_path, run_start, clock):
+        watermark = ledger_io.last_success_watermark(spark, ledger_path, params.default_watermark)
+        batch_tables = tables.with_orders(orders_since(tables.orders, watermark), subset=True)
+        summary = product_summary(valid_lines(batch_tables, params), batch_tables, params)
     outcome = run_checked_batch(
         spark, summary, targets, ledger_path, run_start, clock, watermark,
         append=True, key="product_id", name="product_name", report=False,

@@ -151,9 +151,9 @@ def run_outlier_job(
             .first()
         )
         allowed = bool(row["load_allowed"])
-        if targets.report and row["rows"] > 0:
+        if targets.report:
             write_json_document(quality_report(summary, iso_timestamp(run_at)), targets.report)
-        if row["rows"] > 0 and allowed:
+        if allowed:
             replace_table(summary, targets.table)
             write_csv(summary, targets.csv, ["customer_id"])
         return {
@@ -305,8 +305,9 @@ def run_input_audit(tables: ShopTables, target: str, block: bool = False) -> Dat
     replace_table(input_audit_report(tables), target)
     written = tables.items.sparkSession.read.parquet(target)
     if block:
-        failing = written.where(F.col("blocking")).select("table_name", "column_name", "rule").limit(5).collect()
-        if failing:
-            names = ", ".join(f"{r['table_name']}.{r['column_name']} {r['rule']}" for r in failing)
-            raise AuditBlocked(f"input audit found violations: {names}")
+        failing = written.where(F.col("blocking"))
+        if count := failing.count():
+            first = failing.orderBy("table_name", "column_name", "rule").first()
+            name = f"{first['table_name']}.{first['column_name']} {first['rule']}"
+            raise AuditBlocked(f"input audit found {count} violated rules, the first is {name}; all are in {target}")
     return written

@@ -23,7 +23,7 @@ from dataclasses import dataclass, field, replace
 from pyspark.sql import DataFrame, SparkSession
 
 from orderlens.config import JobParams
-from orderlens.plans.incremental import RunOutcome, run_checked_batch
+from orderlens.plans.incremental import RunOutcome, crash_recorded, run_checked_batch
 from orderlens.plans.jobs import Targets, batch_summary
 from orderlens.sources import ledger as ledger_io
 from orderlens.sources.tables import ShopTables, orders_since, scan_query
@@ -96,7 +96,8 @@ def run_spec(
 ) -> tuple[RunOutcome, DataFrame]:
     """Run the spec: gate on its checks, append (incremental) or replace, export CSV."""
     clock = clock or dt.datetime.now
-    watermark, batch = spec_batch(spark, raw, spec, ledger_path)
+    with crash_recorded(spark, ledger_path, run_start, clock, record=spec.incremental):
+        watermark, batch = spec_batch(spark, raw, spec, ledger_path)
     targets = Targets(table=f"{base_dir}/{spec.table}", csv=f"{base_dir}/{spec.csv}")
     outcome = run_checked_batch(
         spark, batch, targets, ledger_path, run_start, clock,

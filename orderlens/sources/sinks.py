@@ -91,12 +91,3 @@ def write_json_document(df: DataFrame, path: str) -> None:
 
 def read_json_document(spark: SparkSession, path: str, schema) -> DataFrame:
     return spark.read.schema(schema).json(path)
-
-
-def append_rows(spark: SparkSession, rows: list[tuple], schema, path: str) -> None:
-    """Append a few literal rows (a ledger entry) to a table, creating it if absent."""
-    append_by_name(spark.createDataFrame(rows, schema), path)
-
-
-def count_rows(df: DataFrame) -> int:
-    return df.agg(F.count(F.lit(1))).first()[0]

@@ -11,7 +11,7 @@ import datetime as dt
 from dataclasses import dataclass, field
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -28,13 +28,23 @@ def table_path(base_dir: str, name: str) -> str:
 ORDER_MONTH = "order_month"
 
 
+def _unchanged(name: str, stored: T.DataType, declared: T.DataType) -> Column:
+    """The column in its declared type, null where the cast would change the value."""
+    column, cast = F.col(name), F.col(name).try_cast(declared)
+    if isinstance(stored, T.StringType):
+        if not isinstance(declared, T.NumericType):
+            return cast
+        return F.when(cast.try_cast("double") == column.try_cast("double"), cast)
+    return F.when(cast.try_cast(stored) == column, cast)
+
+
 def conform(df: DataFrame, schema: T.StructType, keep: tuple = ()) -> DataFrame:
     """Select the declared columns in declared order with declared types.
 
     Extra columns are dropped (except those named in keep that exist) and
-    order does not matter; a missing declared column raises. A value that
-    does not fit its declared type becomes null (try_cast) instead of failing
-    the job. Columns already of the declared type are passed through
+    order does not matter; a missing declared column raises. A value that its
+    declared type cannot hold unchanged (3.7 as an integer, 9.999 as a price)
+    becomes null instead of failing the job or being rounded. Columns already of the declared type are passed through
     untouched, so filters still reach the scan.
     """
     present = {f.name: f.dataType for f in df.schema.fields}
@@ -46,36 +56,15 @@ def conform(df: DataFrame, schema: T.StructType, keep: tuple = ()) -> DataFrame:
         if present[f.name] == f.dataType:
             cols.append(F.col(f.name))
         else:
-            cols.append(F.col(f.name).try_cast(f.dataType).alias(f.name))
+            cols.append(_unchanged(f.name, present[f.name], f.dataType).alias(f.name))
     cols += [F.col(c) for c in keep if c in present]
     return df.select(*cols)
 
 
-# File schemas already read, by path: later reads skip the footer inference.
-_FILE_SCHEMAS: dict = {}
-
-
 def read_raw(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """One raw table, conformed to its declared schema.
-
-    The file's own schema is inferred once per path and process; landed raw
-    extracts are immutable, so later reads pass it to the reader.
-    """
-    path = table_path(base_dir, name)
-    if path in _FILE_SCHEMAS:
-        df = spark.read.schema(_FILE_SCHEMAS[path]).parquet(path)
-    else:
-        df = spark.read.parquet(path)
-        _FILE_SCHEMAS[path] = df.schema
+    """One raw table, conformed to its declared schema."""
     keep = (ORDER_MONTH,) if name == "shop_orders" else ()
-    return conform(df, schemas.RAW_TABLES[name], keep)
-
-
-# Row counts of raw table scans, keyed by (table, input files).
-_SCAN_COUNTS: dict = {}
-
-# Hot-key estimates of raw table scans, keyed by (table, column, share, input files).
-_HOT_KEYS: dict = {}
+    return conform(spark.read.parquet(table_path(base_dir, name)), schemas.RAW_TABLES[name], keep)
 
 
 @dataclass
@@ -91,20 +80,10 @@ class ShopTables:
     orders: DataFrame
     items: DataFrame
     _row_counts: dict = field(default_factory=dict, repr=False)
-    _scans: frozenset = field(default=frozenset(), repr=False)
+    _hot_keys: dict = field(default_factory=dict, repr=False)
 
     def row_count(self, name: str) -> int:
-        """Rows of one table; the lookup tables are counted together in one job.
-
-        Counts of tables read straight from files are remembered per file list
-        for the life of the process. A count only steers the join strategy
-        (broadcast or shuffle), never a result, so a stale one costs at most
-        speed.
-        """
-        for n in self._scans:
-            key = (n, tuple(sorted(getattr(self, n).inputFiles())))
-            if n not in self._row_counts and key in _SCAN_COUNTS:
-                self._row_counts[n] = _SCAN_COUNTS[key]
+        """Rows of one table; the lookup tables are counted together in one job."""
         if name not in self._row_counts:
             wanted = [n for n in (name, "products", "orders", "customers") if n not in self._row_counts]
             wanted = list(dict.fromkeys(wanted))
@@ -117,28 +96,18 @@ class ShopTables:
                 union = union.unionByName(part)
             for row in union.collect():
                 self._row_counts[row["t"]] = row["n"]
-                if row["t"] in self._scans:
-                    key = (row["t"], tuple(sorted(getattr(self, row["t"]).inputFiles())))
-                    _SCAN_COUNTS[key] = row["n"]
         return self._row_counts[name]
 
     def hot_keys(self, name: str, column: str, share: float) -> dict:
         """Values of `column` holding at least `share` of the rows of table `name`.
 
-        Estimated once from a seeded sample (see joins.find_hot_keys) and
-        remembered per file list for tables read straight from files. Like a
-        row count, the estimate only steers salting, never a result.
+        Estimated once per bundle from a seeded sample (see joins.find_hot_keys).
+        The estimate only steers salting, never a result.
         """
-        df = getattr(self, name)
-        key = None
-        if name in self._scans:
-            key = (name, column, share, tuple(sorted(df.inputFiles())))
-            if key in _HOT_KEYS:
-                return _HOT_KEYS[key]
-        hot = find_hot_keys(df, column, share)
-        if key is not None:
-            _HOT_KEYS[key] = hot
-        return hot
+        key = (name, column, share)
+        if key not in self._hot_keys:
+            self._hot_keys[key] = find_hot_keys(getattr(self, name), column, share)
+        return self._hot_keys[key]
 
     def with_orders(self, orders: DataFrame, subset: bool = False) -> "ShopTables":
         """The same bundle with another order table (an increment, a batch).
@@ -148,9 +117,8 @@ class ShopTables:
         the broadcast decision.
         """
         kept = {k: v for k, v in self._row_counts.items() if subset or k != "orders"}
-        return ShopTables(
-            self.customers, self.products, orders, self.items, kept, self._scans - {"orders"}
-        )
+        hot = {k: v for k, v in self._hot_keys.items() if k[0] != "orders"}
+        return ShopTables(self.customers, self.products, orders, self.items, kept, hot)
 
     def as_views(self) -> dict[str, DataFrame]:
         """Tables under the names a job spec's SQL sources use."""
@@ -169,7 +137,6 @@ def load_tables(spark: SparkSession, base_dir: str) -> ShopTables:
         products=read_raw(spark, base_dir, "shop_products"),
         orders=read_raw(spark, base_dir, "shop_orders"),
         items=read_raw(spark, base_dir, "shop_order_items"),
-        _scans=frozenset({"customers", "products", "orders", "items"}),
     )
 
 
@@ -180,7 +147,7 @@ def scan_query(spark: SparkSession, tables: ShopTables, query: str) -> DataFrame
     orders and order_items, the names the job spec's queries use.
     """
     for name, df in tables.as_views().items():
-        df.createOrReplaceTempView(name)
+        df.drop(ORDER_MONTH).createOrReplaceTempView(name)
     return spark.sql(query)
 
 

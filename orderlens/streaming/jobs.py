@@ -1,7 +1,6 @@
 """Structured Streaming jobs over landing files of the order tables.
 
-Every job reads a landing folder (files matched by a glob, taken in landing
-order) with a declared schema, keeps its progress in a checkpoint folder and
+Every job reads a landing folder (files matched by a glob) with a declared schema, keeps its progress in a checkpoint folder and
 writes to an exactly-once Parquet sink or, through foreachBatch, to a table
 partitioned by micro-batch id with dynamic partition overwrite, so a batch
 replayed after a failure replaces its own output. Runs use the availableNow
@@ -15,6 +14,7 @@ reading taken as UTC, which is exact and independent of the session time zone.
 
 from __future__ import annotations
 
+import json
 from dataclasses import dataclass
 
 import pandas as pd
@@ -44,16 +44,19 @@ class Feed:
 
     folder: str
     glob: str = "*.parquet"
-    files_per_batch: int = 1
 
     def read_batch(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
         """Everything landed so far, read as a batch table."""
         return spark.read.schema(schema).parquet(f"{self.folder.rstrip('/')}/{self.glob}")
 
     def read(self, spark: SparkSession, schema: T.StructType) -> DataFrame:
+        """A stream that takes everything landed so far as one micro-batch.
+
+        Files of one write finish in any order. Cut into several batches, the
+        watermark of a later landing time would pass rows not yet read.
+        """
         return (
             spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", self.files_per_batch)
             .option("basePath", self.folder)
             .parquet(f"{self.folder.rstrip('/')}/{self.glob}")
         )
@@ -73,6 +76,9 @@ def _run(writer, checkpoint: str) -> None:
     query.awaitTermination()
     if query.exception() is not None:
         raise query.exception()
+    late = sum(s.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for s in json.loads(p.json)["stateOperators"])
+    if late:
+        raise RuntimeError(f"{late} rows landed later than the watermark allows; run again with a longer delay and a new checkpoint")
 
 
 def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
@@ -337,25 +343,18 @@ STATE_SCHEMA = T.StructType(
     ]
 )
 
-# An order's state is dropped this long (in landing time) after its last row.
-STATE_IDLE_MS = 200 * 24 * 3600 * 1000
-
-
 def run_status_transitions(
     spark: SparkSession, feed: Feed, sink: str, checkpoint: str, delay: str = "2 hours"
 ) -> DataFrame:
     """Each change of an order's status as its rows land (keyed state per order).
 
+    The last status of every order is kept for good: it may change after years.
+
     The state function is defined here, inside the job, so it travels with the
     job to the Python workers without the package being installed there.
     """
-    idle_ms = STATE_IDLE_MS
-
     def transitions(key, pdfs, state: GroupState):
         """Emit (order_id, from_status, to_status, changed_at) for each status change."""
-        if state.hasTimedOut:
-            state.remove()
-            return
         (order_id,) = key
         if state.exists:
             last_at, last_status, _ = state.get
@@ -363,18 +362,17 @@ def run_status_transitions(
         else:
             last_at, last_status, have = None, None, False
         out = []
-        for pdf in pdfs:
-            rows = pdf.sort_values("ingested_at", kind="stable")
-            for at, status in zip(rows["ingested_at"], rows["status"]):
-                status = None if pd.isna(status) else status
-                if have and at <= last_at:
-                    continue  # an exact copy of a row already seen
-                if have and status != last_status:
-                    out.append((order_id, last_status, status, at))
-                last_at, last_status, have = at, status, True
+        # One order's rows may come in several chunks, so they are sorted together.
+        rows = pd.concat(list(pdfs)).sort_values("ingested_at", kind="stable")
+        for at, status in zip(rows["ingested_at"], rows["status"]):
+            status = None if pd.isna(status) else status
+            if have and at <= last_at:
+                continue  # an exact copy of a row already seen
+            if have and status != last_status:
+                out.append((order_id, last_status, status, at))
+            last_at, last_status, have = at, status, True
         if have:
             state.update((last_at, last_status, last_status is None))
-            state.setTimeoutTimestamp(int(pd.Timestamp(last_at).timestamp() * 1000) + idle_ms)
         if out:
             yield pd.DataFrame(out, columns=["order_id", "from_status", "to_status", "changed_at"])
 
@@ -385,7 +383,7 @@ def run_status_transitions(
         .groupBy("order_id")
         .applyInPandasWithState(
             transitions, TRANSITION_SCHEMA, STATE_SCHEMA, "append",
-            GroupStateTimeout.EventTimeTimeout,
+            GroupStateTimeout.NoTimeout,
         )
     )
     append_to_parquet(changes, sink, checkpoint)
