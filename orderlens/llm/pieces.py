@@ -7,6 +7,7 @@ memory and changes no result.
 
 from __future__ import annotations
 
+import itertools
 from collections.abc import Callable, Iterable
 
 import numpy as np
@@ -14,6 +15,18 @@ import numpy as np
 from orderlens.llm.words import ragged
 
 
+class _Slots(dict):
+    """Numbers pieces in the order in which they are first asked for, and lists the new ones."""
+
+    def __init__(self):
+        self.new: list = []
+
+    def __missing__(self, piece):
+        self[piece] = slot = len(self)
+        self.new.append(piece)
+        return slot
+
+
 class PieceTable:
     """Looks up the token ids of pieces.
 
@@ -26,13 +39,15 @@ class PieceTable:
         self._clear()
 
     def _clear(self) -> None:
-        self.slots: dict = {}
+        self.slots = _Slots()
         self.ids = np.empty(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)
 
-    def _add(self, pieces: list) -> None:
+    def _add_new(self) -> None:
+        pieces, self.slots.new = self.slots.new, []
         found, lengths = self.encode(pieces)
-        n, used = len(self.slots), int(self.ends[len(self.slots)])
+        n = len(self.slots) - len(pieces)
+        used = int(self.ends[n])
         ends = used + np.cumsum(lengths)
         while len(self.ends) < n + len(pieces) + 1:
             self.ends = np.concatenate([self.ends, np.zeros_like(self.ends)])
@@ -40,20 +55,18 @@ class PieceTable:
             self.ids = np.concatenate([self.ids, np.empty_like(self.ids)])
         self.ends[n + 1 : n + 1 + len(pieces)] = ends
         self.ids[used : ends[-1]] = found
-        self.slots.update(zip(pieces, range(n, n + len(pieces))))
 
     def lookup(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts, each given as its pieces: (all ids, bounds per text)."""
         if len(self.slots) > self.limit:
             self._clear()
-        flat = [piece for pieces in texts for piece in pieces]
-        unseen = list(set(flat) - self.slots.keys())
-        if unseen:
-            self._add(unseen)
-        slots = np.fromiter(map(self.slots.__getitem__, flat), dtype=np.int64, count=len(flat))
+        bounds = np.concatenate([[0], np.cumsum([len(pieces) for pieces in texts], dtype=np.int64)])
+        flat = itertools.chain.from_iterable(texts)
+        slots = np.fromiter(map(self.slots.__getitem__, flat), dtype=np.int64, count=int(bounds[-1]))
+        if self.slots.new:
+            self._add_new()
         starts, lengths = self.ends[slots], self.ends[slots + 1] - self.ends[slots]
         per_piece = np.concatenate([[0], np.cumsum(lengths)])
-        bounds = np.concatenate([[0], np.cumsum([len(pieces) for pieces in texts], dtype=np.int64)])
         return self.ids[ragged(starts, lengths)], per_piece[bounds]
 
 

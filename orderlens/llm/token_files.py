@@ -11,6 +11,7 @@ the range before the document), n_tokens, ids.
 from __future__ import annotations
 
 import functools
+import itertools
 import zlib
 from collections.abc import Iterator
 
@@ -35,12 +36,11 @@ ORC_OPTIONS = {
 @functools.lru_cache(maxsize=2)
 def _table(tokenizer_json: str) -> PieceTable:
     tokenizer = Tokenizer.from_str(tokenizer_json)
-    tokenizer.encode_special_tokens = True  # their names in a text are ordinary text
 
     def encode(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
         found = [e.ids for e in tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)]
         lengths = np.fromiter(map(len, found), dtype=np.int64, count=len(found))
-        return np.fromiter((i for ids in found for i in ids), dtype=np.uint32, count=int(lengths.sum())), lengths
+        return np.fromiter(itertools.chain.from_iterable(found), dtype=np.uint32, count=int(lengths.sum())), lengths
 
     return PieceTable(encode)
 
@@ -48,8 +48,9 @@ def _table(tokenizer_json: str) -> PieceTable:
 def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -> None:
     """Encode every whole text, append end_id, and write the files to path.
 
-    The tokenizer must lower-case A-Z and drop white space, so that the words
-    between spaces can be encoded one by one. Documents are dealt out by ranges
+    The tokenizer must drop white space, so that the words between spaces can be
+    encoded one by one. A special token's name in a text becomes that token, as
+    the tokenizers library does by default. Documents are dealt out by ranges
     of doc_id (rows of one id may span several ranges) and sorted within them.
     A null text counts as empty and gets the end id only.
     """
@@ -63,7 +64,7 @@ def write_tokens(docs: DataFrame, tokenizer_json: str, end_id: int, path: str) -
         for batch in batches:
             texts = batch.column("text").to_pylist()
             for a, b in slices(texts):
-                ids, bounds = table.lookup([text.encode().lower().split() for text in texts[a:b]])
+                ids, bounds = table.lookup([text.encode().split() for text in texts[a:b]])
                 ids = np.insert(ids, bounds[1:], end_id).astype(np.int32)
                 bounds = bounds + np.arange(len(bounds))
                 yield pa.RecordBatch.from_arrays(
