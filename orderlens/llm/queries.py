@@ -7,7 +7,21 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from orderlens.llm import byte_bpe, mixing, near_copies, passages, sharding, suffix_tree, token_files, toxicity, vector_copies, vector_search
+from orderlens.llm import (
+    byte_bpe,
+    manifest,
+    mixing,
+    near_copies,
+    passages,
+    phrases,
+    repeated_lines,
+    sharding,
+    suffix_tree,
+    token_files,
+    toxicity,
+    vector_copies,
+    vector_search,
+)
 from orderlens.session import run_folder
 
 TOXIC_SCORE = 0.3
@@ -83,3 +97,24 @@ def nearest_vectors(spark: SparkSession, folder: str) -> DataFrame:
 def vector_copy_groups(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of vectors of one label with a cosine of 0.98 or more, and the one to keep of each."""
     return vector_copies.vector_copies(spark.read.parquet(f"{folder}/embeddings.parquet"), least_cosine=0.98)
+
+
+def collocations(spark: SparkSession, folder: str) -> DataFrame:
+    """The 2,000 most surprising frequent phrases of every language."""
+    return phrases.collocations(documents(spark, folder))
+
+
+def line_digests(spark: SparkSession, folder: str) -> DataFrame:
+    """Lines of every document, how many of them an earlier document holds, and the digest of the rest."""
+    kept = repeated_lines.without_repeated_lines(documents(spark, folder))
+    return kept.select("doc_id", "n_lines", "n_dropped", F.sha2("text", 256).alias("kept_sha256"))
+
+
+def verified_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """A proof for every document, checked against a copy in which half of the texts have lost their line ends."""
+    docs = documents(spark, folder)
+    damaged = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 2 == 0
+    copy = F.when(damaged, F.translate("text", "\n", "")).otherwise(F.col("text"))
+    others = [F.col(c) for c in ("doc_id", "source", "lang", "n_chars")]
+    rows = docs.select("doc_id", "source", manifest.row_digest(*others, F.col("text")).alias("leaf"), manifest.row_digest(*others, copy).alias("claimed"))
+    return manifest.prove_rows(rows)
