@@ -19,6 +19,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -62,13 +63,15 @@ def _words(data: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, ...]:
     return starts, lengths, mix(hashes), pieces
 
 
+def _joined(words: list[np.ndarray], language: np.ndarray | np.uint64) -> np.ndarray:
+    """Hashes of phrases from those of their first words, second words and so on."""
+    return mix(language + sum(w * _PLACE[j] for j, w in enumerate(words)))
+
+
 def _hashes(words: np.ndarray, length: int, language: np.uint64) -> np.ndarray:
     """Hashes of all runs of `length` words."""
     runs = max(0, len(words) - length + 1)
-    total = np.full(runs, language)
-    for j in range(length):
-        total += words[j : j + runs] * _PLACE[j]
-    return mix(total)
+    return _joined([words[j : j + runs] for j in range(length)], language)
 
 
 def _written(data: np.ndarray, starts: np.ndarray, lengths: np.ndarray, first: np.ndarray, length: int) -> pa.Array:
@@ -132,7 +135,7 @@ def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
 
 
 def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataFrame:
-    """lang, phrase, its hash and its count, partly summed; only phrases whose two parts are in the bit map."""
+    """lang, phrase and its count, partly summed; only phrases whose two parts are in the bit map."""
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -140,7 +143,7 @@ def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataF
         for batch in batches:
             langs = batch.column("lang")
             for lang in langs.unique().to_pylist():
-                own, salt = batch.filter(pa.compute.equal(langs, lang)).column("text"), _language_hash(lang)
+                own, salt = batch.filter(pc.equal(langs, lang)).column("text"), _language_hash(lang)
                 for data, offsets in _slices(own, length):
                     starts, lengths, words, pieces = _words(data, offsets)
                     whole = pieces[: max(0, len(words) - length + 1)] == pieces[length - 1 :]
@@ -148,20 +151,25 @@ def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataF
                         known = _held(bits, _hashes(words, length - 1, salt))
                         whole &= known[: len(whole)] & known[1 : len(whole) + 1]
                     at = np.flatnonzero(whole)
-                    found, first, n = np.unique(_hashes(words, length, salt)[at], return_index=True, return_counts=True)
-                    if len(found):
+                    _, first, n = np.unique(_hashes(words, length, salt)[at], return_index=True, return_counts=True)
+                    if len(n):
                         phrase = _written(data, starts, lengths, at[first], length)
-                        yield pa.RecordBatch.from_arrays(
-                            [pa.array([lang] * len(found)), phrase, pa.array(found.view(np.int64)), pa.array(n)], ["lang", "phrase", "hash", "a"]
-                        )
+                        yield pa.RecordBatch.from_arrays([pa.array([lang] * len(n)), phrase, pa.array(n)], ["lang", "phrase", "a"])
+
+    return texts.mapInArrow(count, "lang string, phrase string, a long")
 
-    return texts.mapInArrow(count, "lang string, phrase string, hash long, a long")
 
+def _bit_map(phrases: DataFrame, length: int) -> np.ndarray:
+    """A bit for every phrase of `length` words. Spark joins the bits, so at most 2^MAP_BITS / 64 numbers come here."""
+
+    def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            languages = np.array([_language_hash(lang) for lang in batch.column("lang").to_pylist()], dtype=np.uint64)
+            words = np.concatenate([np.empty(0, dtype=np.uint64), *(_words(*part)[2] for part in _slices(batch.column("phrase"), 1))])
+            yield pa.RecordBatch.from_arrays([pa.array(_joined([words[j::length] for j in range(length)], languages).view(np.int64))], ["hash"])
 
-def _bit_map(phrases: DataFrame) -> np.ndarray:
-    """A bit for every phrase. Spark joins the bits, so at most 2^MAP_BITS / 64 numbers come here."""
     at = F.shiftrightunsigned("hash", 64 - MAP_BITS)
-    words = phrases.groupBy(F.shiftright(at, 6).alias("word")).agg(
+    words = phrases.select("lang", "phrase").mapInArrow(hashed, "hash long").groupBy(F.shiftright(at, 6).alias("word")).agg(
         F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))).alias("bits")
     ).toArrow()
     bits = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
@@ -178,15 +186,15 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFr
     phrase of one word more, up to `longest`, that holds this one; else null).
     """
     texts = docs.select(F.coalesce("lang", F.lit("und")).alias("lang"), "text").where(F.col("text").isNotNull())
-    words = stored(_counted(texts, 1, None).groupBy("lang", "phrase").agg(F.sum("a").alias("a"), F.min("hash").alias("hash")), "words")
+    words = stored(_counted(texts, 1, None).groupBy("lang", "phrase").agg(F.sum("a").alias("a")), "words")
     sizes = words.groupBy("lang").agg(F.sum("a").alias("n"))
     none = F.array().cast("array<bigint>")
     levels = [stored(words.where(F.col("a") >= least).select("*", none.alias("lefts"), none.alias("rights")), "phrases-1")]
     for length in range(2, longest + 1):
         shorter = levels[-1]
         counted = (
-            _counted(texts, length, _bit_map(shorter)).groupBy("lang", "phrase")
-            .agg(F.sum("a").alias("a"), F.min("hash").alias("hash")).where(F.col("a") >= least)
+            _counted(texts, length, _bit_map(shorter, length - 1)).groupBy("lang", "phrase")
+            .agg(F.sum("a").alias("a")).where(F.col("a") >= least)
         )
         in_prefix_order = shorter.select("lang", F.col("phrase").alias("head"), F.array_append("lefts", F.col("a")).alias("lefts"))
         in_suffix_order = shorter.select("lang", F.col("phrase").alias("tail"), F.array_prepend("rights", F.col("a")).alias("rights"))
@@ -196,7 +204,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFr
             .join(in_prefix_order.hint("merge"), ["lang", "head"])
             .join(in_suffix_order.hint("merge"), ["lang", "tail"])
         )
-        levels.append(stored(merged.select("lang", "phrase", "a", "hash", "lefts", "rights", "head", "tail"), f"phrases-{length}"))
+        levels.append(stored(merged.select("lang", "phrase", "a", "lefts", "rights", "head", "tail"), f"phrases-{length}"))
     every = levels[0]
     for level in levels[1:]:
         every = every.unionByName(level, allowMissingColumns=True)
