@@ -22,18 +22,23 @@ from orderlens.functions.columns import (
     revenue_sum,
     within_quantity_cap,
 )
+from orderlens.operators import accounts as account_ops
 from orderlens.operators import approx as approx_ops
 from orderlens.operators import audits as audit_ops
+from orderlens.operators import baskets as basket_ops
 from orderlens.operators import lines as line_ops
+from orderlens.operators import order_state
 from orderlens.operators import outliers as outlier_ops
+from orderlens.operators import predictions
 from orderlens.operators import quality as quality_ops
 from orderlens.operators import ranking as ranking_ops
 from orderlens.operators import reports as report_ops
 from orderlens.operators import segments as segment_ops
 from orderlens.operators import summaries as summary_ops
 from orderlens.operators import upserts as upsert_ops
-from orderlens.plans import incremental, jobs
+from orderlens.plans import backfill, incremental, jobs, mart
 from orderlens.plans import landing as landing_ops
+from orderlens.plans import reports as report_jobs
 from orderlens.plans import spec as spec_io
 from orderlens.session import materialize, run_folder
 from orderlens.sources import ledger as ledger_io
@@ -73,6 +78,17 @@ DEFAULT_SPEC = {
     "target": {"db_table": "customer_analytics", "csv_path": "customer_analytics.csv"},
 }
 
+# The declared product summary spec: no customers, no checks of its own.
+PRODUCT_SPEC = {
+    "sources": {name: DEFAULT_SPEC["sources"][name] for name in ("products", "order_items", "orders")},
+    "filters": {"status": "cancelled", "quantity_max": 100},
+    "incremental": True,
+    "target": {"db_table": "product_analytics", "csv_path": "product_analytics.csv"},
+}
+
+# The day from which the bundled predictions look ahead.
+PREDICTION_DAY = dt.date(2025, 10, 1)
+
 
 def _lines(spark: SparkSession, base_dir: str):
     tables = load_tables(spark, base_dir)
@@ -200,7 +216,9 @@ def quality_report(spark: SparkSession, base_dir: str) -> DataFrame:
     targets = jobs.Targets(
         table=f"{out}/table", csv=f"{out}/csv", report=f"{out}/quality_report.json"
     )
-    outcome = jobs.run_outlier_job(tables, targets, REPORT_TIME, DEFAULT_PARAMS, summary=summary)
+    outcome = jobs.run_outlier_job(
+        tables, targets, REPORT_TIME, DEFAULT_PARAMS, summary=summary, layout=quality_ops.CONFIGURED
+    )
     if outcome["summary_rows"] > 0:
         return read_json_document(spark, targets.report, schemas.QUALITY_REPORT)
     return quality_ops.quality_report(summary, jobs.iso_timestamp(REPORT_TIME))
@@ -758,3 +776,74 @@ def customer_analytics_configured(spark: SparkSession, base_dir: str) -> DataFra
     settings = jobs.JobSettings(output_dir=out, target_table="configured_customer_summary",
                                 csv_filename="configured_customer_summary.csv")
     return jobs.run_configured(load_tables(spark, base_dir), settings, REPORT_TIME, DEFAULT_PARAMS)
+
+
+# ------------------------------------- sales judged by their order's state
+
+
+def build_sales_mart(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Clean customers, products and sale lines, and their checked summary; returns the lines."""
+    return mart.build_sales_mart(load_tables(spark, base_dir), run_folder(spark, "sales_mart"), DEFAULT_PARAMS)
+
+
+def run_declared_specs(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Both declared specs, per customer and per product, in one incremental run."""
+    out, ledger_path = _seeded_ledger(spark, base_dir, "run_declared_specs")
+    specs = [spec_io.JobSpec.parse(DEFAULT_SPEC), spec_io.JobSpec.parse(PRODUCT_SPEC)]
+    return spec_io.run_specs(
+        spark, load_tables(spark, base_dir), specs, out, ledger_path, REPORT_TIME, _fixed_clock(REPORT_TIME + RUN_LENGTH)
+    )
+
+
+def run_quality_reports(spark: SparkSession, base_dir: str) -> DataFrame:
+    """The quality reports of a full refresh and of the next incremental run."""
+    return report_jobs.write_quality_reports(
+        spark, load_tables(spark, base_dir), table_path(base_dir, "run_ledger"), run_folder(spark, "quality_reports"), REPORT_TIME, DEFAULT_PARAMS
+    )
+
+
+def month_close_restatement(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Revenue per order month as known at its close and as known now."""
+    return order_state.month_close_restatement(load_tables(spark, base_dir), DEFAULT_PARAMS)
+
+
+def status_change_counts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """How often orders change from one status to another, per month of landing."""
+    return order_state.status_change_counts(load_tables(spark, base_dir).orders)
+
+
+def customer_summary_history(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every past state of each customer's orders and revenue, stored as periods of days."""
+    target = f"{run_folder(spark, 'customer_summary_history')}/history"
+    replace_table(order_state.customer_summary_history(load_tables(spark, base_dir), DEFAULT_PARAMS), target)
+    return spark.read.parquet(target)
+
+
+def backfill_missed_orders(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Sales that no incremental run reads, added to the summary table."""
+    target = f"{run_folder(spark, 'backfill')}/customer_summary"
+    return backfill.backfill_missed_orders(spark, load_tables(spark, base_dir), table_path(base_dir, "run_ledger"), target, DEFAULT_PARAMS)
+
+
+def products_bought_together(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Pairs of products that share orders, and their lift over chance."""
+    tables, lines = _lines(spark, base_dir)
+    return basket_ops.products_bought_together(lines, tables, DEFAULT_PARAMS)
+
+
+def merge_duplicate_accounts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Orders and revenue per person, accounts with one e-mail address taken together; the map is stored."""
+    tables, lines = _lines(spark, base_dir)
+    target = f"{run_folder(spark, 'persons')}/person_map"
+    replace_table(account_ops.person_map(tables.customers), target)
+    return account_ops.person_totals(spark.read.parquet(target), lines, tables, DEFAULT_PARAMS)
+
+
+def repurchase_scores(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each customer's chance to buy in the coming quarter, and whether it did."""
+    return predictions.repurchase_scores(_lines(spark, base_dir)[1], PREDICTION_DAY)
+
+
+def forecast_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Units expected of each product in the coming quarter, and units sold."""
+    return predictions.product_demand(load_tables(spark, base_dir), PREDICTION_DAY, DEFAULT_PARAMS)

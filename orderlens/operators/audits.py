@@ -275,7 +275,8 @@ def input_audit_report(tables: ShopTables) -> DataFrame:
     return report.withColumn("blocking", F.col("violations") > 0)
 
 
-def _first_reason(checks: list[tuple[F.Column, str]]) -> F.Column:
+def first_reason(checks: list[tuple[F.Column, str]]) -> F.Column:
+    """Label of the first condition that holds; null if none does."""
     reason = F.lit(None).cast("string")
     for cond, label in reversed(checks):
         reason = F.when(F.coalesce(cond, F.lit(False)), F.lit(label)).otherwise(reason)
@@ -340,7 +341,7 @@ def quarantine_lines(
         salt_columns=["item_id", "order_id", "quantity"], how="left",
         hot_keys=lambda: tables.hot_keys("items", "product_id", params.hot_key_share),
     )
-    reason = _first_reason(
+    reason = first_reason(
         [
             (F.col("_copy"), "duplicate"),
             (F.col("_known_order").isNull(), "unknown_order"),
@@ -371,7 +372,7 @@ def quarantine_orders(tables: ShopTables, params: JobParams = JobParams()) -> Da
         salt_columns=["order_id", "ingested_at"], how="left",
         hot_keys=lambda: tables.hot_keys("orders", "customer_id", params.hot_key_share),
     )
-    reason = _first_reason(
+    reason = first_reason(
         [
             (F.col("_copy"), "duplicate"),
             (F.col("customer_id").isNull(), "missing_customer"),

@@ -107,14 +107,29 @@ def gate_fail_fast(summary: DataFrame) -> dict:
     }
 
 
-def quality_report(flagged: DataFrame, timestamp: str) -> DataFrame:
-    """The quality report as one row.
-
-    timestamp (ISO-8601 text of the run time), total_records, checks
-    (No_Nulls, Revenue_Positive, Unique_IDs), outliers_found and
-    flagged_outliers (customer_id, total_revenue), ascending by customer_id.
-    The outlier list holds every flagged row, as the report promises; the same
-    rows are also available as a distributed table through outlier_rows.
+# Layouts of the quality report, one per kind of run. Their names and keys are what readers of the files expect.
+CONFIGURED, FULL_REFRESH, INCREMENTAL = "configured", "full_refresh", "incremental"
+
+
+def _checks(names: tuple[str, str, str]) -> F.Column:
+    return F.struct(*[(F.col(c) == 0).alias(name) for c, name in zip(("nulls", "non_positive", "repeats"), names)])
+
+
+def quality_report(flagged: DataFrame, timestamp: str, layout: str = CONFIGURED) -> DataFrame:
+    """The quality report of an outlier-flagged summary as one row.
+
+    timestamp is ISO-8601 text of the run time. Layouts:
+
+    - configured: timestamp, total_records, checks (No_Nulls, Revenue_Positive,
+      Unique_IDs), outliers_found, flagged_outliers;
+    - full_refresh: etl_timestamp, total_records_checked, validation_results,
+      outlier_summary (count, details);
+    - incremental: timestamp, total_records, checks, flagged_outliers.
+
+    The last two name the checks No Nulls, Revenue > 0 and Unique IDs. The
+    outlier list holds customer_id and total_revenue of every flagged row,
+    ascending by customer_id, as the report promises; the same rows are also
+    available as a distributed table through outlier_rows.
     """
     outlier = F.struct(
         F.col("customer_id").cast("long").alias("customer_id"),
@@ -128,14 +143,20 @@ def quality_report(flagged: DataFrame, timestamp: str) -> DataFrame:
         count_true(F.col("is_outlier")).alias("outliers_found"),
         F.sort_array(F.collect_list(F.when(F.col("is_outlier"), outlier))).alias("flagged_outliers"),
     )
-    return agg.select(
-        F.lit(timestamp).alias("timestamp"),
-        F.col("total_records").cast("long"),
-        F.struct(
-            (F.col("nulls") == 0).alias("No_Nulls"),
-            (F.col("non_positive") == 0).alias("Revenue_Positive"),
-            (F.col("repeats") == 0).alias("Unique_IDs"),
-        ).alias("checks"),
-        F.col("outliers_found").cast("long"),
-        "flagged_outliers",
-    )
+    spelled = _checks((NO_NULLS, REVENUE_POSITIVE, UNIQUE_IDS))
+    columns = {
+        CONFIGURED: [
+            F.lit(timestamp).alias("timestamp"), F.col("total_records").cast("long"),
+            _checks(("No_Nulls", "Revenue_Positive", "Unique_IDs")).alias("checks"),
+            F.col("outliers_found").cast("long"), F.col("flagged_outliers"),
+        ],
+        FULL_REFRESH: [
+            F.lit(timestamp).alias("etl_timestamp"), F.col("total_records").cast("long").alias("total_records_checked"),
+            spelled.alias("validation_results"),
+            F.struct(F.col("outliers_found").cast("long").alias("count"), F.col("flagged_outliers").alias("details")).alias("outlier_summary"),
+        ],
+        INCREMENTAL: [
+            F.lit(timestamp).alias("timestamp"), F.col("total_records").cast("long"), spelled.alias("checks"), F.col("flagged_outliers"),
+        ],
+    }
+    return agg.select(*columns[layout])

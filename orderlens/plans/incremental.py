@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from orderlens.config import JobParams
 from orderlens.operators.lines import valid_lines
-from orderlens.operators.quality import quality_report, violation_counts
+from orderlens.operators.quality import INCREMENTAL, quality_report, violation_counts
 from orderlens.operators.summaries import product_summary
 from orderlens.plans.jobs import Targets, batch_summary, iso_timestamp
 from orderlens.sources import ledger as ledger_io
@@ -111,7 +111,7 @@ def run_checked_batch(
         results = _three_checks(batch, key, name)
         allowed = all(results[c] for c in checks)
         if report and targets.report:
-            write_json_document(quality_report(batch, iso_timestamp(run_start)), targets.report)
+            write_json_document(quality_report(batch, iso_timestamp(run_start), INCREMENTAL), targets.report)
         if allowed:
             if append:
                 _append_partition(batch, targets.table, watermark)

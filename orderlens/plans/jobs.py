@@ -19,6 +19,8 @@ from orderlens.operators.audits import input_audit_report
 from orderlens.operators.lines import valid_lines
 from orderlens.operators.outliers import flag_outliers
 from orderlens.operators.quality import (
+    CONFIGURED,
+    FULL_REFRESH,
     CheckFailed,
     all_checks_verdict,
     gate_fail_fast,
@@ -114,12 +116,17 @@ def customer_analytics_result(
     lines = valid_lines(tables, params)
     summary = materialize(customer_summary(lines, tables, params))
     try:
-        gate_fail_fast(summary)
+        load_checked(summary, targets)
     except CheckFailed as failure:
         return summary, str(failure)
+    return tables.items.sparkSession.read.parquet(targets.table), None
+
+
+def load_checked(summary: DataFrame, targets: Targets) -> None:
+    """Replace the table and the CSV if the summary passes all four checks; raise CheckFailed otherwise."""
+    gate_fail_fast(summary)
     replace_table(summary, targets.table)
     write_csv(summary, targets.csv, ["customer_id"])
-    return tables.items.sparkSession.read.parquet(targets.table), None
 
 
 def iso_timestamp(at: dt.datetime) -> str:
@@ -132,6 +139,7 @@ def run_outlier_job(
     run_at: dt.datetime,
     params: JobParams = JobParams(),
     summary: DataFrame | None = None,
+    layout: str = FULL_REFRESH,
 ) -> dict:
     """Summary with outliers: write the report (also on failure), load only if all checks pass.
 
@@ -152,7 +160,7 @@ def run_outlier_job(
         )
         allowed = bool(row["load_allowed"])
         if targets.report:
-            write_json_document(quality_report(summary, iso_timestamp(run_at)), targets.report)
+            write_json_document(quality_report(summary, iso_timestamp(run_at), layout), targets.report)
         if allowed:
             replace_table(summary, targets.table)
             write_csv(summary, targets.csv, ["customer_id"])
@@ -186,7 +194,7 @@ def write_split(marked: DataFrame, clean_path: str, quarantine_path: str) -> Non
     and the others, with their reason, to the quarantine table."""
     marked = marked.persist(StorageLevel.MEMORY_AND_DISK)
     try:
-        replace_table(marked.where(F.col("reason").isNull()), clean_path)
+        replace_table(marked.where(F.col("reason").isNull()).drop("reason"), clean_path)
         replace_table(marked.where(F.col("reason").isNotNull()), quarantine_path)
     finally:
         marked.unpersist()
@@ -288,7 +296,8 @@ def run_configured(
     table and CSV are replaced only when all three checks pass.
     """
     summary = materialize(batch_summary(tables, params))
-    run_outlier_job(tables, settings.targets(), run_at, params, summary=summary)
+    if not summary.isEmpty():
+        run_outlier_job(tables, settings.targets(), run_at, params, summary=summary, layout=CONFIGURED)
     return summary
 
 

@@ -1,5 +1,9 @@
 """Declarative job specs: named SQL sources, filters, an incremental switch,
-checks and targets, run as the customer summary job.
+checks and targets.
+
+A spec that declares customers among its sources is summarised per customer;
+one that declares sources without them has no names to show and is summarised
+per product.
 
 Spec layout (JSON or a dict):
 
@@ -21,10 +25,14 @@ import json
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from orderlens.config import JobParams
+from orderlens.operators.lines import valid_lines
+from orderlens.operators.summaries import product_summary
 from orderlens.plans.incremental import RunOutcome, crash_recorded, run_checked_batch
 from orderlens.plans.jobs import Targets, batch_summary
+from orderlens.session import materialize
 from orderlens.sources import ledger as ledger_io
 from orderlens.sources.tables import ShopTables, orders_since, scan_query
 
@@ -41,6 +49,11 @@ class JobSpec:
     table: str = "customer_analytics"
     csv: str = "customer_analytics.csv"
 
+    @property
+    def grain(self) -> str:
+        """What the summary has one row for: customer or product."""
+        return "customer" if "customers" in self.sources or not self.sources else "product"
+
     @classmethod
     def parse(cls, spec: dict | str) -> "JobSpec":
         if isinstance(spec, str):
@@ -73,16 +86,15 @@ def spec_tables(spark: SparkSession, raw: ShopTables, spec: JobSpec) -> ShopTabl
 
 
 def spec_batch(
-    spark: SparkSession, raw: ShopTables, spec: JobSpec, ledger_path: str
-) -> tuple[dt.datetime | None, DataFrame]:
-    """The spec's bookmark (None for a full refresh) and its five-column summary."""
-    tables = spec_tables(spark, raw, spec)
-    params = spec.params()
-    watermark = None
-    if spec.incremental:
-        watermark = ledger_io.last_success_watermark(spark, ledger_path, params.default_watermark)
+    spark: SparkSession, raw: ShopTables, spec: JobSpec, watermark: dt.datetime | None
+) -> DataFrame:
+    """The spec's summary over the orders dated after the watermark (None: over all)."""
+    tables, params = spec_tables(spark, raw, spec), spec.params()
+    if watermark is not None:
         tables = tables.with_orders(orders_since(tables.orders, watermark), subset=True)
-    return watermark, batch_summary(tables, params)
+    if spec.grain == "product":
+        return product_summary(valid_lines(tables, params), tables, params)
+    return batch_summary(tables, params)
 
 
 def run_spec(
@@ -93,15 +105,45 @@ def run_spec(
     ledger_path: str,
     run_start: dt.datetime,
     clock=None,
+    watermark: dt.datetime | None = None,
 ) -> tuple[RunOutcome, DataFrame]:
-    """Run the spec: gate on its checks, append (incremental) or replace, export CSV."""
+    """Run the spec: gate on its checks, append (incremental) or replace, export CSV.
+
+    The bookmark of an incremental spec comes from the ledger unless one is given.
+    """
     clock = clock or dt.datetime.now
     with crash_recorded(spark, ledger_path, run_start, clock, record=spec.incremental):
-        watermark, batch = spec_batch(spark, raw, spec, ledger_path)
+        if spec.incremental and watermark is None:
+            watermark = ledger_io.last_success_watermark(spark, ledger_path, spec.params().default_watermark)
+        batch = materialize(spec_batch(spark, raw, spec, watermark if spec.incremental else None))
     targets = Targets(table=f"{base_dir}/{spec.table}", csv=f"{base_dir}/{spec.csv}")
     outcome = run_checked_batch(
         spark, batch, targets, ledger_path, run_start, clock,
         watermark or run_start, append=spec.incremental, report=False,
-        checks=spec.checks, record=spec.incremental,
+        key=f"{spec.grain}_id", name=f"{spec.grain}_name", checks=spec.checks, record=spec.incremental,
     )
     return outcome, batch
+
+
+def run_specs(
+    spark: SparkSession, raw: ShopTables, specs: list[JobSpec], base_dir: str, ledger_path: str, run_start: dt.datetime, clock=None
+) -> DataFrame:
+    """Run several specs as one incremental run and return one row for each.
+
+    All start from the bookmark that stood before the run, so the first one's
+    ledger row does not hide orders from the next. Each has a ledger row of its
+    own, started one microsecond after the one before it.
+
+    Returns target_table, summary_rows, total_revenue, checks_passed and rows_loaded.
+    """
+    watermark = ledger_io.last_success_watermark(spark, ledger_path, JobParams().default_watermark)
+    rows = None
+    for number, spec in enumerate(specs):
+        start = run_start + dt.timedelta(microseconds=number)
+        outcome, batch = run_spec(spark, raw, spec, base_dir, ledger_path, start, clock, watermark)
+        row = batch.agg(F.count(F.lit(1)).alias("summary_rows"), F.coalesce(F.sum("total_revenue"), F.lit(0.0)).alias("total_revenue")).select(
+            F.lit(spec.table).alias("target_table"), "summary_rows", "total_revenue",
+            F.lit(outcome.load_allowed).alias("checks_passed"), F.lit(outcome.rows_loaded).cast("long").alias("rows_loaded"),
+        )
+        rows = row if rows is None else rows.unionByName(row)
+    return rows
