@@ -20,8 +20,8 @@ from orderlens.functions.columns import money, ntz_literal, revenue_sum
 from orderlens.operators import upserts
 from orderlens.operators.lines import valid_lines
 from orderlens.session import materialize
-from orderlens.sources import schemas
-from orderlens.sources.sinks import append_by_name, replace_table
+from orderlens.sources.ledger import read_ledger
+from orderlens.sources.sinks import replace_table
 from orderlens.sources.tables import ShopTables
 
 
@@ -72,33 +72,34 @@ def run_landing_batches(
     last_run: dt.datetime,
     params: JobParams = JobParams(),
 ) -> DataFrame:
-    """Run every daily landing batch from first_run to last_run; return the target.
+    """Run every daily landing batch from first_run to last_run; return the target's rows.
 
-    Each run's rows land in the target partition of its run day, and each run
-    appends one ledger row (start, end = start, customer rows loaded,
-    'success'). Re-running replaces the runs' partitions.
+    The target is partitioned by run day, the ledger by month. Every run writes
+    both: a row without customer marks a run in the target, and the ledger gets
+    start, end (= start), customer rows loaded and 'success'. So a repeated run
+    replaces all it wrote before, also when it finds no sales any more.
     """
     # Stored once: the range partitioning below samples its input before
     # shuffling it, and must not compute the batches twice.
     totals = materialize(landing_batch_totals(tables, first_run, last_run, params))
-    _write_batches(totals.withColumn("run_day", F.to_date("run_start")), target, "run_day", "customer_id")
-    written = spark.read.parquet(target)
     runs = spark.range(1).select(
         F.explode(
             F.sequence(ntz_literal(first_run), ntz_literal(last_run), F.expr("INTERVAL 1 DAY"))
-        ).alias("start_time")
-    )
-    per_run = written.groupBy(F.col("run_start").alias("start_time")).agg(
-        F.count(F.lit(1)).alias("rows_processed")
+        ).alias("run_start")
     )
-    ledger_rows = runs.join(per_run, "start_time", "left").select(
-        "start_time",
-        F.col("start_time").alias("end_time"),
-        F.coalesce(F.col("rows_processed"), F.lit(0)).cast("long").alias("rows_processed"),
-        F.lit("success").alias("status"),
+    marked = totals.unionByName(runs, allowMissingColumns=True).withColumn("run_day", F.to_date("run_start"))
+    _write_batches(marked, target, "run_day", "customer_id")
+    written = spark.read.parquet(target)
+    in_range = F.col("start_time").between(ntz_literal(first_run), ntz_literal(last_run))
+    ledger_rows = written.groupBy(F.col("run_start").alias("start_time")).agg(F.count("customer_id").alias("rows_processed")).where(in_range).select(
+        "start_time", F.col("start_time").alias("end_time"), "rows_processed", F.lit("success").alias("status")
     )
-    append_by_name(ledger_rows.select(*schemas.RUN_LEDGER.fieldNames()), ledger_path)
-    return written.select("run_start", "customer_id", "total_orders", "total_revenue")
+    # Other runs of the first and last month stay in the ledger. They are stored before their month is replaced.
+    month = F.to_date(F.date_trunc("month", "start_time"))
+    same_months = month.between(F.lit(first_run.date().replace(day=1)), F.lit(last_run.date()))
+    others = materialize(read_ledger(spark, ledger_path).where(~in_range & same_months))
+    _write_batches(ledger_rows.unionByName(others).withColumn("run_month", month), ledger_path, "run_month", "start_time")
+    return written.where(F.col("customer_id").isNotNull()).select("run_start", "customer_id", "total_orders", "total_revenue")
 
 
 def run_totals_upsert(

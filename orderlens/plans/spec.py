@@ -1,9 +1,8 @@
 """Declarative job specs: named SQL sources, filters, an incremental switch,
 checks and targets.
 
-A spec that declares customers among its sources is summarised per customer;
-one that declares sources without them has no names to show and is summarised
-per product.
+A spec that declares products but no customers among its sources is summarised
+per product, every other one per customer.
 
 Spec layout (JSON or a dict):
 
@@ -52,7 +51,7 @@ class JobSpec:
     @property
     def grain(self) -> str:
         """What the summary has one row for: customer or product."""
-        return "customer" if "customers" in self.sources or not self.sources else "product"
+        return "product" if "products" in self.sources and "customers" not in self.sources else "customer"
 
     @classmethod
     def parse(cls, spec: dict | str) -> "JobSpec":

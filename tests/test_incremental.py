@@ -63,7 +63,7 @@ def test_failed_check_loads_nothing_and_keeps_the_bookmark(spark, scratch):
     assert table_rows(spark, scratch) == [(1, 1, 20.0)]
     assert ledger_io.last_success_watermark(spark, f"{scratch}/ledger") == T(2024, 1, 2, 9)
     report = spark.read.json(f"{scratch}/report").first()
-    assert report["checks"]["No_Nulls"] is False
+    assert report["checks"]["No Nulls"] is False
 
 
 def test_retry_after_crash_between_load_and_ledger_adds_no_copy(spark, scratch, monkeypatch):

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from orderlens.config import JobParams
 from orderlens.operators import upserts
 from orderlens.plans import jobs, landing
+from orderlens.sources import ledger as ledger_io
 from orderlens.sources.tables import load_tables
 
 from .compare import rows_of
@@ -65,7 +66,22 @@ def test_landing_batch_rerun_replaces_its_partition(spark, tiny_dir, scratch):
     again = rows_of(landing.run_landing_batches(spark, tables, target, ledger, first, last))
     assert once == again
     runs = (last - first).days + 1
-    assert spark.read.parquet(ledger).count() == 2 * runs
+    recorded = ledger_io.read_ledger(spark, ledger)
+    assert recorded.count() == recorded.select("start_time").distinct().count() == runs
+    assert recorded.agg(F.sum("rows_processed")).first()[0] == len(once)
+
+
+def test_a_repeated_landing_run_without_orders_empties_its_batch_only(spark, tiny_dir, scratch):
+    tables = load_tables(spark, tiny_dir)
+    target, ledger = f"{scratch}/batches", f"{scratch}/ledger"
+    first, last = dt.datetime(2025, 3, 1, 2), dt.datetime(2025, 3, 20, 2)
+    landing.run_landing_batches(spark, tables, target, ledger, first, last)
+    again = dt.datetime(2025, 3, 10, 2)
+    none = tables.with_orders(tables.orders.limit(0))
+    left = landing.run_landing_batches(spark, none, target, ledger, again, last)
+    assert 0 < left.count() == left.where(F.col("run_start") < F.lit(again)).count()
+    rows = {r["start_time"]: r["rows_processed"] for r in ledger_io.read_ledger(spark, ledger).collect()}
+    assert len(rows) == 20 and sum(rows.values()) == left.count() and rows[last] == 0
 
 
 def test_input_audit_blocks_on_request(spark, tiny_dir, scratch):
