@@ -9,13 +9,14 @@ from orderlens.config import JobParams
 from orderlens.operators.order_state import missed_sales
 from orderlens.plans.incremental import BATCH_KEY
 from orderlens.sources import ledger as ledger_io
+from orderlens.sources.sinks import append_batch, read_target
 from orderlens.sources.tables import ShopTables
 
 BACKFILL = "backfill"
 
 
 def backfill_missed_orders(
-    spark: SparkSession, tables: ShopTables, ledger_path: str, target: str, params: JobParams = JobParams()
+    spark: SparkSession, tables: ShopTables, ledger_path: str, target, params: JobParams = JobParams()
 ) -> DataFrame:
     """Write the missed sales as a batch of their own and return them.
 
@@ -24,8 +25,5 @@ def backfill_missed_orders(
     the incremental runs stays where it is.
     """
     missed = missed_sales(tables, ledger_io.read_ledger(spark, ledger_path), params)
-    (
-        missed.withColumn(BATCH_KEY, F.lit(BACKFILL)).write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic").partitionBy(BATCH_KEY).parquet(target)
-    )
-    return spark.read.parquet(target).where(F.col(BATCH_KEY) == BACKFILL).select(*missed.columns)
+    append_batch(missed.withColumn(BATCH_KEY, F.lit(BACKFILL)), target, BATCH_KEY)
+    return read_target(spark, target).where(F.col(BATCH_KEY) == BACKFILL).select(*missed.columns)

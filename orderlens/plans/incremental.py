@@ -26,7 +26,7 @@ from orderlens.operators.quality import INCREMENTAL, quality_report, violation_c
 from orderlens.operators.summaries import product_summary
 from orderlens.plans.jobs import Targets, batch_summary, iso_timestamp
 from orderlens.sources import ledger as ledger_io
-from orderlens.sources.sinks import replace_table, write_csv, write_json_document
+from orderlens.sources.sinks import append_batch, replace_table, write_csv, write_json_document
 from orderlens.sources.tables import ShopTables, orders_since
 
 BATCH_KEY = "batch_watermark"
@@ -45,15 +45,9 @@ class RunOutcome:
     batch: DataFrame | None = None
 
 
-def _append_partition(df: DataFrame, path: str, key_value: dt.datetime) -> None:
-    """Write df as the partition of `path` for one batch key, replacing only that partition."""
-    keyed = df.withColumn(BATCH_KEY, F.lit(key_value.strftime("%Y%m%dT%H%M%S")))
-    (
-        keyed.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH_KEY)
-        .parquet(path)
-    )
+def _append_partition(df: DataFrame, table, key_value: dt.datetime) -> None:
+    """Write df as the batch of one key, replacing only that batch."""
+    append_batch(df.withColumn(BATCH_KEY, F.lit(key_value.strftime("%Y%m%dT%H%M%S"))), table, BATCH_KEY)
 
 
 def _three_checks(summary: DataFrame, key: str, name: str) -> dict:

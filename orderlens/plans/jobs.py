@@ -34,16 +34,17 @@ from orderlens.operators.summaries import (
     top_category,
 )
 from orderlens.session import materialize
-from orderlens.sources.sinks import replace_table, write_csv, write_json_document
+from orderlens.sources.jdbc import DatabaseTable
+from orderlens.sources.sinks import read_target, replace_table, write_csv, write_json_document
 from orderlens.sources.schemas import RAW_TABLES
 from orderlens.sources.tables import ORDER_MONTH, ShopTables, read_raw
 
 
 @dataclass(frozen=True)
 class Targets:
-    """Where a job loads its result: a table folder, a CSV export, a report."""
+    """Where a job loads its result: a table (folder or DatabaseTable), a CSV export, a report."""
 
-    table: str
+    table: str | DatabaseTable
     csv: str
     report: str | None = None
 
@@ -119,7 +120,7 @@ def customer_analytics_result(
         load_checked(summary, targets)
     except CheckFailed as failure:
         return summary, str(failure)
-    return tables.items.sparkSession.read.parquet(targets.table), None
+    return read_target(tables.items.sparkSession, targets.table), None
 
 
 def load_checked(summary: DataFrame, targets: Targets) -> None:

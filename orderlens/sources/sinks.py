@@ -1,7 +1,8 @@
 """Writers for target tables, CSV exports, JSON reports and the run ledger.
 
-Target tables are Parquet folders addressed by path. Every writer runs on the
-executors; nothing is gathered on the driver.
+Target tables are Parquet folders addressed by path, or tables of a database
+(jdbc.DatabaseTable). Every writer runs on the executors; nothing is gathered on
+the driver.
 """
 
 from __future__ import annotations
@@ -27,9 +28,29 @@ CSV_OPTIONS = {
 }
 
 
-def replace_table(df: DataFrame, path: str) -> None:
-    """Replace the table at `path` with df's rows and schema."""
-    df.write.mode("overwrite").parquet(path)
+def replace_table(df: DataFrame, table) -> None:
+    """Replace a table, given by path or as a DatabaseTable, with df's rows."""
+    if isinstance(table, str):
+        df.write.mode("overwrite").parquet(table)
+    else:
+        table.replace(df)
+
+
+def append_batch(df: DataFrame, table, key: str) -> None:
+    """Add a batch, whose rows agree in column `key`, to a table; an earlier load of the same batch is replaced."""
+    if isinstance(table, str):
+        (
+            df.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(key)
+            .parquet(table)
+        )
+    else:
+        table.append_batch(df, key)
+
+
+def read_target(spark: SparkSession, table) -> DataFrame:
+    return spark.read.parquet(table) if isinstance(table, str) else table.read(spark)
 
 
 def table_exists(spark: SparkSession, path: str) -> bool:

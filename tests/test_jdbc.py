@@ -1,4 +1,4 @@
-"""Database sources: range-split reads and conforming of database column names.
+"""Database sources and targets: range-split reads, database column names, staged loads.
 
 Spark's JDBC reader is replaced by a recorder that serves the Parquet tables,
 so the test checks what the source asks Spark for (which tables, which splits,
@@ -8,18 +8,23 @@ any connection.
 
 from __future__ import annotations
 
+import datetime as dt
 import re
 
 import pytest
 from pyspark.sql import functions as F
-from pyspark.sql.readwriter import DataFrameReader
+from pyspark.sql.readwriter import DataFrameReader, DataFrameWriter
 
 from orderlens.operators import lines as line_ops
 from orderlens.operators import summaries
+from orderlens.operators.quality import CheckFailed
+from orderlens.plans.incremental import run_customer_analytics_incremental
+from orderlens.plans.jobs import Targets, batch_summary, run_customer_analytics
 from orderlens.sources import jdbc
-from orderlens.sources.tables import load_tables
+from orderlens.sources.tables import load_tables, orders_since
 
 from .compare import rows_of
+from .fixtures import edge_case_tables
 
 URL = "jdbc:example://db.invalid/shop"
 BOUNDS_QUERY = re.compile(r'MIN\("(\w+)"\).*FROM (\w+)\)')
@@ -91,3 +96,86 @@ def test_database_tables_give_the_same_summary(spark, recorded_reads):
         return summaries.customer_summary(line_ops.valid_lines(tables), tables)
 
     assert rows_of(summary(db)) == rows_of(summary(files))
+
+
+NAMES = {"shop_customers": "customers", "shop_products": "products", "shop_orders": "orders", "shop_order_items": "order_items"}
+
+
+def test_the_source_database_needs_no_landing_time_and_filters_by_the_bookmark_itself(spark, small_dir, monkeypatch):
+    """The database's own layout: plain table names, ids of another type, no ingested_at."""
+    files, calls = load_tables(spark, small_dir), []
+    new = files.orders.where("order_date >= '2025-10-31'")
+    ids = ("order_id", "item_id")
+
+    def fake_jdbc(self, url, table, column=None, lowerBound=None, upperBound=None, numPartitions=None, predicates=None, properties=None):
+        calls.append((table, column, numPartitions))
+        if "MIN(" in table:
+            return spark.createDataFrame([(1, 9)], "lo int, hi int")
+        df = {
+            "customers": files.customers, "products": files.products,
+            "(SELECT * FROM orders WHERE order_date >= DATE '2025-10-31') new_orders": new,
+            "(SELECT * FROM order_items WHERE order_id IN (SELECT order_id FROM orders WHERE order_date >= DATE '2025-10-31')) new_lines":
+                files.items.join(new.select("order_id").distinct(), "order_id", "left_semi"),
+        }[table].drop("ingested_at")
+        return df.select(*[F.col(c).cast("decimal(18,0)").alias(c) if c in ids else F.col(c) for c in df.columns])
+
+    monkeypatch.setattr(DataFrameReader, "jdbc", fake_jdbc)
+    since = dt.datetime(2025, 10, 30, 2)
+    db = jdbc.load_database_tables(spark, URL, names=NAMES, num_partitions=3, since=since)
+    assert [(c, n) for t, c, n in calls if t.startswith("(SELECT *")] == [("order_id", 3), ("item_id", 3)]
+    assert db.orders.schema == files.orders.schema and db.orders.where("ingested_at IS NOT NULL").count() == 0
+    expected = files.with_orders(orders_since(files.orders, since))
+    assert rows_of(batch_summary(db)) == rows_of(batch_summary(expected)) != []
+
+
+@pytest.fixture()
+def recorded_loads(monkeypatch):
+    """What the target is asked to do, in order: staged rows, then the statements of each transaction."""
+    steps, broken = [], []
+
+    def write(self, url, table, mode=None, properties=None):
+        steps.append(("staged", table, self._df.count()))
+
+    def transaction(self, spark, statements):
+        if broken and "INSERT" in statements[-1]:
+            raise RuntimeError(broken.pop())
+        steps.append(("done", *statements))
+
+    monkeypatch.setattr(DataFrameWriter, "jdbc", write)
+    monkeypatch.setattr(jdbc.DatabaseTable, "_transaction", transaction)
+    return steps, broken
+
+
+def test_a_full_refresh_loads_a_staging_table_and_switches_in_one_transaction(spark, scratch, recorded_loads, monkeypatch):
+    steps, _ = recorded_loads
+    monkeypatch.setattr(jdbc.DatabaseTable, "read", lambda self, spark: spark.range(0))
+    target = jdbc.DatabaseTable(URL, "customer_analytics")
+    run_customer_analytics(edge_case_tables(spark), Targets(target, f"{scratch}/csv"))
+    (_, staging, rows), (_, create, clear, insert), (_, drop) = steps
+    assert staging.startswith("customer_analytics_") and rows == 3
+    assert create == f"CREATE TABLE IF NOT EXISTS customer_analytics AS SELECT * FROM {staging} WHERE 1 = 0"
+    assert clear == "DELETE FROM customer_analytics" and insert.endswith(f"FROM {staging}")
+    assert drop == f"DROP TABLE IF EXISTS {staging}"
+
+
+def test_a_failed_gate_never_reaches_the_database(spark, scratch, recorded_loads):
+    tables = edge_case_tables(spark)
+    tables.customers = tables.customers.withColumn("customer_name", F.lit(None).cast("string"))
+    with pytest.raises(CheckFailed):
+        run_customer_analytics(tables, Targets(jdbc.DatabaseTable(URL, "customer_analytics"), f"{scratch}/csv"))
+    assert recorded_loads[0] == []
+
+
+def test_a_retried_batch_replaces_itself(spark, scratch, recorded_loads):
+    steps, broken = recorded_loads
+    broken.append("made-up loss of the connection")
+    start, targets = dt.datetime(2024, 1, 4, 9), Targets(jdbc.DatabaseTable(URL, "summary"), f"{scratch}/csv")
+
+    def run():
+        return run_customer_analytics_incremental(spark, edge_case_tables(spark), targets, f"{scratch}/ledger", start, clock=lambda: start)
+
+    with pytest.raises(RuntimeError):
+        run()
+    assert [s[0] for s in steps] == ["staged", "done"] and steps[-1][1].startswith("DROP TABLE IF EXISTS summary_")
+    assert run().rows_loaded == 4
+    assert steps[3][2] == "DELETE FROM summary WHERE batch_watermark = '20000101T000000'"
