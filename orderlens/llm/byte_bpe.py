@@ -28,6 +28,7 @@ from orderlens.llm.words import ragged
 
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LONG = 512
+PIECES_KEPT = 250_000  # about 50 MB in each worker
 NONE = np.int32(2**31 - 1)
 # Unicode white space. A space before a word belongs to it, so text can be cut
 # into these runs first and the split pattern only has to see each distinct run.
@@ -48,7 +49,7 @@ class ByteBpe:
             tokens[rank] = token
         self.token_bytes = np.frombuffer(b"".join(tokens), dtype=np.uint8)
         self.token_ends = np.concatenate([[0], np.cumsum([len(t) for t in tokens])])
-        self.table = PieceTable(self._encode_runs)
+        self.table = PieceTable(self._encode_runs, limit=PIECES_KEPT)
 
     def _hash_pairs(self) -> None:
         """Open hash table from (left id, right id) to the rank of the joined bytes."""
@@ -209,23 +210,19 @@ def token_digests(docs: DataFrame, rank_file: bytes, keep_ids: bool = False) ->
         coder = _coder(shared.value)
         for batch in batches:
             texts = batch.column("text").fill_null("").to_pylist()
-            counts, ids_sha, text_sha, kept = [], [], [], []
             for start, end in slices(texts):
                 ids, bounds = coder.encode(texts[start:end])
                 data, ends = coder.decode(ids, bounds)
                 ids = ids.astype("<u4", copy=False)
-                counts.append(np.diff(bounds))
-                ids_sha += [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])]
+                columns = {
+                    "doc_id": batch.column("doc_id").slice(start, end - start),
+                    "n_tokens": np.diff(bounds),
+                    "ids_sha256": [hashlib.sha256(ids[a:b]).hexdigest() for a, b in zip(bounds, bounds[1:])],
+                    "decoded_sha256": [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])],
+                }
                 if keep_ids:
-                    kept.append(pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.astype(np.int32))))
-                text_sha += [hashlib.sha256(data[a:b]).hexdigest() for a, b in zip(ends, ends[1:])]
-            if not texts:
-                continue
-            columns = [batch.column("doc_id"), pa.array(np.concatenate(counts)), pa.array(ids_sha), pa.array(text_sha)]
-            names = ["doc_id", "n_tokens", "ids_sha256", "decoded_sha256"]
-            if keep_ids:
-                columns, names = [*columns, pa.concat_arrays(kept)], [*names, "ids"]
-            yield pa.RecordBatch.from_arrays(columns, names)
+                    columns["ids"] = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
+                yield pa.RecordBatch.from_pydict(columns)
 
     layout = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(digests, layout + ", ids array<int>" * keep_ids)

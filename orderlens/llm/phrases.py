@@ -23,11 +23,11 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from orderlens.llm.bitmap import bit_map, held
 from orderlens.llm.store import stored
 from orderlens.llm.words import mix, ragged
 
 SLICE_BYTES = 1 << 21
-MAP_BITS = 27  # the bit map takes 16 MB, whatever the corpus
 
 # Bytes within words, white space between the words of a piece, and the marks and line ends between pieces.
 _WORD, _GAP, _BREAK = 0, 1, 2
@@ -129,11 +129,6 @@ def _language_hash(language: str) -> np.uint64:
     return np.uint64(int.from_bytes(language.encode(), "little") * 0x9E3779B97F4A7C15 % (1 << 61) + 1)
 
 
-def _held(bits: np.ndarray, hashes: np.ndarray) -> np.ndarray:
-    at = hashes >> np.uint64(64 - MAP_BITS)
-    return (bits[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
-
-
 def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataFrame:
     """lang, phrase and its count, partly summed; only phrases whose two parts are in the bit map."""
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
@@ -148,7 +143,7 @@ def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataF
                     starts, lengths, words, pieces = _words(data, offsets)
                     whole = pieces[: max(0, len(words) - length + 1)] == pieces[length - 1 :]
                     if bits is not None:
-                        known = _held(bits, _hashes(words, length - 1, salt))
+                        known = held(bits, _hashes(words, length - 1, salt))
                         whole &= known[: len(whole)] & known[1 : len(whole) + 1]
                     at = np.flatnonzero(whole)
                     _, first, n = np.unique(_hashes(words, length, salt)[at], return_index=True, return_counts=True)
@@ -159,8 +154,8 @@ def _counted(texts: DataFrame, length: int, shorter: np.ndarray | None) -> DataF
     return texts.mapInArrow(count, "lang string, phrase string, a long")
 
 
-def _bit_map(phrases: DataFrame, length: int) -> np.ndarray:
-    """A bit for every phrase of `length` words. Spark joins the bits, so at most 2^MAP_BITS / 64 numbers come here."""
+def _phrase_map(phrases: DataFrame, length: int) -> np.ndarray:
+    """The bit map of phrases of `length` words."""
 
     def hashed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -168,13 +163,7 @@ def _bit_map(phrases: DataFrame, length: int) -> np.ndarray:
             words = np.concatenate([np.empty(0, dtype=np.uint64), *(_words(*part)[2] for part in _slices(batch.column("phrase"), 1))])
             yield pa.RecordBatch.from_arrays([pa.array(_joined([words[j::length] for j in range(length)], languages).view(np.int64))], ["hash"])
 
-    at = F.shiftrightunsigned("hash", 64 - MAP_BITS)
-    words = phrases.select("lang", "phrase").mapInArrow(hashed, "hash long").groupBy(F.shiftright(at, 6).alias("word")).agg(
-        F.bit_or(F.call_function("shiftleft", F.lit(1).cast("long"), at.bitwiseAND(63).cast("int"))).alias("bits")
-    ).toArrow()
-    bits = np.zeros(1 << (MAP_BITS - 6), dtype=np.int64)
-    bits[words.column("word").to_numpy()] = words.column("bits").to_numpy()
-    return bits.view(np.uint8)
+    return bit_map(phrases.select("lang", "phrase").mapInArrow(hashed, "hash long"), "hash")
 
 
 def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFrame:
@@ -193,7 +182,7 @@ def phrase_counts(docs: DataFrame, least: int = 100, longest: int = 5) -> DataFr
     for length in range(2, longest + 1):
         shorter = levels[-1]
         counted = (
-            _counted(texts, length, _bit_map(shorter, length - 1)).groupBy("lang", "phrase")
+            _counted(texts, length, _phrase_map(shorter, length - 1)).groupBy("lang", "phrase")
             .agg(F.sum("a").alias("a")).where(F.col("a") >= least)
         )
         in_prefix_order = shorter.select("lang", F.col("phrase").alias("head"), F.array_append("lefts", F.col("a")).alias("lefts"))

@@ -24,7 +24,6 @@ from pyspark.sql import functions as F
 from orderlens.llm.words import hashed_words
 
 LABELLED_ROWS = 20_000
-LEXICON = 50_000
 PRIOR = 50.0
 NO_PASSAGE = -10.0
 SURE = 2.0
@@ -141,8 +140,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> ToxicM
     """Learn from at most `rows` labelled documents, chosen by a hash of their id.
 
     labels has doc_id and toxic (0 or 1; null rows are left out, and of
-    repeated ids the larger label counts). Kept are at most LEXICON words that lean
-    towards toxic documents surely and by far: weaker leanings are mostly those
+    repeated ids the larger label counts). Kept are the words, of these
+    documents only, that lean towards toxic ones surely and by far: weaker leanings are mostly those
     of a language or a topic, which add up over long clean texts. Without toxic or without clean
     documents there is nothing to learn, and every text scores the share of
     toxic labels, or 0 without labels.
@@ -160,8 +159,9 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = LABELLED_ROWS) -> ToxicM
         prior = (toxic + clean) * (PRIOR / (bad + good))
         odds = F.log((toxic + prior) / (bad + PRIOR - toxic - prior)) - F.log((clean + prior) / (good + PRIOR - clean - prior))
         sureness = odds / F.sqrt(1 / (toxic + prior) + 1 / (clean + prior))
-        leaning = _word_counts(labelled).where(toxic >= 2).select("word", odds.alias("odds"), sureness.alias("sure"), "toxic", "clean")
-        lexicon = leaning.where((F.col("sure") > SURE) & (F.col("odds") > LEAN)).orderBy(F.desc("sure"), "word").limit(LEXICON).toPandas()
+        telling = (toxic >= 2) & (toxic + clean < bad + good)  # a word of every text tells nothing
+        leaning = _word_counts(labelled).where(telling).select("word", odds.alias("odds"), sureness.alias("sure"), "toxic", "clean")
+        lexicon = leaning.where((F.col("sure") > SURE) & (F.col("odds") > LEAN)).toPandas()
         words = lexicon["word"].to_numpy(dtype=np.int64).view(np.uint64)
         order = np.argsort(words)
         model = ToxicModel(words[order], lexicon["odds"].to_numpy(dtype=float)[order], cost=0.02)
