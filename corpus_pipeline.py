@@ -19,7 +19,8 @@ from orderlens.llm.store import stored
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Documents that are probably not toxic, judged by a model learnt from all labels."""
     model = toxicity.fit(docs, spark.read.parquet(f"{sf_dir}/labels.parquet"))
-    return toxicity.with_surprise(docs, model, keep=docs.columns).where(F.col("score") < TOXIC_SCORE).select(docs.columns)
+    rows = docs.select(F.struct("*").alias("row"), "text")  # one column, so that no name can clash
+    return toxicity.with_surprise(rows, model, keep=["row"]).where(F.col("score") < TOXIC_SCORE).select("row.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
