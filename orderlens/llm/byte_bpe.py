@@ -223,6 +223,8 @@ def token_digests(docs: DataFrame, rank_file: bytes, keep_ids: bool = False) ->
                 if keep_ids:
                     columns["ids"] = pa.ListArray.from_arrays(pa.array(bounds.astype(np.int32)), pa.array(ids.view(np.int32)))
                 yield pa.RecordBatch.from_pydict(columns)
+        coder.table.clear()  # the worker lives on, and the next task may need the memory
+        pa.default_memory_pool().release_unused()
 
     layout = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
     return docs.select("doc_id", "text").mapInArrow(digests, layout + ", ids array<int>" * keep_ids)

@@ -36,9 +36,9 @@ class PieceTable:
 
     def __init__(self, encode: Callable[[list], tuple[np.ndarray, np.ndarray]], limit: int = 1_200_000):
         self.encode, self.limit = encode, limit
-        self._clear()
+        self.clear()
 
-    def _clear(self) -> None:
+    def clear(self) -> None:
         self.slots = _Slots()
         self.ids = np.empty(1 << 16, dtype=np.uint32)
         self.ends = np.zeros(1 << 16, dtype=np.int64)
@@ -59,7 +59,7 @@ class PieceTable:
     def lookup(self, texts: list[list]) -> tuple[np.ndarray, np.ndarray]:
         """Ids of texts, each given as its pieces: (all ids, bounds per text)."""
         if len(self.slots) > self.limit:
-            self._clear()
+            self.clear()
         bounds = np.concatenate([[0], np.cumsum([len(pieces) for pieces in texts], dtype=np.int64)])
         flat = itertools.chain.from_iterable(texts)
         slots = np.fromiter(map(self.slots.__getitem__, flat), dtype=np.int64, count=int(bounds[-1]))

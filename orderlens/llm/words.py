@@ -121,6 +121,9 @@ def hashed_words(column: pa.Array, opening: int = 0) -> Iterator[tuple]:
         else:
             yield row, *_hash(part, offsets[row : end + 1] - offsets[row], opening)
         row = end
+    if len(data) > SLICE_BYTES:  # a worker would keep its largest batch's memory, which the executor needs, too
+        del column, raw, data, part
+        pa.default_memory_pool().release_unused()
 
 
 def shingles(hashes: np.ndarray, bounds: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
