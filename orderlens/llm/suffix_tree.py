@@ -1,244 +1,304 @@
 """Scoring of texts by a probabilistic suffix tree over words.
 
-A state of the tree is a context: the words before the next one, back to the
-nearest word that is not among the most common ones, MAX_CONTEXT at most. So
-contexts are as long as they need to be to tell something. The root is the
-distribution of single words. A context is retained if it predicts its own next
-words better than the root, each one judged by the others: what followed it
-only once counts against it. Retained states take DISCOUNT off every count and
-pass that share on to the root, so all probabilities add up to one.
-
-The tree grows with the corpus, so no machine holds it. Texts are read in
-blocks. A block asks for the counts of its distinct words, and for the states
-of its distinct (context, next word) pairs, in sorted arrays that are cut by
-leading hash bits. One task answers all blocks' questions about one range of
-hashes, and the answers go back to the blocks. Contexts are told apart by 40
-hash bits and the next words of one context by 24.
+A state of the tree is a context: the last words before the next one. It holds
+how often which words followed. Contexts of every length are tried, shortest
+first. One is retained if its distribution of next words diverges enough from
+that of its longest retained suffix. A text's words are scored by the longest
+retained suffix of what precedes them. A state takes DISCOUNT off its counts and
+passes the share this frees on to its suffix, down to the root, the distribution
+of single words. So all probabilities add up to one.
+
+The tree grows with the corpus, and no machine holds it. It is cut in two:
+
+- The crown has the contexts of frequent words only. It keeps next words whose
+  run with the context makes up RUN_SHARE of all words or more. So it has at most
+  1 / RUN_SHARE entries per length, and every task gets a copy.
+- Every other context goes back to the nearest word that is not frequent. All
+  places behind it, with all longer contexts that end in it, go to one task. No such
+  branch can hold more than FREQUENT_SHARE of all places.
+
+Words rarer than RUN_SHARE share one class as next words. Within it, they keep the
+proportions that they have at the root. As parts of contexts they stay apart.
+
+Nothing depends on how Spark splits the input, so a pass may read other splits
+than the one before.
 """
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from orderlens.llm.bitmap import bit_map, held
 from orderlens.llm.store import stored
 from orderlens.llm.words import hashed_words, mix
 
-MAX_CONTEXT = 3
-COMMON_SHARE = 1e-4
+FREQUENT_SHARE = 1e-5
+RUN_SHARE = 1e-6
+CROWN_DEPTH = 2
+LEAST_SEEN = 4
 DISCOUNT = 0.5
 LEAST_GAIN = 4.0
-BLOCK_BYTES = 8 << 20
-ANSWERS_PER_TASK = 2_000_000
+PLACES_PER_TASK = 1_000_000
 END = np.uint64(0x5851F42D4C957F2D)
 _STEP = np.uint64(0x2545F4914F6CDD1D)
 
 
-def _tokens(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """Hashes of all words of all texts, each text followed by END, and the texts' bounds."""
-    parts, sizes = [], []
-    for _, words, bounds in hashed_words(column):
-        parts.append(np.insert(words, bounds[1:], END))
-        sizes.append(np.diff(bounds) + 1)
-    return np.concatenate(parts), np.concatenate([[0], np.cumsum(np.concatenate(sizes))])
-
-
-def _pairs(tokens: np.ndarray, bounds: np.ndarray, common: np.ndarray) -> np.ndarray:
-    """One number per token for its context and itself; texts begin in a context of their own."""
-    place = np.arange(len(tokens)) - np.repeat(bounds[:-1], np.diff(bounds))
-    usual = np.zeros(len(tokens), dtype=bool)
-    if len(common):
-        at = np.minimum(np.searchsorted(common, tokens), len(common) - 1)
-        usual = common[at] == tokens
-    context = np.zeros(len(tokens), dtype=np.uint64)
-    on = np.ones(len(tokens), dtype=bool)
-    for back in range(1, MAX_CONTEXT + 1):
-        on &= place >= back - 1
-        i = np.flatnonzero(on)
-        earlier = np.where(place[i] >= back, tokens[i - back], np.uint64(1))
-        context[i] = mix(context[i] * _STEP + earlier)
-        on[i] = (place[i] >= back) & usual[i - back]
-    return (context & ~np.uint64((1 << 24) - 1)) | (tokens & np.uint64((1 << 24) - 1))
-
-
-def _counted(keys: np.ndarray, taught: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Sorted distinct keys, how often each occurs in taught places, and every key's place among them."""
-    distinct, place = np.unique(keys, return_inverse=True)
-    return distinct, np.bincount(place, weights=taught, minlength=len(distinct)).astype(np.uint32), place
-
-
-def _in_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
-    """The task's rows in blocks of bounded text, with the blocks' numbers.
-
-    A stored table is read in the same splits and order each time, so blocks
-    are the same ones in every pass.
+class Words(NamedTuple):
+    """Words with a share of RUN_SHARE or more: sorted hashes, counts in taught texts, root probabilities."""
+
+    hashes: np.ndarray
+    counts: np.ndarray
+    root: np.ndarray
+    frequent: np.ndarray
+    rare: float  # root probability of all other words together
+
+
+class Length(NamedTuple):
+    """Crown contexts of one length. A run is a context with its next word.
+
+    runs are sorted numbers (context << 32 | word); a run's place among them is its
+    number as a context of the next length. chance holds the probability of each
+    run's last word, left what each context passes on for all other words.
     """
-    number, held, size = TaskContext.get().partitionId() << 24, [], 0
-    for batch in batches:
-        lengths = np.cumsum(np.array([len(t) if t is not None else 0 for t in batch.column("text").to_pylist()]))
-        at = 0
-        while at < batch.num_rows:
-            before = lengths[at - 1] if at else 0
-            end = max(at + 1, int(np.searchsorted(lengths, before + BLOCK_BYTES - size)))
-            held.append(batch.slice(at, min(end, batch.num_rows) - at))
-            size += int(lengths[min(end, batch.num_rows) - 1] - before)
-            at = end
-            if size >= BLOCK_BYTES or at < batch.num_rows:
-                yield number, pa.Table.from_batches(held)
-                number, held, size = number + 1, [], 0
-    if held:
-        yield number, pa.Table.from_batches(held)
-
-
-def _questions(rows: DataFrame, bits: int, common=None) -> DataFrame:
-    """Per block and range of hashes: sorted distinct keys and their counts in taught texts."""
-
-    def ask(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for number, block in _in_blocks(batches):
-            tokens, bounds = _tokens(block.column("text").combine_chunks())
-            keys = tokens if common is None else _pairs(tokens, bounds, common.value)
-            taught = np.repeat(block.column("taught").to_numpy(), np.diff(bounds))
-            keys, counts, _ = _counted(keys, taught)
-            cuts = np.searchsorted(keys, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(keys)]
-            yield pa.RecordBatch.from_pydict(
-                {
-                    "block": pa.array([number] * (1 << bits), pa.int64()),
-                    "range": pa.array(range(1 << bits), pa.int64()),
-                    "keys": pa.array([keys[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                    "counts": pa.array([counts[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary()),
-                }
-            )
 
-    return rows.select("text", "taught").mapInArrow(ask, "block long, range long, keys binary, counts binary")
-
-
-def _merged(table: pa.Table) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """All blocks' keys of one range: distinct keys, total counts, each asked key's place, and the blocks' bounds."""
-    keys = [np.frombuffer(x, dtype=np.uint64) for x in table.column("keys").to_pylist()]
-    counts = np.frombuffer(b"".join(table.column("counts").to_pylist()), dtype=np.uint32)
-    distinct, place = np.unique(np.concatenate(keys), return_inverse=True)
-    return distinct, np.bincount(place, weights=counts, minlength=len(distinct)), place, np.cumsum([0, *map(len, keys)])
-
-
-def _word_answers(table: pa.Table) -> pa.Table:
-    """Counts of every asked word over all blocks; the range's totals and common candidates ride along."""
-    words, counts, place, bounds = _merged(table)
-    answer = counts.astype(np.int64)[place]
-    top = np.argsort(-counts, kind="stable")[: int(1 / COMMON_SHARE)]
-    once = [words[top].tobytes()] + [b""] * (table.num_rows - 1)
-    return pa.table(
-        {
-            "block": table.column("block"), "range": table.column("range"),
-            "answer": pa.array([answer[a:b].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-            "total": pa.array([int(counts.sum())] + [0] * (table.num_rows - 1), pa.int64()),
-            "known": pa.array([int((counts > 0).sum())] + [0] * (table.num_rows - 1), pa.int64()),
-            "top": pa.array(once, pa.binary()),
-            "top_counts": pa.array([counts[top].astype(np.int64).tobytes()] + [b""] * (table.num_rows - 1), pa.binary()),
-        }
-    )
+    runs: np.ndarray
+    counts: np.ndarray
+    suffix: np.ndarray
+    chance: np.ndarray
+    left: np.ndarray
 
 
-def _state_answers(table: pa.Table, rare: float) -> pa.Table:
-    """What retained states say about every asked pair: (own probability, share left to the root).
+def _find(values: np.ndarray, wanted: np.ndarray) -> np.ndarray:
+    """Places of the wanted numbers among sorted values, -1 where they are missing."""
+    if not len(values):
+        return np.full(len(wanted), -1)
+    at = np.minimum(np.searchsorted(values, wanted), len(values) - 1)
+    return np.where(values[at] == wanted, at, -1)
+
+
+def _texts(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, pa.RecordBatch]]:
+    """Slices of whole texts: word hashes with an END after each text, places in the text, the texts' rows, and the rows."""
+    for batch in batches:
+        for row, words, bounds in hashed_words(batch.column("text")):
+            sizes = np.diff(bounds) + 1
+            starts = np.cumsum(sizes) - sizes
+            tokens = np.insert(words.astype(np.uint64), bounds[1:], END)
+            owner = np.repeat(np.arange(len(sizes)), sizes)
+            yield tokens, np.arange(len(tokens)) - starts[owner], owner, batch.slice(row, len(sizes))
+
+
+def _before(values: np.ndarray, place: np.ndarray, opening: int) -> np.ndarray:
+    """What stands one place earlier; `opening` before a text's first word."""
+    earlier = np.roll(values, 1)
+    earlier[place == 0] = opening
+    return earlier
+
+
+def _runs(tokens: np.ndarray, place: np.ndarray, words: Words, crown: list[Length]) -> tuple[np.ndarray, list[np.ndarray], list[np.ndarray]]:
+    """Each token's number as a word; then, per length from one word on, the crown run that ends there and the one before."""
+    word = _find(words.hashes, tokens)
+    usual = np.where((word >= 0) & words.frequent[word], word, -1) if len(words.hashes) else word
+    end = int(_find(words.hashes, np.array([END]))[0])
+    opening = end if end >= 0 and words.frequent[end] else -1
+    ending, before = [usual], [_before(usual, place, opening)]
+    for length in crown:
+        run = _find(length.runs, before[-1] << 32 | np.maximum(usual, 0))
+        run[(before[-1] < 0) | (usual < 0)] = -1
+        ending.append(run)
+        before.append(_before(run, place, -1))
+    return word, ending, before
+
+
+def _counted_words(rows: DataFrame) -> DataFrame:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, _, owner, texts in _texts(batches):
+            distinct, at = np.unique(tokens, return_inverse=True)
+            taught = texts.column("taught").to_numpy(zero_copy_only=False)[owner]
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(distinct.view(np.int64)), pa.array(np.bincount(at)), pa.array(np.bincount(at, taught).astype(np.int64))],
+                ["word", "n", "taught"],
+            )
 
-    rare is a root probability that few next words reach. It stands for all of
-    them in the test, which so demands a little more than it has to.
+    counts = rows.select("text", "taught").mapInArrow(count, "word long, n long, taught long")
+    return counts.groupBy("word").agg(F.sum("n").alias("n"), F.sum("taught").alias("taught"))
+
+
+def _crown(rows: DataFrame, words: Words, total: int) -> list[Length]:
+    """The crown, one context length after the other. A run can only be common if both its parts are."""
+    spark, crown = rows.sparkSession, []
+    counts, chance, suffix = words.counts, words.root, None
+    for _ in range(CROWN_DEPTH):
+        model = spark.sparkContext.broadcast((words, crown))
+
+        def count(batches: Iterator[pa.RecordBatch], model=model) -> Iterator[pa.RecordBatch]:
+            for tokens, place, _, _ in _texts(batches):
+                _, ending, before = _runs(tokens, place, *model.value)
+                possible = (before[-1] >= 0) & (ending[-1] >= 0)
+                runs, n = np.unique(before[-1][possible] << 32 | ending[0][possible], return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array(runs), pa.array(n)], ["run", "n"])
+
+        found = rows.where("taught").select("text").mapInArrow(count, "run long, n long").groupBy("run").agg(F.sum("n").alias("n"))
+        found = found.where(F.col("n") >= max(LEAST_SEEN, RUN_SHARE * total)).toArrow().sort_by("run")
+        runs, n = found.column("run").to_numpy(), found.column("n").to_numpy()
+        context, word = runs >> 32, runs & 0xFFFFFFFF
+        shorter = word if suffix is None else _find(crown[-1].runs, suffix[context] << 32 | word)
+        prior = chance[shorter]
+        own = (n - DISCOUNT) / counts[context]
+        left = 1 - np.bincount(context, own, len(counts))
+        gain = np.bincount(context, n * np.log(own / prior + left[context]), len(counts))
+        gain = gain + (counts - np.bincount(context, n, len(counts))) * np.log(left)
+        kept = gain >= LEAST_GAIN
+        chance = np.where(kept[context], own + left[context] * prior, prior)
+        crown = [*crown, Length(runs, n, shorter, chance, np.where(kept, left, 1.0))]
+        counts, suffix = n, shorter
+    return crown
+
+
+def _crown_chance(word: np.ndarray, ending: list, before: list, words: Words, crown: list[Length]) -> tuple[np.ndarray, np.ndarray]:
+    """Every token's probability at the root and under its longest retained crown context."""
+    root = np.append(words.root, words.rare)[word]
+    chance = root.copy()
+    for length, run, context in zip(crown, ending[1:], before):
+        known = run >= 0
+        other = (context >= 0) & ~known
+        chance[known] = length.chance[run[known]]
+        chance[other] *= length.left[context[other]]
+    return root, chance
+
+
+def _branches(tokens: np.ndarray, place: np.ndarray, usual: np.ndarray, seen: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Places with a context outside the crown: their positions, that context, and the one a word longer.
+
+    The context ends at the nearest word that is not frequent, CROWN_DEPTH + 1 words
+    back at most. Words that were hardly seen can't be part of a state.
     """
-    pairs, counts, place, bounds = _merged(table)
-    context = pairs >> np.uint64(24)
-    starts = np.flatnonzero(np.concatenate([[True], context[1:] != context[:-1]]))
-    widths = np.diff(starts, append=len(pairs))
-    total = np.add.reduceat(counts, starts)
-    kinds = np.add.reduceat((counts > 0).astype(float), starts)
-    left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)
-    all_total, all_left = np.repeat(total, widths), np.repeat(left, widths)
-    others = np.maximum(counts - 1 - DISCOUNT, 0) / np.maximum(all_total - 1, 1)
-    gain = np.add.reduceat(counts * np.log(others / rare + all_left), starts)
-    retained = np.repeat(gain >= LEAST_GAIN, widths)
-    own = np.maximum(counts - DISCOUNT, 0) / np.maximum(all_total, 1)
-    states = np.stack([own, all_left], axis=1).astype(np.float32)[place]
-    kept = retained[place]
-    return pa.table(
-        {
-            "block": table.column("block"), "range": table.column("range"),
-            "which": pa.array([np.packbits(kept[a:b]).tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-            "states": pa.array([states[a:b][kept[a:b]].tobytes() for a, b in zip(bounds, bounds[1:])], pa.binary()),
-        }
-    )
+    at = np.arange(len(tokens))
+    context, branch, longer = (np.zeros(len(tokens), dtype=np.uint64) for _ in range(3))
+    open_, found = np.ones(len(tokens), dtype=bool), np.zeros(len(tokens), dtype=bool)
+    for back in range(1, CROWN_DEPTH + 3):
+        earlier = np.maximum(at - back, 0)
+        word = np.where(place >= back, tokens[earlier], np.where(place == back - 1, END, np.uint64(0)))
+        context = mix(context * _STEP + word)
+        just = found & (longer == 0)
+        longer[just] = context[just]
+        inside = place >= back
+        hit = open_ & inside & (usual[earlier] < 0) & (back <= CROWN_DEPTH + 1)
+        branch[hit] = context[hit]
+        found |= hit & seen[earlier]
+        open_ &= inside & ~hit
+    chosen = np.flatnonzero(found)
+    return chosen, branch[chosen], longer[chosen]
+
+
+def _under_states(context: np.ndarray, word: np.ndarray, taught: np.ndarray, prior: np.ndarray) -> np.ndarray:
+    """Probabilities of the words under their contexts where those are retained, else as before.
+
+    What a context learnt from a place is left out when it is tested there, so what
+    followed it only once counts against it.
+    """
+    _, context = np.unique(context, return_inverse=True)
+    runs, run = np.unique(context.astype(np.int64) << 32 | (word + 1), return_inverse=True)
+    n = np.bincount(run, taught)
+    total = np.bincount(context, taught)
+    kinds = np.bincount(runs >> 32, n > 0)
+    left = np.where(total > 0, DISCOUNT * kinds / np.maximum(total, 1), 1.0)[context]
+    others = np.maximum(n[run] - 1 - DISCOUNT, 0) / np.maximum(total[context] - 1, 1)
+    gain = np.bincount(context, taught * np.log(others / prior + left))
+    retained = (gain >= LEAST_GAIN) & (total >= LEAST_SEEN)
+    own = np.maximum(n[run] - DISCOUNT, 0) / np.maximum(total[context], 1)
+    return np.where(retained[context], own + left * prior, prior)
+
+
+def _branch_gains(places: pa.Table) -> pa.Table:
+    """How much the contexts outside the crown add to each text's score."""
+    word, taught, prior = (places.column(c).to_numpy() for c in ("word", "taught", "prior"))
+    chance = _under_states(places.column("branch").to_numpy(), word, taught, prior)
+    chance = _under_states(places.column("longer").to_numpy(), word, taught, chance)
+    gains = pa.table({"doc_id": places.column("doc_id"), "taught": taught > 0, "gain": np.log10(chance / prior)})
+    return gains.group_by(["doc_id", "taught"]).aggregate([("gain", "sum")]).rename_columns(["doc_id", "taught", "score"])
 
 
 def suffix_tree_scores(docs: DataFrame, taught: Column) -> DataFrame:
     """Log10 probability of every whole text under a tree learnt from the taught rows.
 
-    docs must be a stored table. Returns doc_id, taught, n_tokens (words and
-    one end), n_known (tokens that taught texts hold), train_tokens,
-    base_score (single words with add-one smoothing) and score. A null text
-    counts as empty and consists of its end only.
+    Returns doc_id, taught, n_tokens (words and one end), n_known (tokens that
+    taught texts hold), train_tokens, base_score (single words with add-one
+    smoothing) and score. A null text counts as empty and consists of its end only.
+    Rows that share their doc_id are scored as one, with the sums of their texts.
     """
     spark = docs.sparkSession
     rows = docs.select("doc_id", "text", F.coalesce(taught, F.lit(False)).alias("taught"))
-    size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    # About seven bytes of text make a word, and most pairs are distinct.
-    bits = max(1, math.ceil(math.log2(max(2, size / 7 / ANSWERS_PER_TASK))))
-    words = stored(
-        _questions(rows, bits).groupBy("range").applyInArrow(
-            _word_answers, "block long, range long, answer binary, total long, known long, top binary, top_counts binary"
-        ),
-        "word-counts",
-    )
-    total, known = (int(x or 0) for x in words.agg(F.sum("total"), F.sum("known")).first())
-    # Words with a share of COMMON_SHARE or more: 1 / COMMON_SHARE of them at most.
+    counts = stored(_counted_words(rows), "word-counts")
+    everything, total, known = (int(x or 0) for x in counts.agg(F.sum("n"), F.sum("taught"), F.count_if(F.col("taught") > 0)).first())
+    denominator = total + known + 1
+    common = F.col("n") >= max(2, RUN_SHARE * everything)
+    found = counts.where(common).toArrow()
+    hashes = found.column("word").to_numpy().view(np.uint64)
+    order = np.argsort(hashes)
+    n, seen = (found.column(c).to_numpy()[order] for c in ("n", "taught"))
+    root = (seen + 1) / denominator
+    words = Words(hashes[order], seen, root, n >= FREQUENT_SHARE * everything, max(1 - root.sum(), 1 / denominator))
+    crown = _crown(rows, words, total)
+    model = spark.sparkContext.broadcast((words, crown))
+    heard = spark.sparkContext.broadcast(bit_map(counts.where(F.col("taught") >= LEAST_SEEN), "word"))
+
+    def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, crown = model.value
+        for tokens, place, owner, texts in _texts(batches):
+            word, ending, before = _runs(tokens, place, words, crown)
+            root, chance = _crown_chance(word, ending, before, words, crown)
+            base = np.where(word >= 0, np.log10(root), 0)
+            seen = np.append(words.counts, 0)[word] > 0
+            sums = [np.bincount(owner, x, texts.num_rows) for x in (seen, base, np.log10(chance / root))]
+            yield pa.RecordBatch.from_pydict(
+                {
+                    "doc_id": texts.column("doc_id"), "taught": texts.column("taught"), "n_tokens": np.bincount(owner),
+                    "n_known": sums[0].astype(np.int64), "base_score": sums[1], "score": sums[2],
+                }
+            )
 
-    def frequent(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for top, counts in zip(batch.column("top").to_pylist(), batch.column("top_counts").to_pylist()):
-                often = np.frombuffer(counts, dtype=np.int64) >= max(2, COMMON_SHARE * total)
-                yield pa.RecordBatch.from_arrays([pa.array(np.frombuffer(top, dtype=np.int64)[often])], ["word"])
+    def rare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for tokens, _, owner, texts in _texts(batches):
+            at = np.flatnonzero(_find(model.value[0].hashes, tokens) < 0)
+            own = texts.select(["doc_id", "taught"]).take(pa.array(owner[at]))
+            yield pa.RecordBatch.from_arrays([*own.columns, pa.array(tokens[at].view(np.int64))], ["doc_id", "taught", "word"])
+
+    def outside(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        words, crown = model.value
+        for tokens, place, owner, texts in _texts(batches):
+            word, ending, before = _runs(tokens, place, words, crown)
+            _, chance = _crown_chance(word, ending, before, words, crown)
+            at, branch, longer = _branches(tokens, place, ending[0], held(heard.value, tokens))
+            own = texts.column("doc_id").take(pa.array(owner[at]))
+            learnt = texts.column("taught").cast(pa.int8()).take(pa.array(owner[at]))
+            yield pa.RecordBatch.from_arrays(
+                [own, learnt, pa.array(branch.view(np.int64)), pa.array(longer.view(np.int64)), pa.array(word[at].astype(np.int32)), pa.array(chance[at])],
+                ["doc_id", "taught", "branch", "longer", "word", "prior"],
+            )
 
-    common = words.where(F.length("top") > 0).select("top", "top_counts").mapInArrow(frequent, "word long").toPandas()["word"]
-    common = spark.sparkContext.broadcast(np.sort(common.to_numpy(dtype=np.int64).view(np.uint64)))
-    denominator = total + known + 1
-    rare = max(COMMON_SHARE / 10, 2 / denominator)
-    states = _questions(rows, bits, common).groupBy("range").applyInArrow(
-        lambda table: _state_answers(table, rare), "block long, range long, which binary, states binary"
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    scores = rows.mapInArrow(score, f"doc_id {kind}, taught boolean, n_tokens long, n_known long, base_score double, score double")
+    others = (
+        rows.mapInArrow(rare, f"doc_id {kind}, taught boolean, word long")
+        .join(counts.where(~common).select("word", F.col("taught").alias("times")), "word")
+        .groupBy("doc_id", "taught")
+        .agg(F.count_if(F.col("times") > 0).alias("n_known"), F.sum(F.log10((F.col("times") + 1) / denominator)).alias("base_score"))
     )
-
-    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block, table in _in_blocks(batches):
-            for batch in table.to_batches():
-                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array([block] * batch.num_rows, pa.int64())], [*batch.schema.names, "block"])
-
-    def score(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens, bounds = _tokens(texts.column("text").combine_chunks())
-        answers = answers.sort_by("range")
-        _, place = np.unique(tokens, return_inverse=True)
-        count = np.frombuffer(b"".join(answers.column("answer").to_pylist()), dtype=np.int64)[place]
-        root = (count + 1) / denominator
-        pairs, place = np.unique(_pairs(tokens, bounds, common.value), return_inverse=True)
-        cuts = np.searchsorted(pairs, np.arange(1 << bits, dtype=np.uint64) << np.uint64(64 - bits)).tolist() + [len(pairs)]
-        which = np.concatenate(
-            [np.unpackbits(np.frombuffer(w, dtype=np.uint8), count=b - a) for w, a, b in zip(answers.column("which").to_pylist(), cuts, cuts[1:])]
-        ).astype(bool)
-        own, left = np.zeros(len(pairs)), np.ones(len(pairs))
-        own[which], left[which] = np.frombuffer(b"".join(answers.column("states").to_pylist()), dtype=np.float32).reshape(-1, 2).T
-        logs = np.log10(own[place] + left[place] * root)
-        at = bounds[:-1]
-        return pa.table(
-            {
-                "doc_id": texts.column("doc_id"), "taught": texts.column("taught"), "n_tokens": np.diff(bounds),
-                "n_known": np.add.reduceat((count > 0).astype(np.int64), at), "train_tokens": np.full(len(at), total),
-                "base_score": np.add.reduceat(np.log10(root), at), "score": np.add.reduceat(logs, at),
-            }
-        )
-
-    answers = words.select("block", "range", "answer").join(states, ["block", "range"])
-    blocks = rows.mapInArrow(number, "doc_id long, text string, taught boolean, block long")
-    return blocks.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
-        score, "doc_id long, taught boolean, n_tokens long, n_known long, train_tokens long, base_score double, score double"
+    tasks = everything // PLACES_PER_TASK + 1
+    gains = (
+        rows.mapInArrow(outside, f"doc_id {kind}, taught tinyint, branch long, longer long, word int, prior double")
+        .groupBy(F.pmod("branch", F.lit(tasks)))
+        .applyInArrow(_branch_gains, f"doc_id {kind}, taught boolean, score double")
+    )
+    parts = scores.unionByName(others, allowMissingColumns=True).unionByName(gains, allowMissingColumns=True)
+    return parts.groupBy("doc_id", "taught").agg(
+        F.sum("n_tokens").alias("n_tokens"), F.sum("n_known").alias("n_known"), F.lit(total).cast("long").alias("train_tokens"),
+        F.sum("base_score").alias("base_score"),
+        (F.sum("base_score") + F.coalesce(F.sum("score"), F.lit(0.0))).alias("score"),
     )
