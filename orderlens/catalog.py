@@ -32,6 +32,7 @@ from orderlens.operators import outliers as outlier_ops
 from orderlens.operators import predictions
 from orderlens.operators import quality as quality_ops
 from orderlens.operators import ranking as ranking_ops
+from orderlens.operators import recommendations
 from orderlens.operators import reports as report_ops
 from orderlens.operators import segments as segment_ops
 from orderlens.operators import summaries as summary_ops
@@ -847,3 +848,8 @@ def repurchase_scores(spark: SparkSession, base_dir: str) -> DataFrame:
 def forecast_product_demand(spark: SparkSession, base_dir: str) -> DataFrame:
     """Units expected of each product in the coming quarter, and units sold."""
     return predictions.product_demand(load_tables(spark, base_dir), PREDICTION_DAY, DEFAULT_PARAMS)
+
+
+def recommend_products(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Ten products per customer to buy for the first time, and whether it did."""
+    return recommendations.recommended_products(_lines(spark, base_dir)[1], PREDICTION_DAY, DEFAULT_PARAMS)
