@@ -35,6 +35,7 @@ from orderlens.functions.columns import (
 from orderlens.operators.lines import valid_lines
 from orderlens.operators.summaries import attach_customers
 from orderlens.sources import schemas
+from orderlens.sources.sinks import table_exists
 from orderlens.sources.tables import ShopTables
 
 
@@ -71,19 +72,34 @@ def event_time(c: str = "ingested_at") -> F.Column:
     )
 
 
-def _run(writer, checkpoint: str) -> None:
-    query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
-    query.awaitTermination()
-    if query.exception() is not None:
-        raise query.exception()
-    late = sum(s.get("numRowsDroppedByWatermark", 0) for p in query.recentProgress for s in json.loads(p.json)["stateOperators"])
-    if late:
-        raise RuntimeError(f"{late} rows landed later than the watermark allows; run again with a longer delay and a new checkpoint")
+def _run(spark: SparkSession, writer, checkpoint: str) -> None:
+    """Run a query over everything landed so far.
+
+    Rows that land later than the watermark allows are missing from the sink for
+    good, as the checkpoint counts their files as read. So their number is stored
+    with the checkpoint, and no later run from it passes.
+    """
+    missed = f"{checkpoint}/missed-rows"
+    if not table_exists(spark, missed):
+        query = writer.option("checkpointLocation", checkpoint).trigger(availableNow=True).start()
+        query.awaitTermination()
+        if query.exception() is not None:
+            raise query.exception()
+        states = [s for p in query.recentProgress for s in json.loads(p.json)["stateOperators"]]
+        late = sum(s.get("numRowsDroppedByWatermark", 0) for s in states)
+        if not late:
+            return
+        spark.range(1).select(F.lit(late).cast("long").alias("rows")).write.parquet(missed)
+    late = spark.read.parquet(missed).first()["rows"]
+    raise RuntimeError(
+        f"{late} rows landed later than the watermark allows and are missing; "
+        "run again with a longer delay, a new checkpoint and a new sink"
+    )
 
 
 def append_to_parquet(stream: DataFrame, sink: str, checkpoint: str) -> None:
     """Append a stream to a Parquet folder (exactly once) and wait for the run."""
-    _run(stream.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
+    _run(stream.sparkSession, stream.writeStream.format("parquet").outputMode("append").option("path", sink), checkpoint)
 
 
 def read_sink(spark: SparkSession, sink: str) -> DataFrame:
@@ -174,7 +190,7 @@ def run_order_stream_summary(
         write_batch_partition(part, batch_id, partials)
 
     writer = feed.read(spark, schemas.ORDERS).writeStream.foreachBatch(process)
-    _run(writer, checkpoint)
+    _run(spark, writer, checkpoint)
     return stream_summary_from_partials(spark.read.parquet(partials), tables, params)
 
 

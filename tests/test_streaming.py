@@ -146,3 +146,18 @@ def test_sinks_survive_a_restart_without_repeats(spark, tiny_dir, scratch):
     dedup = jobs.run_dedup_orders(spark, orders, f"{scratch}/dedup", f"{scratch}/ck-dedup")
     assert rows_of(lines) == rows_of(line_ops.valid_lines(tables).select(lines.columns))
     assert rows_of(dedup) == rows_of(tables.orders.distinct())
+
+
+def test_a_late_file_fails_every_run_until_the_feed_is_read_anew(spark, tiny_dir, scratch):
+    orders = load_tables(spark, tiny_dir).orders
+    feed = jobs.Feed(f"{scratch}/late", "orders-*.parquet")
+    land(orders, feed.folder, "orders", CUTS, first=1, last=2)
+    land(orders, feed.folder, "orders", CUTS, first=3)
+    jobs.run_dedup_orders(spark, feed, f"{scratch}/sink", f"{scratch}/progress")
+    land(orders, feed.folder, "orders", CUTS, first=2, last=3)
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="new checkpoint and a new sink"):
+            jobs.run_dedup_orders(spark, feed, f"{scratch}/sink", f"{scratch}/progress")
+    anew = jobs.run_dedup_orders(spark, feed, f"{scratch}/sink-2", f"{scratch}/progress-2")
+    landed = feed.read_batch(spark, orders.schema).select("order_id", "ingested_at").distinct()
+    assert anew.count() == landed.count()
