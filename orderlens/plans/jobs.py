@@ -201,6 +201,12 @@ def write_split(marked: DataFrame, clean_path: str, quarantine_path: str) -> Non
         marked.unpersist()
 
 
+def read_split(spark: SparkSession, clean_path: str, quarantine_path: str) -> DataFrame:
+    """Both tables of write_split as one, with a null `reason` on the clean rows."""
+    clean, quarantined = spark.read.parquet(clean_path), spark.read.parquet(quarantine_path)
+    return clean.unionByName(quarantined, allowMissingColumns=True)
+
+
 def write_orders_by_month(orders: DataFrame, target: str, records_per_file: int = 5_000_000) -> None:
     """Replace a stored order copy, partitioned by the month of order_date.
 

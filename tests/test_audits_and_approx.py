@@ -92,6 +92,21 @@ def test_quarantine_lines_first_reason_and_clean_ids_unique(spark):
     ]
 
 
+def landed(tables, folder):
+    """The made-up rows as the files that reports read."""
+    for name in ("customers", "products", "orders"):
+        getattr(tables, name).write.parquet(f"{folder}/shop_{name}.parquet")
+    tables.items.write.parquet(f"{folder}/shop_order_items.parquet")
+    return folder
+
+
+def test_quarantine_lines_report_holds_clean_and_quarantined_rows(spark, scratch):
+    report = catalog.quarantine_invalid_lines(spark, landed(planted(spark), scratch))
+    assert report.columns == ["item_id", "order_id", "product_id", "quantity", "reason"]
+    marked = audits.quarantine_lines(planted(spark))
+    assert sorted(report.collect(), key=repr) == sorted(marked.collect(), key=repr)
+
+
 def test_quarantine_orders_keeps_status_updates(spark):
     marked = audits.quarantine_orders(planted(spark))
     reasons = sorted((r["order_id"], r["status"] or "", r["reason"] or "") for r in marked.collect())
