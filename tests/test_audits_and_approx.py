@@ -116,6 +116,13 @@ def test_quarantine_orders_keeps_status_updates(spark):
     ]
 
 
+def test_quarantine_orders_report_holds_clean_and_quarantined_rows(spark, scratch):
+    report = catalog.quarantine_invalid_orders(spark, landed(planted(spark), scratch))
+    assert report.columns == ["order_id", "customer_id", "order_date", "status", "ingested_at", "reason"]
+    marked = audits.quarantine_orders(planted(spark))
+    assert sorted(report.collect(), key=repr) == sorted(marked.collect(), key=repr)
+
+
 @pytest.fixture(scope="module")
 def exact(spark, small_dir):
     from orderlens.sources.tables import load_tables
