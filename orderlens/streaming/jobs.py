@@ -17,11 +17,9 @@ from __future__ import annotations
 import json
 from dataclasses import dataclass
 
-import pandas as pd
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
 from orderlens.config import ALLOWED_STATUSES, JobParams
 from orderlens.functions.columns import (
@@ -351,56 +349,45 @@ TRANSITION_SCHEMA = T.StructType(
         T.StructField("changed_at", T.TimestampNTZType()),
     ]
 )
-STATE_SCHEMA = T.StructType(
-    [
-        T.StructField("last_ingested_at", T.TimestampNTZType()),
-        T.StructField("last_status", T.StringType()),
-        T.StructField("last_is_null", T.BooleanType()),
-    ]
-)
+LAST_STATUS_SCHEMA = "order_id long, last struct<ingested_at timestamp_ntz, status string>, batch_id long"
 
-def run_status_transitions(
-    spark: SparkSession, feed: Feed, sink: str, checkpoint: str, delay: str = "2 hours"
-) -> DataFrame:
+
+def run_status_transitions(spark: SparkSession, feed: Feed, sink: str, checkpoint: str) -> DataFrame:
     """Each change of an order's status as its rows land (keyed state per order).
 
     The last status of every order is kept for good: it may change after years.
-
-    The state function is defined here, inside the job, so it travels with the
-    job to the Python workers without the package being installed there.
+    It is stored next to the progress, one partition per micro-batch, and a
+    batch looks up only its own orders there. Rows that are not newer than the
+    last known one are copies and emit nothing.
     """
-    def transitions(key, pdfs, state: GroupState):
-        """Emit (order_id, from_status, to_status, changed_at) for each status change."""
-        (order_id,) = key
-        if state.exists:
-            last_at, last_status, _ = state.get
-            have = True
-        else:
-            last_at, last_status, have = None, None, False
-        out = []
-        # One order's rows may come in several chunks, so they are sorted together.
-        rows = pd.concat(list(pdfs)).sort_values("ingested_at", kind="stable")
-        for at, status in zip(rows["ingested_at"], rows["status"]):
-            status = None if pd.isna(status) else status
-            if have and at <= last_at:
-                continue  # an exact copy of a row already seen
-            if have and status != last_status:
-                out.append((order_id, last_status, status, at))
-            last_at, last_status, have = at, status, True
-        if have:
-            state.update((last_at, last_status, last_status is None))
-        if out:
-            yield pd.DataFrame(out, columns=["order_id", "from_status", "to_status", "changed_at"])
+    states = f"{checkpoint}/last-statuses"
 
-    stream = feed.read(spark, schemas.ORDERS).withColumn("event_time", event_time())
-    changes = (
-        stream.withWatermark("event_time", delay)
-        .select("order_id", "status", "ingested_at", "event_time")
-        .groupBy("order_id")
-        .applyInPandasWithState(
-            transitions, TRANSITION_SCHEMA, STATE_SCHEMA, "append",
-            GroupStateTimeout.NoTimeout,
+    def process(batch: DataFrame, batch_id: int) -> None:
+        rows = batch.select("order_id", "ingested_at", "status")
+        latest = F.max(F.struct("ingested_at", "status")).alias("last")
+        write_batch_partition(rows.groupBy("order_id").agg(latest), batch_id, states)
+        known = batch.sparkSession.read.schema(LAST_STATUS_SCHEMA).parquet(states).where(F.col("batch_id") < batch_id)
+        if batch_id > 0:
+            known = known.join(rows.select("order_id").distinct(), "order_id", "left_semi")
+        known = known.groupBy("order_id").agg(F.max("last").alias("last"))
+        in_order = Window.partitionBy("order_id").orderBy("ingested_at", "status")
+        following = F.lead("ingested_at").over(in_order)
+        earlier = F.coalesce(F.lag(F.struct("status")).over(in_order), F.when(F.col("last").isNotNull(), F.struct("last.status")))
+        changes = (
+            rows.join(known, "order_id", "left")
+            .where(F.col("last").isNull() | (F.col("ingested_at") > F.col("last.ingested_at")))
+            .withColumn("following", following)
+            .where(F.col("following").isNull() | (F.col("following") > F.col("ingested_at")))
+            .withColumn("earlier", earlier)
+            .where(F.col("earlier").isNotNull() & ~F.col("earlier.status").eqNullSafe(F.col("status")))
         )
-    )
-    append_to_parquet(changes, sink, checkpoint)
-    return read_sink(spark, sink)
+        write_batch_partition(
+            changes.select(
+                "order_id", F.col("earlier.status").alias("from_status"),
+                F.col("status").alias("to_status"), F.col("ingested_at").alias("changed_at"),
+            ),
+            batch_id, sink,
+        )
+
+    _run(spark, feed.read(spark, schemas.ORDERS).writeStream.foreachBatch(process), checkpoint)
+    return spark.read.schema(TRANSITION_SCHEMA).parquet(sink).select(TRANSITION_SCHEMA.names)

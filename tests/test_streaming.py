@@ -6,6 +6,7 @@ several files, landed one after another, so each micro-batch takes one file.
 
 from __future__ import annotations
 
+import datetime as dt
 import os
 import time
 
@@ -14,6 +15,7 @@ from pyspark.sql import functions as F
 
 from orderlens.operators import lines as line_ops
 from orderlens.operators import summaries
+from orderlens.sources import schemas
 from orderlens.sources.tables import load_tables
 from orderlens.streaming import jobs
 
@@ -161,3 +163,40 @@ def test_a_late_file_fails_every_run_until_the_feed_is_read_anew(spark, tiny_dir
     anew = jobs.run_dedup_orders(spark, feed, f"{scratch}/sink-2", f"{scratch}/progress-2")
     landed = feed.read_batch(spark, orders.schema).select("order_id", "ingested_at").distinct()
     assert anew.count() == landed.count()
+
+
+def landed_orders(spark, folder, name, rows):
+    """Made-up order rows (order, status, day of landing) as one landed file."""
+    at = [(o, 1, None, status, dt.datetime(2024, 1, day)) for o, status, day in rows]
+    spark.createDataFrame(at, schemas.ORDERS).coalesce(1).write.parquet(f"{folder}/orders-{name}.parquet")
+
+
+def test_status_changes_are_found_across_runs(spark, scratch):
+    feed = jobs.Feed(f"{scratch}/orders", "orders-*.parquet")
+    found = []
+    for k, rows in enumerate([
+        [(1, "processing", 1), (1, "processing", 1), (2, "processing", 1), (2, None, 2), (3, None, 2)],
+        [(1, "processing", 1), (3, None, 3), (4, "shipped", 3)],
+        [(1, "shipped", 4), (1, "completed", 5), (1, "completed", 5), (2, None, 2), (2, "Shipped", 6), (3, "shipped", 4)],
+    ]):
+        landed_orders(spark, feed.folder, k, rows)
+        got = jobs.run_status_transitions(spark, feed, f"{scratch}/sink", f"{scratch}/progress")
+        found.append(sorted(((r[0], r[1], r[2], r[3].day) for r in got.collect()), key=repr))
+    first = [(2, "processing", None, 2)]
+    assert found[:2] == [first, first]
+    assert found[2] == sorted([
+        *first, (1, "processing", "shipped", 4), (1, "shipped", "completed", 5), (2, None, "Shipped", 6), (3, None, "shipped", 4),
+    ], key=repr)
+
+
+def test_status_changes_of_many_orders_take_seconds(spark, scratch):
+    # Made-up orders that each change once.
+    rows = spark.range(800_000).selectExpr(
+        "id div 2 AS order_id", "1L AS customer_id", "DATE'2024-01-01' AS order_date",
+        "IF(id % 2 = 0, 'processing', 'shipped') AS status", "TIMESTAMP_NTZ'2024-01-01 00:00:00' + make_dt_interval(id % 2) AS ingested_at",
+    )
+    rows.write.parquet(f"{scratch}/orders/orders-0.parquet")
+    began = time.monotonic()
+    feed = jobs.Feed(f"{scratch}/orders", "orders-*.parquet")
+    assert jobs.run_status_transitions(spark, feed, f"{scratch}/sink", f"{scratch}/progress").count() == 400_000
+    assert time.monotonic() - began < 60
