@@ -70,6 +70,11 @@ def event_time(c: str = "ingested_at") -> F.Column:
     )
 
 
+def note_missed(spark: SparkSession, checkpoint: str, rows: int) -> None:
+    """Store with the checkpoint how many rows landed too late."""
+    spark.range(1).select(F.lit(rows).cast("long").alias("rows")).write.mode("overwrite").parquet(f"{checkpoint}/missed-rows")
+
+
 def _run(spark: SparkSession, writer, checkpoint: str) -> None:
     """Run a query over everything landed so far.
 
@@ -85,9 +90,10 @@ def _run(spark: SparkSession, writer, checkpoint: str) -> None:
             raise query.exception()
         states = [s for p in query.recentProgress for s in json.loads(p.json)["stateOperators"]]
         late = sum(s.get("numRowsDroppedByWatermark", 0) for s in states)
-        if not late:
+        if late:
+            note_missed(spark, checkpoint, late)
+        elif not table_exists(spark, missed):
             return
-        spark.range(1).select(F.lit(late).cast("long").alias("rows")).write.parquet(missed)
     late = spark.read.parquet(missed).first()["rows"]
     raise RuntimeError(
         f"{late} rows landed later than the watermark allows and are missing; "
@@ -206,6 +212,22 @@ def stream_summary_from_partials(partials: DataFrame, tables: ShopTables, params
 # ------------------------------------------------------ stream-stream join
 
 
+MATCHED_LINES_SCHEMA = T.StructType(
+    [
+        T.StructField("item_id", T.LongType()),
+        T.StructField("order_id", T.LongType()),
+        T.StructField("quantity", T.IntegerType()),
+        T.StructField("line_ingested_at", T.TimestampNTZType()),
+        T.StructField("customer_id", T.LongType()),
+        T.StructField("status", T.StringType()),
+        T.StructField("order_ingested_at", T.TimestampNTZType()),
+    ]
+)
+LANDED_ROWS_SCHEMA = (
+    "is_line boolean, order_id long, ingested_at timestamp_ntz, item_id long, quantity int, customer_id long, status string"
+)
+
+
 def run_lines_with_orders(
     spark: SparkSession, line_feed: Feed, order_feed: Feed, sink: str, checkpoint: str,
     before: str = "1 day", after: str = "61 days", delay: str = "2 hours",
@@ -213,39 +235,59 @@ def run_lines_with_orders(
     """Join the line stream to the order stream on order_id within a landing-time bound.
 
     A line matches an order row whose landing time is at most `after` before
-    and `before` after the line's own. Both sides are watermarked, so join
-    state is dropped once the bound rules out further matches.
+    and `before` after the line's own. Rows that later ones may still match are
+    kept next to the progress: each micro-batch joins its rows with those of the
+    batch before it and stores anew what is still within the bound. Rows that
+    land more than `delay` behind both streams may have lost their partners, so
+    they are not joined but counted as missed.
     """
-    lines = (
-        line_feed.read(spark, schemas.ORDER_ITEMS)
-        .select(
-            F.col("item_id"), F.col("order_id").alias("l_order_id"), "quantity",
-            F.col("ingested_at").alias("line_ingested_at"),
+    before, after, delay = (F.expr(f"INTERVAL {x}") for x in (before, after, delay))
+    names = [c.split()[0] for c in LANDED_ROWS_SCHEMA.split(", ")]
+    lines = line_feed.read(spark, schemas.ORDER_ITEMS).select("order_id", "ingested_at", "item_id", "quantity", F.lit(True).alias("is_line"))
+    orders = order_feed.read(spark, schemas.ORDERS).select("order_id", "ingested_at", "customer_id", "status", F.lit(False).alias("is_line"))
+
+    def open_rows(batch_id: int) -> str:
+        # A repeated batch needs the rows of the one before it, so two tables take turns.
+        return f"{checkpoint}/open-rows/{batch_id % 2}"
+
+    def closed_until(rows: DataFrame):
+        """The landing time that both streams have passed by the delay, null while one has not begun."""
+        newest = [F.max(F.when(side, F.col("ingested_at"))) for side in (F.col("is_line"), ~F.col("is_line"))]
+        passed = F.when(newest[0].isNotNull() & newest[1].isNotNull(), F.least(*newest) - delay)
+        return rows.agg(passed.alias("passed")).first()["passed"]
+
+    def process(batch: DataFrame, batch_id: int) -> None:
+        session = batch.sparkSession
+        new = batch.select(names)
+        kept = session.createDataFrame([], LANDED_ROWS_SCHEMA)
+        if batch_id > 0:
+            kept = session.read.schema(LANDED_ROWS_SCHEMA).parquet(open_rows(batch_id - 1))
+            passed = closed_until(kept)
+            if passed is not None:
+                late = F.col("ingested_at") < ntz_literal(passed)
+                missed = new.where(late).count()
+                if missed:
+                    note_missed(session, checkpoint, missed)
+                new = new.where(~late)
+        rows = new.withColumn("is_new", F.lit(True)).unionByName(kept.withColumn("is_new", F.lit(False)))
+        line = rows.where("is_line").select(
+            "item_id", "order_id", "quantity", F.col("ingested_at").alias("line_ingested_at"), F.col("is_new").alias("new_line")
         )
-        .withColumn("l_time", event_time("line_ingested_at"))
-        .withWatermark("l_time", delay)
-    )
-    orders = (
-        order_feed.read(spark, schemas.ORDERS)
-        .select(
-            "order_id", "customer_id", "status", F.col("ingested_at").alias("order_ingested_at"),
+        order = rows.where("NOT is_line").select(
+            "order_id", "customer_id", "status", F.col("ingested_at").alias("order_ingested_at"), F.col("is_new").alias("new_order")
         )
-        .withColumn("o_time", event_time("order_ingested_at"))
-        .withWatermark("o_time", delay)
-    )
-    cond = (
-        (F.col("l_order_id") == F.col("order_id"))
-        & (F.col("line_ingested_at") >= F.col("order_ingested_at") - F.expr(f"INTERVAL {before}"))
-        & (F.col("line_ingested_at") <= F.col("order_ingested_at") + F.expr(f"INTERVAL {after}"))
-        & (F.col("l_time") >= F.col("o_time") - F.expr(f"INTERVAL {before}") - F.expr("INTERVAL 1 SECOND"))
-        & (F.col("l_time") <= F.col("o_time") + F.expr(f"INTERVAL {after}") + F.expr("INTERVAL 1 SECOND"))
-    )
-    joined = lines.join(orders, cond, "inner").select(
-        "item_id", "order_id", "quantity", "line_ingested_at", "customer_id", "status",
-        "order_ingested_at",
-    )
-    append_to_parquet(joined, sink, checkpoint)
-    return read_sink(spark, sink)
+        within = F.col("line_ingested_at").between(F.col("order_ingested_at") - before, F.col("order_ingested_at") + after)
+        matched = line.join(order, "order_id").where(within & (F.col("new_line") | F.col("new_order")))
+        write_batch_partition(matched.select(MATCHED_LINES_SCHEMA.names), batch_id, sink)
+        rows = rows.drop("is_new")
+        passed = closed_until(rows)
+        if passed is not None:
+            last_match = F.col("ingested_at") + F.when(F.col("is_line"), before).otherwise(after)
+            rows = rows.where(last_match >= ntz_literal(passed))
+        rows.write.mode("overwrite").parquet(open_rows(batch_id))
+
+    _run(spark, lines.unionByName(orders, allowMissingColumns=True).writeStream.foreachBatch(process), checkpoint)
+    return spark.read.schema(MATCHED_LINES_SCHEMA).parquet(sink).select(MATCHED_LINES_SCHEMA.names)
 
 
 # ------------------------------------------------------------- monitoring

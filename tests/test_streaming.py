@@ -200,3 +200,22 @@ def test_status_changes_of_many_orders_take_seconds(spark, scratch):
     feed = jobs.Feed(f"{scratch}/orders", "orders-*.parquet")
     assert jobs.run_status_transitions(spark, feed, f"{scratch}/sink", f"{scratch}/progress").count() == 400_000
     assert time.monotonic() - began < 60
+
+
+def test_lines_meet_orders_of_other_runs(spark, tiny_dir, scratch):
+    tables = load_tables(spark, tiny_dir)
+    orders, items = jobs.Feed(f"{scratch}/orders", "orders-*.parquet"), jobs.Feed(f"{scratch}/items", "items-*.parquet")
+    for first in range(len(CUTS) + 1):
+        land(tables.orders, orders.folder, "orders", CUTS, first, first + 1)
+        land(tables.items, items.folder, "items", CUTS, first, first + 1)
+        got = jobs.run_lines_with_orders(spark, items, orders, f"{scratch}/sink", f"{scratch}/progress")
+    once = jobs.run_lines_with_orders(spark, items, orders, f"{scratch}/sink-2", f"{scratch}/progress-2")
+    assert rows_of(got) == rows_of(once)
+    # What the time bound has closed is not kept.
+    kept = spark.read.parquet(f"{scratch}/progress/open-rows/0")
+    assert 0 < kept.count() < tables.orders.count() / 2
+    # A line that lands a month behind both streams is reported, not lost in silence.
+    tables.items.where("ingested_at < DATE'2023-09-01'").limit(1).write.parquet(f"{items.folder}/items-late.parquet")
+    for _ in range(2):
+        with pytest.raises(RuntimeError, match="1 rows landed later"):
+            jobs.run_lines_with_orders(spark, items, orders, f"{scratch}/sink", f"{scratch}/progress")
