@@ -412,14 +412,14 @@ def run_status_transitions(spark: SparkSession, feed: Feed, sink: str, checkpoin
         if batch_id > 0:
             known = known.join(rows.select("order_id").distinct(), "order_id", "left_semi")
         known = known.groupBy("order_id").agg(F.max("last").alias("last"))
-        in_order = Window.partitionBy("order_id").orderBy("ingested_at", "status")
+        in_order = Window.partitionBy("order_id").orderBy(F.col("ingested_at").asc_nulls_last(), "status")
         following = F.lead("ingested_at").over(in_order)
         earlier = F.coalesce(F.lag(F.struct("status")).over(in_order), F.when(F.col("last").isNotNull(), F.struct("last.status")))
         changes = (
             rows.join(known, "order_id", "left")
-            .where(F.col("last").isNull() | (F.col("ingested_at") > F.col("last.ingested_at")))
+            .where(~F.coalesce(F.col("ingested_at") <= F.col("last.ingested_at"), F.lit(False)))
             .withColumn("following", following)
-            .where(F.col("following").isNull() | (F.col("following") > F.col("ingested_at")))
+            .where(~F.coalesce(F.col("following") == F.col("ingested_at"), F.lit(False)))
             .withColumn("earlier", earlier)
             .where(F.col("earlier").isNotNull() & ~F.col("earlier.status").eqNullSafe(F.col("status")))
         )
