@@ -8,7 +8,7 @@ trigger: everything landed so far is processed, then the query stops; a
 restart continues from the checkpoint.
 
 Landing times are TIMESTAMP_NTZ. Spark's event-time operators need
-TIMESTAMP, so each stateful job derives `event_time`: the same wall-clock
+TIMESTAMP, so each job with a watermark derives `event_time`: the same wall-clock
 reading taken as UTC, which is exact and independent of the session time zone.
 """
 
