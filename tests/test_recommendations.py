@@ -8,6 +8,7 @@ from collections import Counter, defaultdict
 import pytest
 from pyspark.sql import functions as F
 
+from orderlens.config import JobParams
 from orderlens.operators import recommendations
 from orderlens.operators.lines import valid_lines
 from orderlens.sources.tables import load_tables
@@ -61,6 +62,16 @@ def test_odd_rows(spark):
     assert recommendations.recommended_products(spark.createDataFrame([], COLUMNS), DAY).count() == 0
 
 
+def test_candidates_do_not_grow_with_a_customers_purchases(spark):
+    """Made-up purchases: one customer has the 60 products that nobody else buys, another the 80 popular ones."""
+    day = dt.date(2025, 1, 5)
+    rows = [(1, p, day, "a") for p in range(60)] + [(c, p, day, "ab"[p % 2]) for c in (2, 3) for p in range(100, 180)]
+    first_bought = spark.createDataFrame(rows, COLUMNS).withColumnRenamed("order_date", "first_day")
+    found = recommendations._candidates(first_bought, DAY, 10, JobParams()).groupBy("customer_id").count()
+    # Customer 1 knows category a only: its best ten new products and the catalogue's, of which five are in b.
+    assert {r["customer_id"]: r["count"] for r in found.collect()} == {1: 15, 2: 10, 3: 10}
+
+
 def test_lists_meet_as_many_purchases_as_the_most_popular_products(spark, small_dir):
     lines = valid_lines(load_tables(spark, small_dir))
     rows = lines.select("customer_id", "product_id", "order_date", "category").collect()
